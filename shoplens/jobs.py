@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.model import load_shop
-from shoplens.plans import table_reports
+from shoplens.model import load_shop, read_table
+from shoplens.plans import integrity, measures, table_reports, tickets
+from shoplens.session import fresh_dir
 
 
 def category_units(spark: SparkSession, root: str) -> DataFrame:
@@ -36,3 +37,48 @@ def units_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def units_union(spark: SparkSession, root: str) -> DataFrame:
     return table_reports.units_union(load_shop(spark, root))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_primary_key(load_shop(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_not_null(load_shop(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_foreign_key(load_shop(spark, root))
+
+
+def load_shop_checked(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.load_shop_checked(spark, load_shop(spark, root),
+                                       fresh_dir(spark, "load_shop_checked"))
+
+
+def measure_paired(spark: SparkSession, root: str) -> DataFrame:
+    return measures.paired_runs(read_table(spark, root, "measurements"))
+
+
+def measure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measure_summary(read_table(spark, root, "measurements"))
+
+
+def measure_compare(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measure_compare(read_table(spark, root, "measurements"))
+
+
+def measure_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measure_outliers(read_table(spark, root, "measurements"))
+
+
+def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return measures.approx_measure_quantiles(read_table(spark, root, "measurements"))
+
+
+def dedupe_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return tickets.dedupe_tickets(read_table(spark, root, "tickets"))
+
+
+def number_tickets_globally(spark: SparkSession, root: str) -> DataFrame:
+    return tickets.number_tickets_globally(read_table(spark, root, "tickets"))
