@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import load_shop, read_table
-from shoplens.plans import integrity, measures, table_reports, tickets
+from shoplens.plans import (catalog_store, catalogue, doc_reports, integrity, measures,
+                            table_reports, tickets)
 from shoplens.session import fresh_dir
 
 
@@ -82,3 +83,64 @@ def dedupe_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def number_tickets_globally(spark: SparkSession, root: str) -> DataFrame:
     return tickets.number_tickets_globally(read_table(spark, root, "tickets"))
+
+
+def _catalog(spark: SparkSession, root: str) -> doc_reports.CatalogDoc:
+    return doc_reports.read_catalog(read_table(spark, root, "catalog_json"))
+
+
+def doc_category_units(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.doc_category_units(_catalog(spark, root))
+
+
+def doc_product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.doc_product_revenue(_catalog(spark, root))
+
+
+def doc_sales_on_date(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.doc_sales_on_date(_catalog(spark, root))
+
+
+def doc_product_month(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.doc_product_month(_catalog(spark, root))
+
+
+def doc_units_summary(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.doc_units_summary(_catalog(spark, root))
+
+
+def flatten_doc_lines(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.flatten_doc_lines(_catalog(spark, root))
+
+
+def catalog_json_errors(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.catalog_json_errors(read_table(spark, root, "catalog_json"))
+
+
+def categories_holding_product(spark: SparkSession, root: str) -> DataFrame:
+    return doc_reports.categories_holding_product(_catalog(spark, root))
+
+
+def read_catalog_json(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_store.store_catalog(spark, read_table(spark, root, "catalog_json"),
+                                       fresh_dir(spark, "read_catalog_json"))
+
+
+def dedupe_last_wins(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.dedupe_last_wins(read_table(spark, root, "products"))
+
+
+def duplicate_product_names(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.duplicate_product_names(read_table(spark, root, "products"))
+
+
+def category_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.category_name_variants(read_table(spark, root, "categories"))
+
+
+def unsold_products(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.unsold_products(load_shop(spark, root))
+
+
+def empty_categories(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.empty_categories(load_shop(spark, root))
