@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import load_shop, read_table
-from shoplens.plans import (catalog_store, catalogue, doc_reports, integrity, measures,
+from shoplens.plans import (catalog_store, catalogue, doc_reports, exports, integrity, measures,
                             table_reports, tickets)
 from shoplens.session import fresh_dir
 
@@ -144,3 +144,23 @@ def unsold_products(spark: SparkSession, root: str) -> DataFrame:
 
 def empty_categories(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.empty_categories(load_shop(spark, root))
+
+
+def nest_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    return exports.nest_product_sales(spark, load_shop(spark, root),
+                                      fresh_dir(spark, "nest_product_sales"))
+
+
+def product_month_sales(spark: SparkSession, root: str) -> DataFrame:
+    return exports.product_month_sales(spark, load_shop(spark, root),
+                                       fresh_dir(spark, "product_month_sales"))
+
+
+def export_hierarchy_json(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_hierarchy_json(spark, load_shop(spark, root),
+                                         fresh_dir(spark, "export_hierarchy_json"))
+
+
+def export_collections_json(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_collections_json(spark, load_shop(spark, root),
+                                           fresh_dir(spark, "export_collections_json"))
