@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import load_shop, read_table
-from shoplens.plans import (catalog_store, catalogue, doc_reports, exports, integrity, measures,
-                            table_reports, tickets)
+from shoplens.plans import (catalog_store, catalogue, doc_reports, exports, integrity,
+                            line_reports, measures, table_reports, tickets)
 from shoplens.session import fresh_dir
 
 
@@ -164,3 +164,60 @@ def export_hierarchy_json(spark: SparkSession, root: str) -> DataFrame:
 def export_collections_json(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_collections_json(spark, load_shop(spark, root),
                                            fresh_dir(spark, "export_collections_json"))
+
+
+def enrich_lines(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.enrich_lines(load_shop(spark, root))
+
+
+def late_arriving_lines(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.late_arriving_lines(load_shop(spark, root))
+
+
+def product_first_last_sale(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.product_first_last_sale(load_shop(spark, root))
+
+
+def repeated_product_in_ticket(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.repeated_product_in_ticket(load_shop(spark, root))
+
+
+def quantity_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.quantity_distribution(load_shop(spark, root))
+
+
+def monthly_product_units_change(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.monthly_product_units_change(load_shop(spark, root))
+
+
+def daily_category_units(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.daily_category_units(load_shop(spark, root))
+
+
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.monthly_category_revenue(load_shop(spark, root))
+
+
+def ticket_totals(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.ticket_totals(load_shop(spark, root))
+
+
+def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.basket_size_histogram(load_shop(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.top_products_per_category(load_shop(spark, root))
+
+
+def running_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.running_daily_revenue(load_shop(spark, root))
+
+
+def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.category_revenue_share(load_shop(spark, root))
+
+
+def quarantine_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.quarantine_ticket_lines(spark, load_shop(spark, root),
+                                                fresh_dir(spark, "quarantine_ticket_lines"))
