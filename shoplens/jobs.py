@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.model import load_shop, read_table
-from shoplens.plans import (catalog_store, catalogue, doc_reports, exports, integrity,
-                            line_reports, measures, table_reports, tickets)
+from shoplens.model import load_shop, read_table, table_path
+from shoplens.plans import (catalog_store, catalogue, doc_reports, exports, generate,
+                            incremental, integrity, line_reports, measures, sql,
+                            table_reports, tickets)
 from shoplens.session import fresh_dir
+from shoplens.streaming import category_units as stream_categories
+from shoplens.streaming import daily_units as stream_days
+from shoplens.streaming import merge_lines as stream_merge
+from shoplens.streaming.feeds import line_feed
 
 
 def category_units(spark: SparkSession, root: str) -> DataFrame:
@@ -221,3 +226,55 @@ def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_reports.quarantine_ticket_lines(spark, load_shop(spark, root),
                                                 fresh_dir(spark, "quarantine_ticket_lines"))
+
+
+# Arrival-day batches applied per commit by the incremental jobs: a catch-up run applies
+# every pending day in one commit; a daily schedule passes one day at a time.
+DAYS_PER_COMMIT = None
+
+
+def merge_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.merge_ticket_lines(spark, read_table(spark, root, "ticket_lines"),
+                                          fresh_dir(spark, "merge_ticket_lines"),
+                                          days_per_commit=DAYS_PER_COMMIT)
+
+
+def upsert_product_totals(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.upsert_product_totals(spark, read_table(spark, root, "ticket_lines"),
+                                             fresh_dir(spark, "upsert_product_totals"),
+                                             days_per_commit=DAYS_PER_COMMIT)
+
+
+def stream_merge_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_dir(spark, "stream_merge_ticket_lines")
+    feed = line_feed(spark, table_path(root, "ticket_lines"))
+    stream_merge.stream_merge_ticket_lines(spark, feed, f"{run}/store",
+                                          f"{run}/checkpoint").awaitTermination()
+    return stream_merge.merged_lines(spark, f"{run}/store")
+
+
+def stream_category_units(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_dir(spark, "stream_category_units")
+    feed = line_feed(spark, table_path(root, "ticket_lines"))
+    stream_categories.stream_category_units(
+        spark, feed, read_table(spark, root, "products"), read_table(spark, root, "categories"),
+        f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    return stream_categories.published_totals(spark, f"{run}/store")
+
+
+def stream_daily_units_watermark(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_dir(spark, "stream_daily_units_watermark")
+    feed = line_feed(spark, table_path(root, "ticket_lines"))
+    stream_days.stream_daily_units(spark, feed, read_table(spark, root, "tickets"),
+                                   f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    return stream_days.published_days(spark, f"{run}/store")
+
+
+def shop_generate(spark: SparkSession, root: str) -> DataFrame:
+    return generate.shop_generate(spark, read_table(spark, root, "products"),
+                                  fresh_dir(spark, "shop_generate"))
+
+
+def sql_query(spark: SparkSession, root: str) -> DataFrame:
+    return sql.sql_query(spark, load_shop(spark, root), sql.UNITS_ON_DAY_SQL,
+                         {"day": "2024-08-10"})
