@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.model import load_shop, read_table, table_path
-from shoplens.plans import (catalog_store, catalogue, doc_reports, exports, generate,
-                            incremental, integrity, line_reports, measures, sql,
-                            table_reports, tickets)
+from shoplens.plans import (approx, catalog_store, catalogue, doc_reports, exports, forecast,
+                            generate, incremental, integrity, line_reports, measures, mining,
+                            sql, table_reports, tickets)
 from shoplens.session import fresh_dir
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import daily_units as stream_days
@@ -278,3 +278,35 @@ def shop_generate(spark: SparkSession, root: str) -> DataFrame:
 def sql_query(spark: SparkSession, root: str) -> DataFrame:
     return sql.sql_query(spark, load_shop(spark, root), sql.UNITS_ON_DAY_SQL,
                          {"day": "2024-08-10"})
+
+
+def approx_distinct_tickets_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_tickets_per_product(read_table(spark, root, "ticket_lines"))
+
+
+def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_products(read_table(spark, root, "ticket_lines"))
+
+
+def approx_ticket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_ticket_value_quantiles(load_shop(spark, root))
+
+
+def sample_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_ticket_lines(read_table(spark, root, "ticket_lines"))
+
+
+def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return mining.product_pair_counts(read_table(spark, root, "ticket_lines"))
+
+
+def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
+    return mining.frequent_product_sets(read_table(spark, root, "ticket_lines"))
+
+
+def product_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return mining.product_clusters(load_shop(spark, root))
+
+
+def forecast_daily_units(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_daily_units(load_shop(spark, root))
