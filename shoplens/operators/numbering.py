@@ -6,7 +6,12 @@ range-partitioned on ``(group, order)`` instead, so a large group spreads over m
 partitions; each partition numbers its rows locally, and a small table of per-partition
 counts gives every (partition, group) the number of rows that precede it.
 
-The numbering is reproducible when the order keys are unique within a group.
+Partition ids and in-partition positions depend on how the range exchange split the
+rows, and its bounds are sampled from the input, whose order after a shuffle is not
+fixed.  The tagged rows are therefore checkpointed to the shared checkpoint folder once:
+counts and the join back then read the same positions, and a lost executor cannot make
+them disagree.  The numbering is reproducible when the order keys are unique within a
+group.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,7 +34,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column],
     """Add ``output`` = start, start+1, ... in ``order_by`` order within each group.
 
     ``order_by`` may hold sort expressions such as ``F.col("date").asc_nulls_last()``.
-    Cost: one range exchange of ``df``, one tiny aggregate and a join with a table of
+    Cost: one range exchange of ``df`` written once to the checkpoint folder, one tiny
+    aggregate and a join with a table of
     (partition, group) offsets; that table has one row per partition when there are no
     groups, so it is broadcast, and otherwise about one row per group plus one per
     partition, left to the adaptive planner.
@@ -35,10 +43,12 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column],
     groups = list(partition_by)
     sort_keys = [_as_col(g) for g in groups] + [_as_col(o) for o in order_by]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (df.repartitionByRange(n, *sort_keys)
               .sortWithinPartitions(*sort_keys)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"),
                                                   F.min("_pos").alias("_first"))
     before = (Window.partitionBy(*groups).orderBy("_part")

@@ -119,3 +119,11 @@ SELECT c.id, c.name,
 FROM categories c LEFT JOIN pc ON pc.category_id = c.id
 WHERE pc.products IS NULL OR pc.sold = 0
 """
+
+
+CATEGORY_NAME_VARIANTS_SQL = """
+WITH f AS (SELECT id, name, lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS folded
+           FROM categories)
+SELECT folded, list(id ORDER BY id) AS ids, list(DISTINCT name ORDER BY name) AS names
+FROM f GROUP BY folded HAVING COUNT(*) >= 2
+"""

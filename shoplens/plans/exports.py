@@ -122,3 +122,34 @@ def export_collections_json(spark: SparkSession, shop: Shop, root: str) -> DataF
         parts.append(back.select(F.lit(collection).alias("collection"), "id",
                                  F.to_json("record", JSON_KEEP_NULLS).alias("record")))
     return reduce(DataFrame.unionByName, parts)
+
+
+_DATED_SALES_SQL = """
+WITH l AS (SELECT DISTINCT id, sale_id, product_id, quantity FROM ticket_lines),
+t AS (SELECT DISTINCT id, date FROM tickets WHERE date IS NOT NULL),
+p AS (SELECT p.id AS product_id, p.name, p.description, p.price, p.category_id, c.name AS category
+      FROM products p JOIN categories c ON p.category_id = c.id),
+s AS (SELECT l.product_id, l.sale_id AS ticket, t.date, l.quantity,
+             ROW_NUMBER() OVER (PARTITION BY l.product_id ORDER BY t.date, l.id) AS seq
+      FROM l JOIN t ON l.sale_id = t.id WHERE l.product_id IN (SELECT product_id FROM p))
+"""
+
+NEST_PRODUCT_SALES_SQL = _DATED_SALES_SQL + """,
+a AS (SELECT product_id, list({'seq': CAST(seq AS INTEGER), 'ticket': ticket, 'date': date,
+                               'quantity': quantity} ORDER BY seq) AS sales
+      FROM s GROUP BY product_id)
+SELECT p.category_id, p.category, p.product_id, p.name, p.description,
+       CAST(p.price AS DOUBLE) AS price, COALESCE(a.sales, []) AS sales
+FROM p LEFT JOIN a ON a.product_id = p.product_id
+UNION ALL
+SELECT c.id, c.name, NULL, NULL, NULL, NULL, []
+FROM categories c WHERE c.id NOT IN (SELECT category_id FROM p)
+"""
+
+PRODUCT_MONTH_SALES_SQL = _DATED_SALES_SQL + """
+SELECT p.category_id, s.product_id, date_trunc('month', s.date)::DATE AS month,
+       list({'seq': CAST(s.seq AS INTEGER), 'ticket': s.ticket, 'date': s.date,
+             'quantity': s.quantity} ORDER BY s.seq) AS sales
+FROM s JOIN p ON p.product_id = s.product_id
+GROUP BY 1, 2, 3
+"""

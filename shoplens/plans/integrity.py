@@ -117,3 +117,26 @@ def load_shop_checked(spark: SparkSession, new: Shop, store: str) -> DataFrame:
             append(incoming[name].select(*spark.createDataFrame([], SCHEMAS[name]).columns),
                    paths[name])
     return spark.createDataFrame(rows, "table_name STRING, rule STRING, violations BIGINT")
+
+
+# Counts of the checked load into an empty store: the raw tables alone.
+LOAD_SHOP_CHECKED_SQL = """
+WITH pk AS (
+  SELECT 'categories' AS table_name, COUNT(*) AS v FROM (
+    SELECT id FROM categories GROUP BY id HAVING id IS NULL OR COUNT(*) > 1)
+  UNION ALL SELECT 'products', COUNT(*) FROM (
+    SELECT id FROM products GROUP BY id HAVING id IS NULL OR COUNT(*) > 1)
+  UNION ALL SELECT 'tickets', COUNT(*) FROM (
+    SELECT id FROM tickets GROUP BY id HAVING id IS NULL OR COUNT(*) > 1)
+  UNION ALL SELECT 'ticket_lines', COUNT(*) FROM (
+    SELECT id FROM ticket_lines GROUP BY id HAVING id IS NULL OR COUNT(*) > 1))
+SELECT table_name, 'primary_key' AS rule, v AS violations FROM pk
+UNION ALL SELECT 'categories', 'not_null', COUNT(*) FROM categories WHERE name IS NULL
+UNION ALL SELECT 'products', 'not_null', COUNT(*) FROM products WHERE name IS NULL
+UNION ALL SELECT 'products', 'category_id', COUNT(*) FROM products
+  WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM categories WHERE id IS NOT NULL)
+UNION ALL SELECT 'ticket_lines', 'sale_id', COUNT(*) FROM ticket_lines
+  WHERE sale_id IS NOT NULL AND sale_id NOT IN (SELECT id FROM tickets WHERE id IS NOT NULL)
+UNION ALL SELECT 'ticket_lines', 'product_id', COUNT(*) FROM ticket_lines
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products WHERE id IS NOT NULL)
+"""
