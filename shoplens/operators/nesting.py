@@ -54,10 +54,41 @@ def product_sales_arrays(shop: Shop) -> DataFrame:
             .agg(_numbered_array(F.collect_list(sale)).alias("sales")))
 
 
-def product_documents(shop: Shop, exact_price: bool = False) -> DataFrame:
+def orphan_counts(shop: Shop) -> dict[str, int]:
+    """How many distinct lines name a ticket that does not exist, or whose ticket has no
+    date, and how many products name a category that does not exist (one small
+    aggregate each; anti joins on the distinct referenced values)."""
+    lines = shop_lines(shop, "sale_id")
+    tickets = shop.tickets.select(F.col("id").alias("sale_id"), "date")
+    dated = tickets.where(F.col("date").isNotNull()).select("sale_id").distinct()
+    undated = (lines.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
+               .join(dated, "sale_id", "left_anti"))
+    categories = shop.categories.select(F.col("id").alias("category_id"))
+    return {
+        "lines_without_dated_ticket": lines.where(F.col("sale_id").isNull())
+        .unionByName(lines.join(undated, "sale_id", "left_semi")).count(),
+        "products_without_category": shop.products.where(F.col("category_id").isNotNull())
+        .join(categories, "category_id", "left_anti").count(),
+    }
+
+
+def product_documents(shop: Shop, exact_price: bool = False,
+                      on_orphan: str = "drop") -> DataFrame:
     """One row per product of a known category with its numbered sales (empty when
     unsold), plus a placeholder row (NULL product fields, no sales) per category without
-    products.  ``price`` is DOUBLE unless ``exact_price``."""
+    products.  ``price`` is DOUBLE unless ``exact_price``.
+
+    ``on_orphan="drop"`` leaves out lines without a dated ticket and products without a
+    category; ``"error"`` raises ``ValueError`` when there are any, for loads that must
+    not lose data silently.  The check is an explicit job, not a ``raise_error`` inside
+    the plan, which column pruning could remove.
+    """
+    if on_orphan not in ("drop", "error"):
+        raise ValueError("on_orphan must be 'drop' or 'error'")
+    if on_orphan == "error":
+        found = {k: v for k, v in orphan_counts(shop).items() if v}
+        if found:
+            raise ValueError(f"orphan rows: {found}")
     products = catalogued_products(shop)
     docs = (products.join(product_sales_arrays(shop), "product_id", "left")
             .withColumn("sales", F.coalesce("sales", F.array().cast(SALE_TYPE))))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import iso_text
 from shoplens.model import Shop
 from shoplens.operators.nesting import SALE_TYPE, month_sales, product_documents
+from shoplens.operators.numbering import number_rows
 from shoplens.sources.tables import replace
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -98,29 +99,38 @@ COLLECTIONS = (
 )
 
 
-def collection_records(shop: Shop) -> dict[str, DataFrame]:
+def collection_records(shop: Shop, renumber: bool = False) -> dict[str, DataFrame]:
     """Per collection: one row per distinct (id, record) with the record as a struct;
-    dates become yyyy-MM-dd text."""
+    dates become yyyy-MM-dd text.  ``renumber`` adds ``doc_id``, 1..n in id order, as a
+    document store numbering its records would, beside the real id."""
     out = {}
     for collection, table, fields in COLLECTIONS:
         df = getattr(shop, table)
         cols = [iso_text(f).alias(f) if f == "date" else F.col(f) for f in fields]
-        out[collection] = (df.select("id", *cols).distinct()
-                           .select("id", F.struct(*fields).alias("record")))
+        records = (df.select("id", *cols).distinct()
+                   .select("id", F.struct(*fields).alias("record")))
+        if renumber:
+            records = number_rows(records, [F.col("id").asc_nulls_last(),
+                                            F.to_json("record")], output="doc_id")
+        out[collection] = records
     return out
 
 
-def export_collections_json(spark: SparkSession, shop: Shop, root: str) -> DataFrame:
+def export_collections_json(spark: SparkSession, shop: Shop, root: str,
+                            renumber: bool = False) -> DataFrame:
     """Write each table as a JSON collection folder ``<root>/<collection>`` (replacing
-    earlier output) and return collection, id and the record as JSON text, read back."""
+    earlier output) and return collection, id and the record as JSON text, read back
+    (with ``doc_id`` too when ``renumber``)."""
     parts = []
-    for collection, df in collection_records(shop).items():
+    for collection, df in collection_records(shop, renumber).items():
         path = f"{root.rstrip('/')}/{collection}"
         df.write.mode("overwrite").options(**JSON_KEEP_NULLS).json(path)
         schema = df.schema
         back = spark.read.schema(schema).json(path)
+        extra = ["doc_id"] if renumber else []
         parts.append(back.select(F.lit(collection).alias("collection"), "id",
-                                 F.to_json("record", JSON_KEEP_NULLS).alias("record")))
+                                 F.to_json("record", JSON_KEEP_NULLS).alias("record"),
+                                 *extra))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -169,26 +169,31 @@ def _category_product_units(shop: Shop) -> DataFrame:
             .join(per_product, "product_id", "left"))
 
 
-def units_rollup(shop: Shop) -> DataFrame:
+def units_rollup(shop: Shop, with_level: bool = False) -> DataFrame:
     """Units per (category name, product name) with category subtotals and a grand total.
 
     Zeros are included.  As with SQL ROLLUP, a category without products yields both a
     detail and a subtotal row ``(category, NULL, 0)``; both are kept.  The grand total is
     its own global aggregate so that it exists even when every table is empty.
-    Ordered by category (NULL last), then units descending.
+    Ordered by category (NULL last), then units descending.  ``with_level`` adds
+    ``level`` ('product', 'category' or 'total') to tell the two kinds of NULL apart.
     """
     base = _category_product_units(shop)
     quantity = F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("quantity")
     levels = (base.rollup("category", "product")
-              .agg(quantity, F.grouping_id().alias("level"))
-              .where(F.col("level") < 3)
-              .drop("level"))
+              .agg(quantity, F.grouping_id().alias("_g"))
+              .where(F.col("_g") < 3))
     total = base.agg(quantity).select(F.lit(None).cast("string").alias("category"),
                                       F.lit(None).cast("string").alias("product"),
-                                      "quantity")
-    return (levels.unionByName(total)
-            .orderBy(F.col("category").asc_nulls_last(), F.col("quantity").desc(),
-                     F.col("product").asc_nulls_first()))
+                                      "quantity", F.lit(3).alias("_g"))
+    out = (levels.unionByName(total)
+           .orderBy(F.col("category").asc_nulls_last(), F.col("quantity").desc(),
+                    F.col("product").asc_nulls_first(), F.col("_g")))
+    if with_level:
+        level = (F.when(F.col("_g") == 0, "product").when(F.col("_g") == 1, "category")
+                 .otherwise("total"))
+        return out.select("category", "product", "quantity", level.alias("level"))
+    return out.drop("_g")
 
 
 UNITS_ROLLUP_SQL = """
