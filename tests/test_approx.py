@@ -79,3 +79,19 @@ def test_frequent_sets_against_counting(lines):
     assert {k: v for k, v in got.items() if len(k) == 2} == pairs
     for items, n in got.items():
         assert sum(1 for b in baskets.values() if set(items) <= b) == n
+
+
+def test_pair_counts_split_heavy_tickets(spark):
+    # Made-up baskets: two tickets with the same 40 products (split into blocks of 7)
+    # and three small tickets holding products 1, 2 and 3.
+    rows = [(t * 100 + p, t, p, 1) for t in (1, 5) for p in range(40)]
+    rows += [(1000 + i, 2 + i // 3, 1 + i % 3, 1) for i in range(9)]
+    lines = spark.createDataFrame([r + (None,) for r in rows],
+                                  "id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
+                                  "recorded_at TIMESTAMP_NTZ")
+    whole = {(r[0], r[1]): r[2] for r in mining.product_pair_counts(lines, 2).collect()}
+    split = {(r[0], r[1]): r[2]
+             for r in mining.product_pair_counts(lines, 2, block_size=7).collect()}
+    assert split == whole
+    assert len(whole) == 40 * 39 // 2
+    assert {k: v for k, v in whole.items() if v != 2} == {(1, 2): 5, (1, 3): 5, (2, 3): 5}
