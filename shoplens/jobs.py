@@ -310,3 +310,11 @@ def product_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_daily_units(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_daily_units(load_shop(spark, root))
+
+
+def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.weekday_sales_profile(load_shop(spark, root))
+
+
+def product_month_revenue_change(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.product_month_revenue_change(load_shop(spark, root))

@@ -457,3 +457,89 @@ WHERE sale_id IS NOT NULL AND sale_id IN (SELECT id FROM tickets WHERE id IS NOT
   AND product_id IS NOT NULL AND product_id IN (SELECT id FROM products WHERE id IS NOT NULL)
   AND quantity IS NOT NULL AND quantity >= 1
 """
+
+
+def weekday_sales_profile(shop: Shop) -> DataFrame:
+    """Trade per weekday (1 = Monday .. 7 = Sunday): distinct dated tickets, lines, units,
+    exact revenue of lines with a known, priced product, and revenue per ticket."""
+    lines = shop_lines(shop, "sale_id", "product_id", "quantity")
+    tickets = dated_tickets(shop.tickets)
+    per_day_product = (lines.join(tickets, "sale_id")
+                       .groupBy("date", "product_id")
+                       .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")))
+    weekday = ((F.dayofweek("date") + 5) % 7 + 1).alias("weekday")
+    trade = (per_day_product.join(_products(shop).select("product_id", "price"), "product_id",
+                                  "left")
+             .groupBy(weekday)
+             .agg(F.sum("_lines").cast("bigint").alias("lines"),
+                  F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+                  F.coalesce(F.sum(line_amount("price", "_units")), F.lit(0)).alias("_rev")))
+    counts = tickets.groupBy(weekday).agg(F.count(F.lit(1)).alias("tickets"))
+    return (counts.join(trade, "weekday", "left")
+            .select("weekday", "tickets",
+                    F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+                    F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+                    as_double(F.coalesce("_rev", F.lit(0))).alias("revenue"),
+                    (as_double(F.coalesce("_rev", F.lit(0))) / F.col("tickets"))
+                    .alias("revenue_per_ticket"))
+            .orderBy("weekday"))
+
+
+WEEKDAY_SALES_PROFILE_SQL = """
+WITH l AS (SELECT DISTINCT id, sale_id, product_id, quantity FROM ticket_lines),
+t AS (SELECT DISTINCT id, date FROM tickets WHERE date IS NOT NULL),
+c AS (SELECT isodow(date) AS weekday, COUNT(*) AS tickets FROM t GROUP BY 1),
+r AS (SELECT isodow(t.date) AS weekday, COUNT(*) AS lines,
+             COALESCE(SUM(l.quantity), 0) AS units,
+             COALESCE(SUM(p.price * l.quantity), 0) AS revenue
+      FROM l JOIN t ON l.sale_id = t.id LEFT JOIN products p ON l.product_id = p.id
+      GROUP BY 1)
+SELECT c.weekday, c.tickets, COALESCE(r.lines, 0) AS lines,
+       CAST(COALESCE(r.units, 0) AS BIGINT) AS units,
+       CAST(COALESCE(r.revenue, 0) AS DOUBLE) AS revenue,
+       CAST(COALESCE(r.revenue, 0) AS DOUBLE) / c.tickets AS revenue_per_ticket
+FROM c LEFT JOIN r USING (weekday)
+"""
+
+
+def product_month_revenue_change(shop: Shop) -> DataFrame:
+    """Revenue per catalogued product and calendar month, from its first to its last
+    month with lines (empty months count 0), with the change from the previous month.
+    Lines without quantity, and products without price, add nothing to revenue."""
+    lines = shop_lines(shop, "sale_id", "product_id", "quantity")
+    monthly = (lines.join(dated_tickets(shop.tickets), "sale_id")
+               .groupBy("product_id", F.trunc("date", "month").alias("month"))
+               .agg(F.sum("quantity").alias("_units"))
+               .join(_products(shop).select("product_id", "price"), "product_id")
+               .select("product_id", "month",
+                       F.coalesce(line_amount("price", "_units"), F.lit(0)).alias("_rev")))
+    spans = (monthly.groupBy("product_id")
+             .agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+             .select("product_id", F.explode(F.sequence(
+                 "_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    full = (spans.join(monthly, ["product_id", "month"], "left")
+            .withColumn("_rev", F.coalesce("_rev", F.lit(0))))
+    prev = F.lag("_rev").over(Window.partitionBy("product_id").orderBy("month"))
+    return (full.withColumn("_prev", prev)
+            .select("product_id", "month", as_double("_rev").alias("revenue"),
+                    as_double("_prev").alias("prev_revenue"),
+                    as_double(F.col("_rev") - F.col("_prev")).alias("change"))
+            .orderBy("product_id", "month"))
+
+
+PRODUCT_MONTH_REVENUE_CHANGE_SQL = """
+WITH l AS (SELECT DISTINCT id, sale_id, product_id, quantity FROM ticket_lines),
+t AS (SELECT DISTINCT id, date FROM tickets WHERE date IS NOT NULL),
+m AS (SELECT l.product_id, date_trunc('month', t.date)::DATE AS month,
+             COALESCE(p.price * SUM(l.quantity), 0) AS revenue
+      FROM l JOIN t ON l.sale_id = t.id JOIN products p ON l.product_id = p.id
+      GROUP BY l.product_id, 2, p.price),
+s AS (SELECT product_id, UNNEST(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH))::DATE AS month
+      FROM m GROUP BY product_id),
+f AS (SELECT s.product_id, s.month, COALESCE(m.revenue, 0) AS revenue
+      FROM s LEFT JOIN m USING (product_id, month))
+SELECT product_id, month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(LAG(revenue) OVER (PARTITION BY product_id ORDER BY month) AS DOUBLE) AS prev_revenue,
+       CAST(revenue - LAG(revenue) OVER (PARTITION BY product_id ORDER BY month) AS DOUBLE) AS change
+FROM f
+"""

@@ -57,6 +57,8 @@ CHECKED = {
     "stream_category_units": stream_categories.STREAM_CATEGORY_UNITS_SQL,
     "sql_query": sql.UNITS_ON_DAY_RESULT_SQL,
     "product_pair_counts": mining.PRODUCT_PAIR_COUNTS_SQL,
+    "weekday_sales_profile": line_reports.WEEKDAY_SALES_PROFILE_SQL,
+    "product_month_revenue_change": line_reports.PRODUCT_MONTH_REVENUE_CHANGE_SQL,
 }
 
 
