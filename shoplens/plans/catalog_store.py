@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans.doc_reports import catalog_entries, read_catalog
-from shoplens.sources.tables import replace
+from shoplens.sources.tables import publish, read_latest
 
 ENTRIES_DDL = ("position BIGINT, category STRING, product STRING, description STRING, "
                "price DOUBLE, sales ARRAY<STRUCT<seq: INT, ticket: BIGINT, date: DATE, "
@@ -18,15 +18,16 @@ def store_catalog(spark: SparkSession, catalog_json: DataFrame, store: str) -> D
     """Read the export with its schema into one row per surviving product entry.
 
     Malformed lines go to ``<store>/quarantine`` with their line number and reason; the
-    entries go to ``<store>/entries`` (both replaced on rerun).  Returns the stored entries.
+    entries go to ``<store>/entries`` (each a new version; a rerun supersedes the last).
+    Returns the stored entries.
     """
     doc = read_catalog(catalog_json)
     quarantine = (catalog_json.select("line_no", "body").join(doc.errors, "line_no")
                   .select("line_no", "body", "reason"))
-    replace(quarantine, f"{store}/quarantine")
-    replace(catalog_entries(doc), f"{store}/entries")
-    return spark.read.schema(ENTRIES_DDL).parquet(f"{store}/entries")
+    publish(quarantine, f"{store}/quarantine")
+    version = publish(catalog_entries(doc), f"{store}/entries")
+    return spark.read.schema(ENTRIES_DDL).parquet(version)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_DDL).parquet(f"{store}/quarantine").orderBy(F.col("line_no"))
+    return read_latest(spark, f"{store}/quarantine", QUARANTINE_DDL).orderBy(F.col("line_no"))

@@ -6,7 +6,8 @@
   products keyed by name and sales keyed "1".."n".
 * ``export_collections_json``: each table as a flat JSON collection of id and record.
 
-Writers replace earlier output, so a rebuild never accumulates.  JSON keeps NULL fields.
+Each write publishes a new version folder under the given path, superseding earlier output
+without deleting it, so a rebuild never accumulates.  JSON keeps NULL fields.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from shoplens.functions.dates import iso_text
 from shoplens.model import Shop
 from shoplens.operators.nesting import SALE_TYPE, month_sales, product_documents
 from shoplens.operators.numbering import number_rows
-from shoplens.sources.tables import replace
+from shoplens.sources.tables import publish
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -31,19 +32,19 @@ MONTH_DOCS_DDL = f"category_id BIGINT, product_id BIGINT, month DATE, sales {SAL
 
 def nest_product_sales(spark: SparkSession, shop: Shop, store: str) -> DataFrame:
     """Build and store one document row per catalogued product (see ``product_documents``)
-    at ``store``; return the stored documents."""
-    replace(product_documents(shop), store)
-    return spark.read.schema(PRODUCT_DOCS_DDL).parquet(store)
+    as a new version under ``store``; return the stored documents."""
+    version = publish(product_documents(shop), store)
+    return spark.read.schema(PRODUCT_DOCS_DDL).parquet(version)
 
 
 def product_month_sales(spark: SparkSession, shop: Shop, store: str | None = None) -> DataFrame:
     """Bounded product documents: one row per product and month with that month's sales,
-    numbered product-wide.  Stored at ``store`` when given."""
+    numbered product-wide.  Stored as a new version under ``store`` when given."""
     docs = month_sales(shop)
     if store is None:
         return docs
-    replace(docs, store)
-    return spark.read.schema(MONTH_DOCS_DDL).parquet(store)
+    version = publish(docs, store)
+    return spark.read.schema(MONTH_DOCS_DDL).parquet(version)
 
 
 def hierarchy_lines(shop: Shop) -> DataFrame:
@@ -81,10 +82,10 @@ def hierarchy_lines(shop: Shop) -> DataFrame:
 
 
 def export_hierarchy_json(spark: SparkSession, shop: Shop, path: str) -> DataFrame:
-    """Write the nested catalogue as JSON Lines (one line per category) at ``path``,
-    replacing earlier output; return position, category and body read back."""
-    hierarchy_lines(shop).select("body").write.mode("overwrite").text(path)
-    back = spark.read.text(path)
+    """Write the nested catalogue as JSON Lines (one line per category) as a new version
+    under ``path``; return position, category and body read back."""
+    version = publish(hierarchy_lines(shop).select("body"), path, fmt="text")
+    back = spark.read.text(version)
     return back.select(F.get_json_object("value", "$.position").cast("bigint").alias("position"),
                        F.get_json_object("value", "$.category").alias("category"),
                        F.col("value").alias("body"))
@@ -118,15 +119,14 @@ def collection_records(shop: Shop, renumber: bool = False) -> dict[str, DataFram
 
 def export_collections_json(spark: SparkSession, shop: Shop, root: str,
                             renumber: bool = False) -> DataFrame:
-    """Write each table as a JSON collection folder ``<root>/<collection>`` (replacing
-    earlier output) and return collection, id and the record as JSON text, read back
-    (with ``doc_id`` too when ``renumber``)."""
+    """Write each table as a JSON collection, a new version under ``<root>/<collection>``,
+    and return collection, id and the record as JSON text, read back (with ``doc_id``
+    too when ``renumber``)."""
     parts = []
     for collection, df in collection_records(shop, renumber).items():
         path = f"{root.rstrip('/')}/{collection}"
-        df.write.mode("overwrite").options(**JSON_KEEP_NULLS).json(path)
-        schema = df.schema
-        back = spark.read.schema(schema).json(path)
+        version = publish(df, path, fmt="json", **JSON_KEEP_NULLS)
+        back = spark.read.schema(df.schema).json(version)
         extra = ["doc_id"] if renumber else []
         parts.append(back.select(F.lit(collection).alias("collection"), "id",
                                  F.to_json("record", JSON_KEEP_NULLS).alias("record"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.draws import draw, weighted_choice
 from shoplens.operators.numbering import number_rows
-from shoplens.sources.tables import replace
+from shoplens.sources.tables import publish
 
 # Quantity mix of a line: values 1..5 with these relative weights (about 81.8% ones).
 QUANTITIES = (1, 2, 3, 4, 5)
@@ -65,14 +65,14 @@ def generate_shop(products: DataFrame, n_tickets: int = 500, extra_lines: int =
 
 def shop_generate(spark: SparkSession, products: DataFrame, store: str, n_tickets: int = 500,
                   extra_lines: int = 1500, seed: int = 42) -> DataFrame:
-    """Write generated ``tickets`` and ``ticket_lines`` under ``store`` (replacing earlier
-    output) and return the lines with their ticket date: line_id, sale_id, product_id,
-    quantity, date."""
+    """Write generated ``tickets`` and ``ticket_lines`` under ``store`` (each a new
+    version, superseding earlier output) and return the lines with their ticket date:
+    line_id, sale_id, product_id, quantity, date."""
     tickets, lines = generate_shop(products, n_tickets, extra_lines, seed)
-    replace(tickets, f"{store}/tickets")
-    replace(lines, f"{store}/ticket_lines")
-    stored_tickets = spark.read.schema(GENERATED_TICKETS_DDL).parquet(f"{store}/tickets")
-    stored_lines = spark.read.schema(GENERATED_LINES_DDL).parquet(f"{store}/ticket_lines")
+    tickets_at = publish(tickets, f"{store}/tickets")
+    lines_at = publish(lines, f"{store}/ticket_lines")
+    stored_tickets = spark.read.schema(GENERATED_TICKETS_DDL).parquet(tickets_at)
+    stored_lines = spark.read.schema(GENERATED_LINES_DDL).parquet(lines_at)
     return (stored_lines.join(stored_tickets.withColumnRenamed("id", "sale_id"), "sale_id")
             .select(F.col("id").alias("line_id"), "sale_id", "product_id", "quantity", "date")
             .orderBy("line_id"))

@@ -2,18 +2,21 @@
 
 Lines arrive in batches by calendar day of ``recorded_at``.  A store keeps:
 
-``<store>/lines``    the merged line table, one row per line id, partitioned by
-                     ``batch_day`` (the arrival day);
-``<store>/commits``  the log of applied batch days, each with the summary version it
-                     produced (a tiny table, one row per day);
-``<store>/summary/version=<n>``  per-product totals after commit ``n`` (upserts only).
+``<store>/lines``    the merged line table, one row per line id: one folder per commit
+                     (``commit=<stamp>``), partitioned inside by ``batch_day`` (the
+                     arrival day);
+``<store>/commits``  the log of applied batch days: each day with its commit folder, the
+                     summary version and the summary folder (a tiny table, one row per
+                     day);
+``<store>/summary/v=<stamp>``  per-product totals after each commit (upserts only).
 
 A run applies every pending batch day (those not in the log), in groups of at most
 ``days_per_commit`` days.  Each group: (1) picks the group's lines not already stored in a
-committed day, (2) overwrites exactly the group's day partitions with them, (3) writes the
-next summary version, then (4) appends the days to the log.  A stop anywhere before (4)
-leaves the group pending and its rerun recomputes the same partitions, so nothing is
-stored or counted twice and nothing is lost.
+committed folder, (2) writes them to a new commit folder, (3) writes the next summary
+version, then (4) appends the days to the log.  Only folders named in the log are read,
+so a stop anywhere before (4) leaves an ignored folder and the group pending; its rerun
+writes a fresh folder.  Nothing is stored or counted twice, nothing is lost, and no file
+is ever deleted.
 """
 
 from __future__ import annotations
@@ -24,12 +27,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.tables import path_exists
+from shoplens.sources.tables import new_stamp, path_exists, publish
 
 LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
              "recorded_at TIMESTAMP_NTZ")
-STORED_LINES_DDL = LINES_DDL + ", batch_day DATE"
-COMMITS_DDL = "batch_day DATE, version BIGINT"
+STORED_LINES_DDL = LINES_DDL + ", commit STRING, batch_day DATE"
+COMMITS_DDL = "batch_day DATE, version BIGINT, commit STRING, summary STRING"
 SUMMARY_DDL = "product_id BIGINT, lines BIGINT, units BIGINT"
 
 
@@ -40,11 +43,14 @@ def _commits(spark: SparkSession, store: str) -> DataFrame:
     return spark.createDataFrame([], COMMITS_DDL)
 
 
-def _stored_lines(spark: SparkSession, store: str) -> DataFrame:
+def _stored_lines(spark: SparkSession, store: str, committed: DataFrame) -> DataFrame:
+    """Stored lines of committed folders only (the log is small: one row per day)."""
     path = f"{store}/lines"
-    if path_exists(spark, path):
-        return spark.read.schema(STORED_LINES_DDL).parquet(path)
-    return spark.createDataFrame([], STORED_LINES_DDL)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_LINES_DDL)
+    folders = committed.select("commit").distinct()
+    return (spark.read.schema(STORED_LINES_DDL).parquet(path)
+            .join(F.broadcast(folders), "commit", "left_semi"))
 
 
 def _pending_days(lines: DataFrame, commits: DataFrame) -> list[_dt.date]:
@@ -71,26 +77,27 @@ def _new_lines(spark: SparkSession, lines: DataFrame, store: str,
              .where(F.col("batch_day").isin(days))
              .select("id", "sale_id", "product_id", "quantity", "recorded_at", "batch_day")
              .dropDuplicates(["id"]))
-    stored_ids = (_stored_lines(spark, store)
-                  .join(F.broadcast(committed.select("batch_day")), "batch_day", "left_semi")
-                  .select("id"))
+    stored_ids = _stored_lines(spark, store, committed).select("id")
     return batch.join(stored_ids, "id", "left_anti")
 
 
-def _write_days(new: DataFrame, store: str) -> None:
-    """Overwrite exactly the day partitions present in ``new``.
+def _write_group(new: DataFrame, store: str) -> str:
+    """Write a group's new lines to a fresh commit folder and return its name.
 
     Range partitioning on (day, id) gives each writer one or two days, and splits a
     heavy day over several writers, instead of every task writing a file for every day.
     """
+    commit = new_stamp()
     n = int(new.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (new.repartitionByRange(n, "batch_day", "id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_day").parquet(f"{store}/lines"))
+     .write.mode("errorifexists").partitionBy("batch_day")
+     .parquet(f"{store}/lines/commit={commit}"))
+    return commit
 
 
-def _commit(spark: SparkSession, store: str, days: list[_dt.date], version: int) -> None:
-    (spark.createDataFrame([(d, version) for d in days], COMMITS_DDL)
+def _commit(spark: SparkSession, store: str, days: list[_dt.date], version: int,
+            commit: str, summary: str | None = None) -> None:
+    (spark.createDataFrame([(d, version, commit, summary) for d in days], COMMITS_DDL)
      .coalesce(1).write.mode("append").parquet(f"{store}/commits"))
 
 
@@ -103,21 +110,22 @@ def merge_ticket_lines(spark: SparkSession, lines: DataFrame, store: str,
     """
     for days in _groups(_pending_days(lines, _commits(spark, store)), days_per_commit):
         committed = _commits(spark, store)
-        _write_days(_new_lines(spark, lines, store, days, committed), store)
-        _commit(spark, store, days, 0)
+        commit = _write_group(_new_lines(spark, lines, store, days, committed), store)
+        _commit(spark, store, days, 0, commit)
     return stored_line_table(spark, store)
 
 
 def stored_line_table(spark: SparkSession, store: str) -> DataFrame:
-    """The merged line table (without the arrival-day partition column)."""
-    return _stored_lines(spark, store).drop("batch_day")
+    """The merged line table (committed folders, without the storage columns)."""
+    return _stored_lines(spark, store, _commits(spark, store)).drop("commit", "batch_day")
 
 
-def _latest_summary(spark: SparkSession, store: str, committed: DataFrame) -> tuple[DataFrame, int]:
-    top = committed.agg(F.max("version").alias("v")).first()["v"]
-    if top is None or top == 0:
+def _latest_summary(spark: SparkSession, committed: DataFrame) -> tuple[DataFrame, int]:
+    top = (committed.where(F.col("summary").isNotNull())
+           .orderBy(F.col("version").desc()).select("version", "summary").first())
+    if top is None:
         return spark.createDataFrame([], SUMMARY_DDL), 0
-    return spark.read.schema(SUMMARY_DDL).parquet(f"{store}/summary/version={top}"), top
+    return spark.read.schema(SUMMARY_DDL).parquet(top["summary"]), top["version"]
 
 
 def upsert_product_totals(spark: SparkSession, lines: DataFrame, store: str,
@@ -130,22 +138,22 @@ def upsert_product_totals(spark: SparkSession, lines: DataFrame, store: str,
     """
     for days in _groups(_pending_days(lines, _commits(spark, store)), days_per_commit):
         committed = _commits(spark, store)
-        old, version = _latest_summary(spark, store, committed)
+        old, version = _latest_summary(spark, committed)
         new = _new_lines(spark, lines, store, days, committed).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_days(new, store)
+            commit = _write_group(new, store)
             delta = (new.where(F.col("product_id").isNotNull()).groupBy("product_id")
                      .agg(F.count(F.lit(1)).alias("lines"),
                           F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
             summary = (old.unionByName(delta).groupBy("product_id")
                        .agg(F.sum("lines").cast("bigint").alias("lines"),
                             F.sum("units").cast("bigint").alias("units")))
-            summary.write.mode("overwrite").parquet(f"{store}/summary/version={version + 1}")
+            summary_at = publish(summary, f"{store}/summary")
         finally:
             new.unpersist()
-        _commit(spark, store, days, version + 1)
-    latest, _ = _latest_summary(spark, store, _commits(spark, store))
+        _commit(spark, store, days, version + 1, commit, summary_at)
+    latest, _ = _latest_summary(spark, _commits(spark, store))
     return latest
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
 from shoplens.operators.lines import dated_tickets, shop_lines
-from shoplens.sources.tables import replace
+from shoplens.sources.tables import publish
 
 
 def _products(shop: Shop) -> DataFrame:
@@ -440,14 +440,15 @@ def classify_lines(shop: Shop) -> DataFrame:
 
 def quarantine_ticket_lines(spark: SparkSession, shop: Shop, store: str) -> DataFrame:
     """Write good lines to ``<store>/lines`` and bad ones, with their reasons, to
-    ``<store>/quarantine`` (both replaced); return the good lines as stored."""
+    ``<store>/quarantine`` (each a new version); return the good lines as stored."""
     classified = classify_lines(shop).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace(classified.where(F.size("reasons") > 0), f"{store}/quarantine")
-        replace(classified.where(F.size("reasons") == 0).drop("reasons"), f"{store}/lines")
+        publish(classified.where(F.size("reasons") > 0), f"{store}/quarantine")
+        good = publish(classified.where(F.size("reasons") == 0).drop("reasons"),
+                       f"{store}/lines")
     finally:
         classified.unpersist()
-    return spark.read.schema(LINES_DDL).parquet(f"{store}/lines")
+    return spark.read.schema(LINES_DDL).parquet(good)
 
 
 QUARANTINE_TICKET_LINES_SQL = """

@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming jobs keep exact per-line-id dedupe state; RocksDB keeps it off the heap
     # and spills it to local disk, checkpointed with the query.
     "spark.sql.streaming.stateStore.providerClass":

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources.tables import publish, read_latest
+
 TOTALS_DDL = "category STRING, units BIGINT, lines BIGINT"
 
 
@@ -23,16 +25,16 @@ def category_totals(feed: DataFrame, products: DataFrame, categories: DataFrame)
 
 
 def _publish(path: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return publish
+    def publish_totals(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, path)
+    return publish_totals
 
 
 def stream_category_units(spark: SparkSession, feed: DataFrame, products: DataFrame,
                           categories: DataFrame, store: str, checkpoint: str,
                           available_now: bool = True):
-    """Start the query; every micro-batch republishes the complete totals at
-    ``<store>/totals``."""
+    """Start the query; every micro-batch publishes the complete totals as a new version
+    under ``<store>/totals``."""
     writer = (category_totals(feed, products, categories).writeStream
               .outputMode("complete")
               .foreachBatch(_publish(f"{store}/totals"))
@@ -42,7 +44,7 @@ def stream_category_units(spark: SparkSession, feed: DataFrame, products: DataFr
 
 
 def published_totals(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(TOTALS_DDL).parquet(f"{store}/totals")
+    return read_latest(spark, f"{store}/totals", TOTALS_DDL)
 
 
 STREAM_CATEGORY_UNITS_SQL = """

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.lines import dated_tickets
+from shoplens.streaming.batches import committed_rows, write_batch
 
-DAYS_DDL = "date DATE, units BIGINT, lines BIGINT, batch_id BIGINT"
+DAYS_DDL = "date DATE, units BIGINT, lines BIGINT"
 
 
 def daily_units(feed: DataFrame, tickets: DataFrame, lateness_days: int = 3) -> DataFrame:
@@ -31,17 +32,15 @@ def daily_units(feed: DataFrame, tickets: DataFrame, lateness_days: int = 3) ->
 
 
 def _publish(path: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-    return publish
+    def publish_days(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+    return publish_days
 
 
 def stream_daily_units(spark: SparkSession, feed: DataFrame, tickets: DataFrame, store: str,
                        checkpoint: str, lateness_days: int = 3, available_now: bool = True):
-    """Start the query.  Each micro-batch writes the days it updated (keyed by batch id,
-    so a replay replaces its own output) under ``<store>/days``."""
+    """Start the query.  Each micro-batch writes the days it updated under
+    ``<store>/days`` (per batch attempt, so a replay replaces its own output)."""
     writer = (daily_units(feed, tickets, lateness_days).writeStream
               .outputMode("update")
               .foreachBatch(_publish(f"{store}/days"))
@@ -52,7 +51,7 @@ def stream_daily_units(spark: SparkSession, feed: DataFrame, tickets: DataFrame,
 
 def published_days(spark: SparkSession, store: str) -> DataFrame:
     """Latest published figures per day (one row per day, bounded by the calendar)."""
-    days = spark.read.schema(DAYS_DDL).parquet(f"{store}/days")
+    days = committed_rows(spark, f"{store}/days", DAYS_DDL)
     latest = Window.partitionBy("date").orderBy(F.col("batch_id").desc())
     return (days.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
             .select("date", "units", "lines").orderBy("date"))

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from shoplens.streaming.batches import committed_rows, write_batch
 
-from shoplens.sources.tables import path_exists
-
-MERGED_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
-              "recorded_at TIMESTAMP_NTZ, batch_id BIGINT")
+LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
+             "recorded_at TIMESTAMP_NTZ")
 
 
 def _merge_batch(store: str):
@@ -16,15 +14,10 @@ def _merge_batch(store: str):
         spark = batch.sparkSession
         incoming = (batch.select("id", "sale_id", "product_id", "quantity", "recorded_at")
                     .dropDuplicates(["id"]))
-        path = f"{store}/lines"
-        if path_exists(spark, path):
-            # Earlier batches only: a replay of this batch recomputes the same rows.
-            stored = (spark.read.schema(MERGED_DDL).parquet(path)
-                      .where(F.col("batch_id") < F.lit(batch_id)).select("id"))
-            incoming = incoming.join(stored, "id", "left_anti")
-        (incoming.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        # Earlier batches only: a replay of this batch recomputes the same rows.
+        stored = committed_rows(spark, f"{store}/lines", LINES_DDL, before=batch_id)
+        write_batch(incoming.join(stored.select("id"), "id", "left_anti"),
+                    f"{store}/lines", batch_id)
     return merge
 
 
@@ -40,7 +33,7 @@ def stream_merge_ticket_lines(spark: SparkSession, feed: DataFrame, store: str,
 
 
 def merged_lines(spark: SparkSession, store: str) -> DataFrame:
-    return (spark.read.schema(MERGED_DDL).parquet(f"{store}/lines").drop("batch_id"))
+    return committed_rows(spark, f"{store}/lines", LINES_DDL).drop("batch_id")
 
 
 STREAM_MERGE_TICKET_LINES_SQL = """

@@ -50,7 +50,7 @@ def test_merge_resumes_after_a_stop(spark, lines, scratch):
     # is on disk, the log does not list the day.
     committed = incremental._commits(spark, scratch)
     partial = incremental._new_lines(spark, lines, scratch, [days[5]], committed)
-    incremental._write_days(partial, scratch)
+    incremental._write_group(partial, scratch)
     result = incremental.merge_ticket_lines(spark, lines, scratch, days_per_commit=4)
     assert bag(result.collect()) == _distinct(lines)
 
