@@ -13,6 +13,8 @@ calendar, not by the data.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,17 @@ from shoplens.model import Shop
 from shoplens.operators.lines import dated_tickets, shop_lines
 
 
-def daily_units_by_category(shop: Shop) -> DataFrame:
-    """Units per (category name, day) over every calendar day of the history, 0 when
-    nothing sold."""
+def daily_units_by_category(shop: Shop, until: _dt.date | None = None) -> DataFrame:
+    """Units per (category name, day) over every calendar day of the history (up to and
+    including ``until`` when given), 0 when nothing sold."""
     lines = shop_lines(shop, "sale_id", "product_id", "quantity")
     products = shop.products.select(F.col("id").alias("product_id"), "category_id")
     categories = shop.categories.select(F.col("id").alias("category_id"),
                                         F.col("name").alias("category"))
-    daily = (lines.join(dated_tickets(shop.tickets), "sale_id")
+    tickets = dated_tickets(shop.tickets)
+    if until is not None:
+        tickets = tickets.where(F.col("date") <= F.lit(until))
+    daily = (lines.join(tickets, "sale_id")
              .groupBy("date", "product_id").agg(F.sum("quantity").alias("_q"))
              .join(products, "product_id").join(categories, "category_id")
              .groupBy("category", "date")
@@ -41,10 +46,11 @@ def daily_units_by_category(shop: Shop) -> DataFrame:
                     .alias("units")))
 
 
-def forecast_daily_units(shop: Shop) -> DataFrame:
-    """Daily forecast for the calendar month after the last sale day, per category:
-    category, date, level, weekday_factor, month_factor, forecast_units."""
-    history = daily_units_by_category(shop)
+def forecast_daily_units(shop: Shop, until: _dt.date | None = None) -> DataFrame:
+    """Daily forecast for the calendar month after the last sale day (of the history up
+    to ``until`` when given), per category: category, date, level, weekday_factor,
+    month_factor, forecast_units."""
+    history = daily_units_by_category(shop, until)
     level = history.groupBy("category").agg(F.avg("units").alias("level"))
     weekday = (history.groupBy("category", F.dayofweek("date").alias("_dow"))
                .agg(F.avg("units").alias("_w")))
