@@ -167,3 +167,12 @@ WITH l AS (SELECT DISTINCT id, product_id, quantity FROM ticket_lines
 SELECT product_id, COUNT(*) AS lines, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units
 FROM l GROUP BY product_id
 """
+
+
+def merged_shop(spark: SparkSession, shop, store: str):
+    """``shop`` with its lines read from the merged line store at ``store``.
+
+    The store holds one row per line id, so reports built on the returned shop skip the
+    deduplication shuffle of the fact table.
+    """
+    return shop.with_lines(stored_line_table(spark, store), unique=True)

@@ -61,3 +61,17 @@ def test_upsert_totals_match_one_pass(spark, lines, scratch):
     incremental.upsert_product_totals(spark, half, scratch)          # rerun: nothing new
     result = incremental.upsert_product_totals(spark, lines, scratch, days_per_commit=2)
     assert bag(result.collect()) == _totals(lines)
+
+
+def test_reports_on_the_merged_store_match_raw_lines(spark, odd, scratch):
+    from shoplens.model import load_shop
+    from shoplens.plans import line_reports, table_reports
+    shop = load_shop(spark, odd)
+    incremental.merge_ticket_lines(spark, shop.ticket_lines, scratch)
+    clean = incremental.merged_shop(spark, shop, scratch)
+    assert clean.lines_unique
+    for report in (table_reports.category_units, table_reports.units_rollup,
+                   line_reports.ticket_totals, line_reports.daily_category_units):
+        assert bag(report(clean).collect()) == bag(report(shop).collect())
+    plan = table_reports.category_units(clean)._jdf.queryExecution().executedPlan().toString()
+    assert "first(" not in plan
