@@ -33,3 +33,20 @@ def test_lines_are_reduced_before_the_catalogue_join(spark, sf001):
     plan = _plan(table_reports.product_revenue(load_shop(spark, sf001)))
     join_at = plan.find("Join")
     assert plan.find("HashAggregate", join_at) > join_at
+
+
+def test_top_k_is_cut_before_the_shuffle(spark, sf001):
+    from shoplens.plans import line_reports
+    plan = _plan(line_reports.top_products_per_category(load_shop(spark, sf001)))
+    partial = plan.find("WindowGroupLimit")
+    assert "Partial" in plan and partial >= 0
+    assert plan.find("Exchange hashpartitioning(category_id") < plan.rfind("Partial")
+
+
+def test_numbering_has_no_window_over_rows(spark, sf001):
+    from shoplens.plans import tickets
+    from shoplens.model import read_table
+    plan = _plan(tickets.number_tickets_globally(read_table(spark, sf001, "tickets")))
+    # The only window runs over the per-partition counts behind a broadcast.
+    assert plan.count("Window [") <= 1
+    assert "BroadcastExchange" in plan
