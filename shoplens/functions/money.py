@@ -22,8 +22,3 @@ def as_double(value: str | Column) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     return value.cast("double")
 
-
-def sum_or_zero(value: str | Column) -> Column:
-    """SUM that yields 0 instead of NULL for an empty or all-NULL group."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(value), F.lit(0))
