@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # shuffle partitions and splits skewed ones, which matters because one product holds a
 # large share of all ticket lines.
 RECOMMENDED_CONF = {
+    # Batch jobs: no web UI server.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
