@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,27 +33,50 @@ def daily_units(feed: DataFrame, tickets: DataFrame, lateness_days: int = 3) ->
             .select(F.to_date("event_time").alias("date"), "units", "lines"))
 
 
-def _publish(path: str):
+def _publish(store: str, lateness_days: int):
     def publish_days(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        spark = batch.sparkSession
+        write_batch(batch, f"{store}/days", batch_id)
+        # Late lines are filtered against the watermark of the previous batch, which
+        # trails the latest event day seen up to two batches back by the lateness limit.
+        # Days before that cut take no more lines from now on, so their totals are final;
+        # each is emitted once.
+        days = committed_rows(spark, f"{store}/days", DAYS_DDL, before=batch_id + 1)
+        top = days.where(F.col("batch_id") <= F.lit(batch_id - 2)).agg(F.max("date")).first()[0]
+        if top is None:
+            return
+        cut = top - _dt.timedelta(days=int(lateness_days))
+        emitted = committed_rows(spark, f"{store}/final", DAYS_DDL, before=batch_id)
+        closed = (_latest_per_day(days).where(F.col("date") < F.lit(cut))
+                  .join(emitted.select("date"), "date", "left_anti"))
+        write_batch(closed, f"{store}/final", batch_id)
     return publish_days
 
 
 def stream_daily_units(spark: SparkSession, feed: DataFrame, tickets: DataFrame, store: str,
                        checkpoint: str, lateness_days: int = 3, available_now: bool = True):
     """Start the query.  Each micro-batch writes the days it updated under
-    ``<store>/days`` (per batch attempt, so a replay replaces its own output)."""
+    ``<store>/days`` and appends, once each, the days whose lateness limit has passed to
+    ``<store>/final`` (per batch attempt, so a replay replaces its own output)."""
     writer = (daily_units(feed, tickets, lateness_days).writeStream
               .outputMode("update")
-              .foreachBatch(_publish(f"{store}/days"))
+              .foreachBatch(_publish(store, lateness_days))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def published_days(spark: SparkSession, store: str) -> DataFrame:
-    """Latest published figures per day (one row per day, bounded by the calendar)."""
-    days = committed_rows(spark, f"{store}/days", DAYS_DDL)
+def _latest_per_day(days: DataFrame) -> DataFrame:
     latest = Window.partitionBy("date").orderBy(F.col("batch_id").desc())
     return (days.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .select("date", "units", "lines").orderBy("date"))
+            .select("date", "units", "lines"))
+
+
+def published_days(spark: SparkSession, store: str) -> DataFrame:
+    """Latest published figures per day, final or not (one row per day)."""
+    return _latest_per_day(committed_rows(spark, f"{store}/days", DAYS_DDL)).orderBy("date")
+
+
+def final_days(spark: SparkSession, store: str) -> DataFrame:
+    """Days emitted once their lateness limit had passed, with their final figures."""
+    return committed_rows(spark, f"{store}/final", DAYS_DDL).drop("batch_id").orderBy("date")

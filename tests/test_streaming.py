@@ -89,3 +89,17 @@ def test_daily_units_within_lateness_bounds(spark, odd, lines, scratch):
             lo[r["date"]] = lo.get(r["date"], 0) + q
     for day, units in lo.items():
         assert lo[day] <= got.get(day, (0, 0))[0] <= hi[day]
+
+
+def test_daily_units_emits_closed_days_once(spark, odd, lines, scratch):
+    tickets = read_table(spark, odd, "tickets")
+    for k, part in enumerate(_slices(lines)):
+        _drop(lines, scratch, part, k)
+    daily_units.stream_daily_units(spark, line_feed(spark, f"{scratch}/feed", 1), tickets,
+                                   f"{scratch}/out", f"{scratch}/ckpt", 3).awaitTermination()
+    final = daily_units.final_days(spark, f"{scratch}/out").collect()
+    assert len(final) > 0
+    assert len({r["date"] for r in final}) == len(final)
+    latest = {r["date"]: (r["units"], r["lines"])
+              for r in daily_units.published_days(spark, f"{scratch}/out").collect()}
+    assert all(latest[r["date"]] == (r["units"], r["lines"]) for r in final)
