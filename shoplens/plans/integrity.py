@@ -104,18 +104,15 @@ def load_shop_checked(spark: SparkSession, new: Shop, store: str) -> DataFrame:
     paths = {name: f"{store.rstrip('/')}/{name}" for name in SHOP_TABLES}
     for name, path in paths.items():
         create_table_if_absent(spark, path, SCHEMAS[name])
-    incoming = _tables(new)
-    combined = Shop(*(read_stored(spark, paths[n], SCHEMAS[n])
-                      .unionByName(incoming[n].select(*read_stored(spark, paths[n],
-                                                                   SCHEMAS[n]).columns))
+    columns = {name: [f.split()[0] for f in SCHEMAS[name].split(", ")] for name in SHOP_TABLES}
+    incoming = {name: df.select(*columns[name]) for name, df in _tables(new).items()}
+    combined = Shop(*(read_stored(spark, paths[n], SCHEMAS[n]).unionByName(incoming[n])
                       for n in SHOP_TABLES))
-    counts = violation_counts(combined)
     # Nine rows: the decision is taken on the driver from a bounded result.
-    rows = counts.collect()
+    rows = violation_counts(combined).collect()
     if all(r["violations"] == 0 for r in rows):
         for name in SHOP_TABLES:
-            append(incoming[name].select(*spark.createDataFrame([], SCHEMAS[name]).columns),
-                   paths[name])
+            append(incoming[name], paths[name])
     return spark.createDataFrame(rows, "table_name STRING, rule STRING, violations BIGINT")
 
 
