@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.lines import narrow_to_key_range
 from shoplens.sources.tables import new_stamp, path_exists, publish
 
 LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
@@ -77,7 +78,10 @@ def _new_lines(spark: SparkSession, lines: DataFrame, store: str,
              .where(F.col("batch_day").isin(days))
              .select("id", "sale_id", "product_id", "quantity", "recorded_at", "batch_day")
              .dropDuplicates(["id"]))
-    stored_ids = _stored_lines(spark, store, committed).select("id")
+    # The batch's id range, pushed into the store scan, skips row groups of stored files
+    # (written range-partitioned by day and id) that cannot hold any of its ids.
+    stored_ids = narrow_to_key_range(_stored_lines(spark, store, committed).select("id"),
+                                     "id", batch, "id")
     return batch.join(stored_ids, "id", "left_anti")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from shoplens.operators.lines import narrow_to_key_range
 from shoplens.streaming.batches import committed_rows, write_batch
 
 LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
@@ -14,10 +15,11 @@ def _merge_batch(store: str):
         spark = batch.sparkSession
         incoming = (batch.select("id", "sale_id", "product_id", "quantity", "recorded_at")
                     .dropDuplicates(["id"]))
-        # Earlier batches only: a replay of this batch recomputes the same rows.
+        # Earlier batches only: a replay of this batch recomputes the same rows.  The
+        # batch's id range is pushed into the store scan to skip unrelated row groups.
         stored = committed_rows(spark, f"{store}/lines", LINES_DDL, before=batch_id)
-        write_batch(incoming.join(stored.select("id"), "id", "left_anti"),
-                    f"{store}/lines", batch_id)
+        stored_ids = narrow_to_key_range(stored.select("id"), "id", incoming, "id")
+        write_batch(incoming.join(stored_ids, "id", "left_anti"), f"{store}/lines", batch_id)
     return merge
 
 
