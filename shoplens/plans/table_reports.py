@@ -125,14 +125,16 @@ def product_sales_in_range(shop: Shop, name: str = "Smart Kettle",
     """Every line of the products named ``name`` sold between ``start`` and ``end``.
 
     All products with that exact name count, whatever their category.  A line of a ticket
-    carrying two dates in the range is listed once per date.  Ordered by date, then line
-    total descending.
+    carrying two dates in the range is listed once per date.  The range's ticket ids bound
+    the line scan (see ``narrow_to_key_range``).  Ordered by date, then line total
+    descending.
     """
     start, end = as_day(start), as_day(end)
     products = (shop.products.where(F.col("name") == F.lit(name))
                 .select(F.col("id").alias("product_id"), "name", "price"))
     days = (dated_tickets(shop.tickets).where(F.col("date").between(start, end)))
     lines = shop.ticket_lines.select("id", "sale_id", "product_id", "quantity")
+    lines = narrow_to_key_range(lines, "sale_id", days, "sale_id")
     lines = lines.join(products.select("product_id"), "product_id", "left_semi")
     if not shop.lines_unique:
         lines = lines.dropDuplicates(["id"])
