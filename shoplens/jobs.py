@@ -318,3 +318,7 @@ def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def product_month_revenue_change(spark: SparkSession, root: str) -> DataFrame:
     return line_reports.product_month_revenue_change(load_shop(spark, root))
+
+
+def arrival_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.arrival_delay_by_day(load_shop(spark, root))

@@ -81,3 +81,27 @@ def exact_medians(df: DataFrame, value: str, groups: Sequence[str],
     middle = (ranked.join(sizes, groups)
               .where((F.col("_rank") == lo) | (F.col("_rank") == hi)))
     return middle.groupBy(*groups).agg(F.avg(value).alias(output))
+
+
+def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str],
+                    quantiles: dict[str, float]) -> DataFrame:
+    """Nearest-rank quantiles of ``value`` per group: for each ``name: q`` the value at
+    rank ``max(1, ceil(q * n))`` in ascending order (non-null values only).
+
+    Like ``exact_medians``, ranks come from ``number_rows``, so no group is gathered in
+    one task; only the rows at the wanted ranks are kept.
+    """
+    groups = list(groups)
+    values = df.where(F.col(value).isNotNull()).select(*groups, value)
+    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
+    ranked = number_rows(values, [F.col(value).asc()], groups, output="_rank").join(sizes, groups)
+    targets = {name: F.greatest(F.ceil(F.lit(float(q)) * F.col("_size")), F.lit(1))
+               for name, q in quantiles.items()}
+    wanted = None
+    for target in targets.values():
+        cond = F.col("_rank") == target
+        wanted = cond if wanted is None else wanted | cond
+    picked = ranked.where(wanted)
+    return picked.groupBy(*groups).agg(*[
+        F.max(F.when(F.col("_rank") == target, F.col(value))).alias(name)
+        for name, target in targets.items()])

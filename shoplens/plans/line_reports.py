@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
 from shoplens.operators.lines import dated_tickets, shop_lines
+from shoplens.operators.numbering import exact_medians, exact_quantiles
 from shoplens.sources.tables import publish
 
 
@@ -544,3 +545,36 @@ SELECT product_id, month, CAST(revenue AS DOUBLE) AS revenue,
        CAST(revenue - LAG(revenue) OVER (PARTITION BY product_id ORDER BY month) AS DOUBLE) AS change
 FROM f
 """
+
+
+def arrival_delay_by_day(shop: Shop) -> DataFrame:
+    """How long lines of each sale day took to reach the store: lines, and the exact
+    median, 90th percentile (nearest rank) and maximum of the hours from midnight of the
+    sale day to ``recorded_at``, over distinct lines and each distinct ticket date."""
+    lines = shop_lines(shop, "sale_id", "recorded_at")
+    delays = (lines.join(dated_tickets(shop.tickets), "sale_id")
+              .select("date", (F.timestamp_diff("MICROSECOND",
+                                                F.col("date").cast("timestamp_ntz"),
+                                                F.col("recorded_at")) / 3.6e9)
+                      .alias("hours")))
+    counts = delays.groupBy("date").agg(F.count(F.lit(1)).alias("lines"),
+                                        F.max("hours").alias("max_hours"))
+    medians = exact_medians(delays, "hours", ["date"], output="median_hours")
+    p90 = exact_quantiles(delays, "hours", ["date"], {"p90_hours": 0.9})
+    return (counts.join(medians, "date").join(p90, "date")
+            .select("date", "lines", "median_hours", "p90_hours", "max_hours")
+            .orderBy("date"))
+
+
+ARRIVAL_DELAY_BY_DAY_SQL = """
+WITH l AS (SELECT DISTINCT id, sale_id, recorded_at FROM ticket_lines),
+t AS (SELECT DISTINCT id, date FROM tickets WHERE date IS NOT NULL),
+d AS (SELECT t.date, (epoch_us(l.recorded_at) - epoch_us(CAST(t.date AS TIMESTAMP))) / 3.6e9 AS hours
+      FROM l JOIN t ON l.sale_id = t.id),
+r AS (SELECT date, hours, ROW_NUMBER() OVER (PARTITION BY date ORDER BY hours) AS rk,
+             COUNT(*) OVER (PARTITION BY date) AS n FROM d)
+SELECT date, MAX(n) AS lines, MEDIAN(hours) AS median_hours,
+       MAX(CASE WHEN rk = GREATEST(CEIL(0.9 * n), 1) THEN hours END) AS p90_hours,
+       MAX(hours) AS max_hours
+FROM r GROUP BY date
+"""

@@ -59,6 +59,7 @@ CHECKED = {
     "product_pair_counts": mining.PRODUCT_PAIR_COUNTS_SQL,
     "weekday_sales_profile": line_reports.WEEKDAY_SALES_PROFILE_SQL,
     "product_month_revenue_change": line_reports.PRODUCT_MONTH_REVENUE_CHANGE_SQL,
+    "arrival_delay_by_day": line_reports.ARRIVAL_DELAY_BY_DAY_SQL,
 }
 
 

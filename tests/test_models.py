@@ -83,3 +83,27 @@ def test_clusters_are_stable_and_follow_shape(spark, shop):
     for pid, shape in shapes.items():
         same.setdefault(tuple(round(x, 9) for x in shape), set()).add(a[pid])
     assert all(len(clusters) == 1 for clusters in same.values())
+
+
+def test_arrival_delay_by_day_against_sorting(spark, shop):
+    import math
+    from shoplens.plans import line_reports
+    got = {r["date"]: r for r in line_reports.arrival_delay_by_day(shop).collect()}
+    tickets = {}
+    for r in shop.tickets.where("date IS NOT NULL").distinct().collect():
+        tickets.setdefault(r["id"], set()).add(r["date"])
+    hours = {}
+    for r in shop.ticket_lines.select("id", "sale_id", "recorded_at").distinct().collect():
+        for d in tickets.get(r["sale_id"], ()):
+            start = dt.datetime(d.year, d.month, d.day)
+            hours.setdefault(d, []).append((r["recorded_at"] - start).total_seconds() / 3600)
+    assert set(got) == set(hours)
+    for d, hs in hours.items():
+        hs.sort()
+        n = len(hs)
+        median = (hs[(n - 1) // 2] + hs[n // 2]) / 2
+        row = got[d]
+        assert row["lines"] == n
+        assert math.isclose(row["median_hours"], median, abs_tol=1e-9)
+        assert row["p90_hours"] == hs[max(1, math.ceil(0.9 * n)) - 1]
+        assert math.isclose(row["max_hours"], hs[-1])
