@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.model import SHOP_TABLES, Shop, SCHEMAS
 from shoplens.operators.integrity import (foreign_key_violations, not_null_violations,
                                           primary_key_violations)
-from shoplens.sources.tables import append, create_table_if_absent, read_stored
+from shoplens.sources.tables import create_table_if_absent, new_stamp, path_exists
 
 # The declared references of the shop schema: (child table, column, parent table).
 REFERENCES = (
@@ -93,26 +93,57 @@ def violation_counts(shop: Shop) -> DataFrame:
                     F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
+LOADS_DDL = "load STRING, rows BIGINT"
+
+
+def _committed_loads(spark: SparkSession, store: str) -> DataFrame:
+    path = f"{store}/loads"
+    if path_exists(spark, path):
+        return spark.read.schema(LOADS_DDL).parquet(path)
+    return spark.createDataFrame([], LOADS_DDL)
+
+
+def stored_shop(spark: SparkSession, store: str) -> Shop:
+    """The tables of a checked store: rows of committed loads only."""
+    loads = F.broadcast(_committed_loads(spark, store).select("load"))
+    tables = []
+    for name in SHOP_TABLES:
+        path = f"{store}/{name}"
+        if path_exists(spark, path):
+            df = (spark.read.schema(f"{SCHEMAS[name]}, load STRING").parquet(path)
+                  .join(loads, "load", "left_semi").drop("load"))
+        else:
+            df = spark.createDataFrame([], SCHEMAS[name])
+        tables.append(df)
+    return Shop(*tables)
+
+
 def load_shop_checked(spark: SparkSession, new: Shop, store: str) -> DataFrame:
     """Validate raw shop tables against the store's keys and references, then append all
     four tables, or nothing at all.
 
-    The store holds one Parquet table per shop table under ``store``; absent tables are
-    created empty.  New rows are checked together with the stored rows.  Returns the nine
-    (table_name, rule, violations) counts; the tables are appended only when all are 0.
+    The store holds one table per shop table under ``store``, each a set of load folders
+    (``<table>/load=<stamp>``), plus ``<store>/loads``, the log of committed loads; absent
+    tables are created empty.  New rows are checked together with the stored rows.  When
+    every count is 0 the four tables are written to new load folders and then one log
+    record commits them together: readers (``stored_shop``) see all four or none, and a
+    stop before the record leaves only ignored folders.  Returns the nine
+    (table_name, rule, violations) counts.
     """
-    paths = {name: f"{store.rstrip('/')}/{name}" for name in SHOP_TABLES}
-    for name, path in paths.items():
-        create_table_if_absent(spark, path, SCHEMAS[name])
+    for name in SHOP_TABLES:
+        create_table_if_absent(spark, f"{store}/{name}/load=empty", SCHEMAS[name])
     columns = {name: [f.split()[0] for f in SCHEMAS[name].split(", ")] for name in SHOP_TABLES}
     incoming = {name: df.select(*columns[name]) for name, df in _tables(new).items()}
-    combined = Shop(*(read_stored(spark, paths[n], SCHEMAS[n]).unionByName(incoming[n])
-                      for n in SHOP_TABLES))
+    stored = _tables(stored_shop(spark, store))
+    combined = Shop(*(stored[n].unionByName(incoming[n]) for n in SHOP_TABLES))
     # Nine rows: the decision is taken on the driver from a bounded result.
     rows = violation_counts(combined).collect()
     if all(r["violations"] == 0 for r in rows):
+        load = new_stamp()
         for name in SHOP_TABLES:
-            append(incoming[name], paths[name])
+            incoming[name].write.mode("errorifexists").parquet(f"{store}/{name}/load={load}")
+        (spark.createDataFrame([(load, None)], LOADS_DDL).coalesce(1)
+         .write.mode("append").parquet(f"{store}/loads"))
     return spark.createDataFrame(rows, "table_name STRING, rule STRING, violations BIGINT")
 
 

@@ -1,4 +1,4 @@
-"""Stored tables: existence checks, creation, append, and versioned publishing.
+"""Stored tables: existence checks, creation and versioned publishing.
 
 Outputs that a rerun must replace are never overwritten in place.  Each run writes a new
 version folder ``<path>/v=<time>-<id>``; a version is complete once Spark has written its
@@ -75,10 +75,3 @@ def create_table_if_absent(spark: SparkSession, path: str, ddl: str) -> None:
     if not path_exists(spark, path):
         spark.createDataFrame([], ddl).write.mode("ignore").parquet(path)
 
-
-def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).parquet(path)
-
-
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)

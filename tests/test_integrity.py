@@ -30,14 +30,25 @@ def test_checked_load_is_all_or_nothing(spark, scratch):
     clean = make_shop(spark, CATS, PRODS, TICKETS, LINES)
     counts = integrity.load_shop_checked(spark, clean, scratch).collect()
     assert len(counts) == 9 and all(r["violations"] == 0 for r in counts)
-    assert spark.read.parquet(f"{scratch}/ticket_lines").count() == 2
+    assert integrity.stored_shop(spark, scratch).ticket_lines.count() == 2
     # Loading the same rows again repeats every key: nothing is written.
     again = {(r["table_name"], r["rule"]): r["violations"]
              for r in integrity.load_shop_checked(spark, clean, scratch).collect()}
     assert again[("ticket_lines", "primary_key")] == 2
+    stored = integrity.stored_shop(spark, scratch)
     for table in ("categories", "products", "tickets", "ticket_lines"):
-        assert spark.read.parquet(f"{scratch}/{table}").count() == 2
+        assert getattr(stored, table).count() == 2
     # New lines may reference stored parents.
     more = make_shop(spark, [], [], [], [(5, 1, 2, 3)])
     assert all(r["violations"] == 0 for r in integrity.load_shop_checked(spark, more, scratch).collect())
-    assert spark.read.parquet(f"{scratch}/ticket_lines").count() == 3
+    assert integrity.stored_shop(spark, scratch).ticket_lines.count() == 3
+
+
+def test_uncommitted_load_folders_are_ignored(spark, scratch):
+    clean = make_shop(spark, CATS, PRODS, TICKETS, LINES)
+    integrity.load_shop_checked(spark, clean, scratch)
+    # A load stopped before its log record: its folder is on disk but not committed.
+    spark.createDataFrame([(9, 1, 1, 1, None)], "id BIGINT, sale_id BIGINT, product_id BIGINT, "
+                          "quantity INT, recorded_at TIMESTAMP_NTZ") \
+        .write.parquet(f"{scratch}/ticket_lines/load=unfinished")
+    assert integrity.stored_shop(spark, scratch).ticket_lines.count() == 2
