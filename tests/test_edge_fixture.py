@@ -20,6 +20,7 @@ D = dt.date
 
 
 def shop_rows():
+    # Made up for the test: a hand-built shop whose reports were worked out by hand.
     categories = [(1, "Audio", "sound"), (2, "Garden", None), (3, "Empty", "no products"),
                   (4, "Tea", "drinks"), (5, "Toys", "unsold")]
     products = [(1, "Speaker", "shelf", 100, 1), (2, "Cable", "indoor", 5, 1),

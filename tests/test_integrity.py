@@ -8,6 +8,7 @@ from decimal import Decimal
 from shoplens.plans import integrity
 from tests.conftest import bag, make_shop
 
+# A tiny shop made up for the test.
 CATS = [(1, "A", None), (2, "B", None)]
 PRODS = [(1, "x", None, Decimal("1.00"), 1), (2, "y", None, Decimal("2.00"), 2)]
 TICKETS = [(1, None), (2, None)]
