@@ -322,3 +322,7 @@ def product_month_revenue_change(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
     return line_reports.arrival_delay_by_day(load_shop(spark, root))
+
+
+def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.category_price_bands(load_shop(spark, root))

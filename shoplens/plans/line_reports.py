@@ -578,3 +578,48 @@ SELECT date, MAX(n) AS lines, MEDIAN(hours) AS median_hours,
        MAX(hours) AS max_hours
 FROM r GROUP BY date
 """
+
+
+# Lower edges of the catalogue price bands (a band runs up to the next edge).
+PRICE_BAND_EDGES = (0, 5, 10, 20, 50, 100)
+
+
+def price_band(price: str = "price"):
+    """The lower edge of the band holding ``price`` (DECIMAL); NULL for an unknown price."""
+    col = F.col(price)
+    expr = None
+    for edge in reversed(PRICE_BAND_EDGES):
+        cond = col >= F.lit(edge)
+        expr = F.when(cond, F.lit(edge)) if expr is None else expr.when(cond, F.lit(edge))
+    return expr.cast("int")
+
+
+def category_price_bands(shop: Shop) -> DataFrame:
+    """Units and revenue per category name and price band (``band_from`` is the band's
+    lower edge, NULL for products without a price), over distinct lines of catalogued
+    products.  Shows where each category's revenue comes from."""
+    per_product = (shop_lines(shop, "product_id", "quantity").groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")))
+    rows = (per_product.join(_products(shop), "product_id")
+            .join(_categories(shop), "category_id"))
+    return (rows.groupBy("category", price_band().alias("band_from"))
+            .agg(F.sum("_lines").cast("bigint").alias("lines"),
+                 F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+                 as_double(F.coalesce(F.sum(line_amount("price", "_units")), F.lit(0)))
+                 .alias("revenue"))
+            .orderBy("category", F.col("band_from").asc_nulls_last()))
+
+
+CATEGORY_PRICE_BANDS_SQL = """
+WITH l AS (SELECT DISTINCT id, product_id, quantity FROM ticket_lines),
+r AS (SELECT c.name AS category,
+             CASE WHEN p.price >= 100 THEN 100 WHEN p.price >= 50 THEN 50
+                  WHEN p.price >= 20 THEN 20 WHEN p.price >= 10 THEN 10
+                  WHEN p.price >= 5 THEN 5 WHEN p.price >= 0 THEN 0 END AS band_from,
+             l.quantity, p.price * l.quantity AS amount
+      FROM l JOIN products p ON l.product_id = p.id JOIN categories c ON p.category_id = c.id)
+SELECT category, CAST(band_from AS INTEGER) AS band_from, COUNT(*) AS lines,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS revenue
+FROM r GROUP BY 1, 2
+"""

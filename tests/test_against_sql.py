@@ -60,6 +60,7 @@ CHECKED = {
     "weekday_sales_profile": line_reports.WEEKDAY_SALES_PROFILE_SQL,
     "product_month_revenue_change": line_reports.PRODUCT_MONTH_REVENUE_CHANGE_SQL,
     "arrival_delay_by_day": line_reports.ARRIVAL_DELAY_BY_DAY_SQL,
+    "category_price_bands": line_reports.CATEGORY_PRICE_BANDS_SQL,
 }
 
 
