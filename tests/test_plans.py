@@ -50,3 +50,13 @@ def test_numbering_has_no_window_over_rows(spark, sf001):
     # The only window runs over the per-partition counts behind a broadcast.
     assert plan.count("Window [") <= 1
     assert "BroadcastExchange" in plan
+
+
+def test_catalogue_sale_rows_are_not_shuffled(spark, sf001):
+    from shoplens.model import read_table
+    from shoplens.plans import doc_reports
+    doc = doc_reports.read_catalog(read_table(spark, sf001, "catalog_json"))
+    plan = _plan(doc_reports.flatten_doc_lines(doc))
+    top = plan.split("BroadcastExchange")[0]
+    # The sale rows reach the output through a broadcast anti join, with no exchange.
+    assert "LeftAnti" in top and "Exchange" not in top.replace("BroadcastExchange", "")
