@@ -326,3 +326,7 @@ def arrival_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
     return line_reports.category_price_bands(load_shop(spark, root))
+
+
+def product_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    return mining.product_pair_lift(read_table(spark, root, "ticket_lines"))

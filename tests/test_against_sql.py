@@ -61,6 +61,7 @@ CHECKED = {
     "product_month_revenue_change": line_reports.PRODUCT_MONTH_REVENUE_CHANGE_SQL,
     "arrival_delay_by_day": line_reports.ARRIVAL_DELAY_BY_DAY_SQL,
     "category_price_bands": line_reports.CATEGORY_PRICE_BANDS_SQL,
+    "product_pair_lift": mining.PRODUCT_PAIR_LIFT_SQL,
 }
 
 
