@@ -29,14 +29,35 @@ RECOMMENDED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                           minimum: int = 8, maximum: int = 200_000) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes`` (compressed files):
+    one partition per target size, capped so that the map-side shuffle bookkeeping
+    (map tasks x partitions) stays manageable.  Adaptive execution coalesces small
+    partitions and splits skewed ones at runtime; sort-based shuffle spills the rest."""
+    return min(maximum, max(minimum, -(-int(input_bytes) // int(target_bytes))))
+
+
 def build_session(app_name: str = "shoplens", master: str | None = None,
                   shuffle_partitions: int | None = None,
+                  expected_input_bytes: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    ``expected_input_bytes`` (the size of the fact table's files) sizes the initial
+    shuffle partitions with ``shuffle_partitions_for`` so that partitions stay near 128 MB
+    at any scale; an explicit ``shuffle_partitions`` wins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if expected_input_bytes and not shuffle_partitions:
+        shuffle_partitions = shuffle_partitions_for(expected_input_bytes)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -60,3 +60,11 @@ def test_catalogue_sale_rows_are_not_shuffled(spark, sf001):
     top = plan.split("BroadcastExchange")[0]
     # The sale rows reach the output through a broadcast anti join, with no exchange.
     assert "LeftAnti" in top and "Exchange" not in top.replace("BroadcastExchange", "")
+
+
+def test_shuffle_partitions_scale_with_input():
+    from shoplens.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(128 * 1024 ** 2) == 8
+    assert shuffle_partitions_for(1024 ** 4) == 8192
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 200_000
