@@ -330,3 +330,7 @@ def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def product_pair_lift(spark: SparkSession, root: str) -> DataFrame:
     return mining.product_pair_lift(read_table(spark, root, "ticket_lines"))
+
+
+def category_basket_mix(spark: SparkSession, root: str) -> DataFrame:
+    return line_reports.category_basket_mix(load_shop(spark, root))

@@ -623,3 +623,33 @@ SELECT category, CAST(band_from AS INTEGER) AS band_from, COUNT(*) AS lines,
        CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS revenue
 FROM r GROUP BY 1, 2
 """
+
+
+def category_basket_mix(shop: Shop) -> DataFrame:
+    """Per category name: tickets holding it, how many of those also hold another
+    category, and that share, to plan which categories sit side by side.  Tickets are
+    the distinct sale ids of lines with a catalogued product of a known category."""
+    lines = shop_lines(shop, "sale_id", "product_id")
+    pairs = (lines.where(F.col("sale_id").isNotNull())
+             .select("sale_id", "product_id").distinct()
+             .join(_products(shop).select("product_id", "category_id"), "product_id")
+             .join(_categories(shop), "category_id")
+             .select("sale_id", "category").distinct())
+    width = pairs.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_categories"))
+    return (pairs.join(width, "sale_id")
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("tickets"),
+                 F.count(F.when(F.col("_categories") > 1, True)).alias("mixed_tickets"))
+            .withColumn("mixed_share", F.col("mixed_tickets") / F.col("tickets"))
+            .orderBy("category"))
+
+
+CATEGORY_BASKET_MIX_SQL = """
+WITH l AS (SELECT DISTINCT sale_id, product_id FROM ticket_lines WHERE sale_id IS NOT NULL),
+p AS (SELECT DISTINCT l.sale_id, c.name AS category
+      FROM l JOIN products p ON l.product_id = p.id JOIN categories c ON p.category_id = c.id),
+w AS (SELECT sale_id, COUNT(*) AS n FROM p GROUP BY sale_id)
+SELECT p.category, COUNT(*) AS tickets, COUNT(*) FILTER (WHERE w.n > 1) AS mixed_tickets,
+       COUNT(*) FILTER (WHERE w.n > 1) / COUNT(*) AS mixed_share
+FROM p JOIN w USING (sale_id) GROUP BY p.category
+"""

@@ -62,6 +62,7 @@ CHECKED = {
     "arrival_delay_by_day": line_reports.ARRIVAL_DELAY_BY_DAY_SQL,
     "category_price_bands": line_reports.CATEGORY_PRICE_BANDS_SQL,
     "product_pair_lift": mining.PRODUCT_PAIR_LIFT_SQL,
+    "category_basket_mix": line_reports.CATEGORY_BASKET_MIX_SQL,
 }
 
 
