@@ -68,3 +68,12 @@ def test_shuffle_partitions_scale_with_input():
     assert shuffle_partitions_for(128 * 1024 ** 2) == 8
     assert shuffle_partitions_for(1024 ** 4) == 8192
     assert shuffle_partitions_for(100 * 1024 ** 4) == 200_000
+
+
+def test_two_branch_reports_shuffle_the_lines_once(spark, sf001):
+    shop = load_shop(spark, sf001)
+    for report in (table_reports.units_union, table_reports.units_rollup):
+        df = report(shop)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString()
+        assert "ReusedExchange" in final
