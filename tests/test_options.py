@@ -77,3 +77,16 @@ def test_single_document_reader(spark, shop, scratch):
     doc = doc_reports.read_catalog(read_hierarchy_document(spark, f"{scratch}/shop.json"))
     assert [tuple(r) for r in doc_reports.doc_category_units(doc).collect()] == [
         ("Audio", 13), ("Garden", 1), ("Tea", 5), ("Toys", 0)]
+
+
+def test_single_document_reader_plain_form(spark, scratch):
+    # Made up for the test: a two-category document, the second with no products.
+    tree = {"Categories": {"Tea": {"Cup": {"description": None, "price": 2.5,
+                                           "sales": {"1": {"ticket": 1, "date": "2024-01-02",
+                                                           "quantity": 3}}}},
+                           "Empty": {}}}
+    with open(f"{scratch}/plain.json", "w") as fh:
+        json.dump(tree, fh)
+    doc = doc_reports.read_catalog(read_hierarchy_document(spark, f"{scratch}/plain.json"))
+    assert [tuple(r) for r in doc_reports.doc_category_units(doc).collect()] == [("Tea", 3)]
+    assert doc.categories.count() == 2
