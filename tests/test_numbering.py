@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplens.operators.numbering import number_rows
@@ -33,3 +35,17 @@ def test_grouped_numbering_with_a_hot_group(spark):
         for n, (_, i) in enumerate(sorted(items)):
             assert got[(g, i)] == n
 
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-3, 3)),
+                     min_size=1, max_size=60),
+       parts=st.integers(1, 9))
+def test_numbering_property(spark, rows, parts):
+    data = [(g, i, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g STRING, id BIGINT, v INT")
+    got = {(r["g"], r["id"]): r["n"] for r in
+           number_rows(df, ["v", "id"], ["g"], output="n", num_partitions=parts).collect()}
+    for g in {g for g, _, _ in data}:
+        ordered = sorted((v, i) for gg, i, v in data if gg == g)
+        assert [got[(g, i)] for _, i in ordered] == list(range(1, len(ordered) + 1))
