@@ -53,3 +53,15 @@ def test_uncommitted_load_folders_are_ignored(spark, scratch):
                           "quantity INT, recorded_at TIMESTAMP_NTZ") \
         .write.parquet(f"{scratch}/ticket_lines/load=unfinished")
     assert integrity.stored_shop(spark, scratch).ticket_lines.count() == 2
+
+
+def test_category_name_variants_fold_unicode_blanks_and_case(spark):
+    from shoplens.plans.catalogue import category_name_variants
+    # Made-up names: a no-break space, a tab, a trailing blank and other letter cases.
+    cats = spark.createDataFrame(
+        [(1, "Garden", None), (2, "\u00a0garden\t", None), (3, "GARDEN ", None),
+         (4, "Crème", None), (5, "crème", None), (6, "Tea", None)],
+        "id BIGINT, name STRING, description STRING")
+    got = {r["folded"]: (r["ids"], r["names"]) for r in category_name_variants(cats).collect()}
+    assert got == {"garden": ([1, 2, 3], sorted(["Garden", "\u00a0garden\t", "GARDEN "])),
+                   "crème": ([4, 5], ["Crème", "crème"])}
