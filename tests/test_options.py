@@ -3,6 +3,7 @@ levels, renumbered collections, display formats and the single-document reader."
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -90,3 +91,12 @@ def test_single_document_reader_plain_form(spark, scratch):
     doc = doc_reports.read_catalog(read_hierarchy_document(spark, f"{scratch}/plain.json"))
     assert [tuple(r) for r in doc_reports.doc_category_units(doc).collect()] == [("Tea", 3)]
     assert doc.categories.count() == 2
+
+
+def test_sql_runner_binds_parameters(spark, shop):
+    from shoplens.plans import sql
+    got = sql.sql_query(spark, shop, "SELECT name FROM products WHERE price > :min ORDER BY name",
+                        {"min": 50}).collect()
+    assert [r["name"] for r in got] == ["Speaker"]
+    on_day = sql.sql_query(spark, shop, sql.UNITS_ON_DAY_SQL, {"day": dt.date(2024, 8, 10)})
+    assert sorted(tuple(r) for r in on_day.collect()) == [("Audio", 8, 4), ("Garden", 1, 1)]
