@@ -12,8 +12,9 @@ import argparse
 import inspect
 
 from shoplens import jobs
-from shoplens.session import build_session
-from shoplens.sources.tables import publish
+from shoplens.model import table_path
+from shoplens.session import build_session, shuffle_partitions_for
+from shoplens.sources.tables import publish, size_bytes
 
 
 def job_names() -> list[str]:
@@ -29,8 +30,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument("--shuffle-partitions", type=int,
+                        help="default: sized from the line table (one per 128 MB)")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"shoplens-{args.job}", master=args.master)
+    partitions = args.shuffle_partitions or shuffle_partitions_for(
+        size_bytes(spark, table_path(args.root, "ticket_lines")))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     result = getattr(jobs, args.job)(spark, args.root)
     if args.output:
         options = {"header": "true"} if args.format == "csv" else {}

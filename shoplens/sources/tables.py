@@ -27,6 +27,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it does not exist)."""
+    fs, hadoop_path = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return 0
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def child_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix``, sorted."""
     fs, hadoop_path = _fs(spark, path)

@@ -17,3 +17,10 @@ def test_publishes_output(spark, sf001, scratch):
     version = latest_version(spark, f"{scratch}/out")
     assert version is not None
     assert spark.read.json(version).count() > 0
+
+
+def test_input_size_is_measured(spark, sf001):
+    from shoplens.model import table_path
+    from shoplens.sources.tables import size_bytes
+    assert size_bytes(spark, table_path(sf001, "ticket_lines")) > 0
+    assert size_bytes(spark, f"{sf001}/no-such-table") == 0
