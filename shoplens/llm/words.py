@@ -60,6 +60,7 @@ class Words(NamedTuple):
     start: np.ndarray   # first byte, counted from the start of the block
     end: np.ndarray     # byte after the last
     hash: np.ndarray    # uint64, equal for equal words
+    prefix: np.ndarray  # uint64, one column per asked-for prefix length; 0 for shorter words
 
 
 class Block(NamedTuple):
@@ -86,8 +87,9 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, size: int = 1 << 21) -> Iter
         first = last
 
 
-def find_words(block: Block) -> Words:
-    """All words of a block.  Words never reach over the end of a row."""
+def find_words(block: Block, prefixes: tuple[int, ...] = ()) -> Words:
+    """All words of a block.  Words never reach over the end of a row.  ``prefixes`` asks for
+    hashes of each word's first bytes as well."""
     data, offsets = block.data, block.offsets
     breaks = offsets[1:-1]
     parts, at = [], 0
@@ -110,13 +112,15 @@ def find_words(block: Block) -> Words:
         sums = BYTE_VALUE[low]
         sums *= up[:end - at]
         np.cumsum(sums, out=sums)
-        value = sums[stop - 1]
-        value[start > 0] -= sums[start[start > 0] - 1]
-        value *= down[start]
-        parts.append((start + at, stop + at, mix(value)))
+        earlier = np.where(start > 0, sums[start - 1], np.uint64(0))
+        first = np.zeros((len(start), len(prefixes)), np.uint64)
+        for i, n in enumerate(prefixes):
+            long = stop - start >= n
+            first[long, i] = mix((sums[start[long] + n - 1] - earlier[long]) * down[start[long]] + np.uint64(n))
+        parts.append((start + at, stop + at, mix((sums[stop - 1] - earlier) * down[start]), first))
         at = end
     if not parts:
         none = np.zeros(0, np.int64)
-        return Words(none, none, none, np.zeros(0, np.uint64))
-    start, stop, value = (np.concatenate(x) for x in zip(*parts, strict=True))
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, stop, value)
+        return Words(none, none, none, np.zeros(0, np.uint64), np.zeros((0, len(prefixes)), np.uint64))
+    start, stop, value, first = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return Words(np.searchsorted(offsets, start, "right") - 1, start, stop, value, first)
