@@ -115,11 +115,11 @@ def learn_lexicon(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     count = lambda label, known: (training.where(F.col("label") == label).select("text")
                                   .mapInArrow(holds(known), "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")))
     # A text holds each term once, so at most (terms in a text) / SUPPORT terms are frequent.
-    common = count(1, None).where(F.col("n") >= max(3, SUPPORT * toxic)).toPandas()
+    common = count(1, None).where(F.col("n") >= max(4, SUPPORT * toxic)).toPandas()
     terms = np.sort(common["term"].to_numpy(np.int64).view(np.uint64))
     within = dict(zip(common["term"], common["n"], strict=True))
     beyond = {r.term: r.n for r in count(0, terms).collect()}
-    weights = np.array([np.log((within[t] + 0.5) / (toxic + 1)) - np.log((beyond.get(t, 0) + 0.5) / (other + 1))
+    weights = np.array([np.log(within[t] / (toxic + 1)) - np.log((beyond.get(t, 0) + 2) / (other + 2))
                         for t in terms.view(np.int64).tolist()])
     keep = weights >= WEAK
     return terms[keep], weights[keep]
