@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from shoplens.llm.words import text_blocks
+from shoplens.llm.texts import map_texts
 
 #: How byte-level vocabularies of this family cut a text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -148,16 +148,11 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     with open(vocabulary, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         pairs = byte_pairs(definition.value)
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                part = batch.slice(block.first, len(block.offsets) - 1)
-                ids = id_lists([pairs.encode(t or "") for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+        return lambda _, texts: [id_lists([pairs.encode(t or "") for t in texts.to_pylist()])]
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    return map_texts(docs, start, "ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:

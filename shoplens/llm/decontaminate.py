@@ -10,13 +10,13 @@ Words are those of ``words.py``.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoplens.llm.texts import map_texts
 from shoplens.llm.words import LOWER, Block, Words, find_words, mix, text_blocks
 
 WINDOW = 13
@@ -124,7 +124,7 @@ def find_passages(block: Block, sets: list[Patterns]) -> tuple[Words, np.ndarray
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                            items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+                            items_at_once: int = ITEMS_AT_ONCE, whole_rows: bool = False) -> DataFrame:
     """(doc_id, n_words, n_hit, items) for every row of ``docs`` (doc_id, text; other columns
     are ignored): its number of words, how many of them stand inside a passage of a benchmark
     item, and the ids of those items in text order.
@@ -132,6 +132,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     Null and empty texts have no words.  Items without words never occur; a null ``item_id``
     is reported as an empty string.  The items are read in groups of ``items_at_once``, and a
     task holds one group at a time, so a benchmark of any size can be searched for.
+    With ``whole_rows`` a struct ``row`` of all columns stands in place of doc_id.
     """
     context, groups, held = docs.sparkSession.sparkContext, [], []
     rows = benchmark.selectExpr("coalesce(cast(item_id as string), '') as item_id", "text").where("text is not null")
@@ -143,23 +144,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     if held or not groups:
         groups.append(context.broadcast(held))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         patterns = lru_cache(maxsize=1)(lambda i: build_patterns(groups[i].value, window))
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                n = len(block.offsets) - 1
-                words, hit, items = find_passages(block, patterns(0))
-                for i in range(1, len(groups)):
-                    _, more, others = find_passages(block, patterns(i))
-                    hit |= more
-                    items = [a | b for a, b in zip(items, others, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.slice(block.first, n).column("doc_id"), pa.array(np.bincount(words.row, minlength=n)),
-                     pa.array(np.bincount(words.row[hit], minlength=n)),
-                     pa.array([sorted(x) for x in items], pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>")
+
+        def search(block: Block, _) -> list[pa.Array]:
+            n = len(block.offsets) - 1
+            words, hit, items = find_passages(block, patterns(0))
+            for i in range(1, len(groups)):
+                _, more, others = find_passages(block, patterns(i))
+                hit |= more
+                items = [a | b for a, b in zip(items, others, strict=True)]
+            return [pa.array(np.bincount(words.row, minlength=n)), pa.array(np.bincount(words.row[hit], minlength=n)),
+                    pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
+        return search
+
+    return map_texts(docs, start, "n_words bigint, n_hit bigint, items array<string>", whole_rows)
 
 
 #: A document is contaminated if at least this share of its words is part of benchmark passages.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.labelled import calibrated, fit_calibration
 from shoplens.llm.near_copies import shingles
+from shoplens.llm.texts import map_texts
 from shoplens.llm.words import Block, find_words, text_blocks
 
 FEATURES = 256
@@ -137,17 +138,11 @@ def fit_quality(training: DataFrame, seed: int = 7, features: int = FEATURES, ri
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, whole_rows: bool = False) -> DataFrame:
     """(doc_id, score) for every row of ``docs`` (doc_id, text; other columns are ignored):
-    the probability of label 1.  A null text counts as empty, and both get a score."""
-    plain = model._replace(calibration=None)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                raw = plain.features(statistics(block)) @ plain.solution
-                yield pa.RecordBatch.from_arrays([batch.slice(block.first, len(raw)).column("doc_id"), pa.array(raw)],
-                                                 ["doc_id", "raw"])
-
-    return (docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, raw double")
-            .select("doc_id", calibrated(model.calibration, F.col("raw")).alias("score")))
+    the probability of label 1.  A null text counts as empty, and both get a score.  With
+    ``whole_rows`` a struct ``row`` of all columns stands in place of doc_id."""
+    plain = model._replace(calibration=None)          # what tasks need
+    raw = map_texts(docs, lambda: lambda block, _: [pa.array(plain.features(statistics(block)) @ plain.solution)],
+                    "raw double", whole_rows)
+    return raw.select(raw.columns[0], calibrated(model.calibration, F.col("raw")).alias("score"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.labelled import calibrated, fit_calibration
+from shoplens.llm.texts import map_texts
 from shoplens.llm.words import LOWER, Block, Words, find_words, text_blocks
 
 PREFIXES = (5, 6, 7, 8, 10)      # bytes
@@ -125,21 +126,14 @@ def learn_lexicon(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return terms[keep], weights[keep]
 
 
-def _measure(rows: DataFrame, terms: np.ndarray, weights: np.ndarray, columns: str) -> DataFrame:
-    """``rows`` (text, ...) with ``values``, the features, in the text's place."""
-    names = [c.split()[0] for c in columns.split(",")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(rows: DataFrame, terms: np.ndarray, weights: np.ndarray, whole_rows: bool = False) -> DataFrame:
+    """``features`` of each text, beside doc_id or the whole row."""
+    def start():
         lexicon, addressed = Lexicon(terms, weights), _hashes(SECOND_PERSON)
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                values = features(block, lexicon, addressed)
-                part = batch.slice(block.first, len(values))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(list(values))],
-                                                 [*names, "values"])
+        return lambda block, _: [pa.array(list(features(block, lexicon, addressed)))]
 
-    return (rows.select("text", *names).mapInArrow(run, f"{columns}, values array<double>")
-            .withColumn("features", array_to_vector("values")).drop("values"))
+    found = map_texts(rows, start, "dense array<double>", whole_rows)
+    return found.select(found.columns[0], array_to_vector("dense").alias("features"))
 
 
 def fit_toxicity(training: DataFrame, trees: int = 15, depth: int = 3) -> ToxicityModel:
@@ -152,7 +146,8 @@ def fit_toxicity(training: DataFrame, trees: int = 15, depth: int = 3) -> Toxici
         only = float(max(labels, default=0))
         return ToxicityModel(terms, weights, None, fit_calibration(
             training.sparkSession.createDataFrame([(0.0, int(only))], "score double, label int")))
-    rows = _measure(training, terms, weights, "label int, part int").coalesce(8).persist()
+    rows = (_measure(training, terms, weights, whole_rows=True).select("row.label", "row.part", "features")
+            .coalesce(8).persist())
     model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth, seed=5,
                           stepSize=0.3).fit(rows.where("part <> 0"))
     scored = model.transform(rows.where("part = 0")).select(vector_to_array("probability")[1].alias("score"), "label")
@@ -161,11 +156,13 @@ def fit_toxicity(training: DataFrame, trees: int = 15, depth: int = 3) -> Toxici
     return fitted
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, whole_rows: bool = False) -> DataFrame:
     """(doc_id, score) for every row of ``docs`` (doc_id, text; other columns are ignored):
-    the probability that the text is toxic.  A null text counts as empty; both get a score."""
+    the probability that the text is toxic.  A null text counts as empty; both get a score.
+    With ``whole_rows`` a struct ``row`` of all columns stands in place of doc_id."""
+    measured = _measure(docs, model.terms, model.weights, whole_rows)
+    first = measured.columns[0]
     if model.trees is None:
-        return docs.select("doc_id", calibrated(model.calibration, F.lit(0.0)).alias("score"))
-    measured = _measure(docs, model.terms, model.weights, "doc_id bigint")
-    raw = model.trees.transform(measured).select("doc_id", vector_to_array("probability")[1].alias("raw"))
-    return raw.select("doc_id", calibrated(model.calibration, F.col("raw")).alias("score"))
+        return measured.select(first, calibrated(model.calibration, F.lit(0.0)).alias("score"))
+    raw = model.trees.transform(measured).select(first, vector_to_array("probability")[1].alias("raw"))
+    return raw.select(first, calibrated(model.calibration, F.col("raw")).alias("score"))
