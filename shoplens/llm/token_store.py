@@ -34,69 +34,49 @@ ORC = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.f
 
 def is_latin(word: str) -> bool:
     """Whether a word is made of Latin letters that have one lower-case form."""
-    return word.isalpha() and max(word) <= LATIN and "\u0130" not in word
+    return word.isalpha() and (word.isascii() or max(word) <= LATIN and "\u0130" not in word)
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts word by word with a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer treats the stretches between blanks independently, so each distinct one
     needs encoding only once.  Latin words share their ids across letter case, and a full stop
     or comma that ends one adds its own.  A word of Latin letters is a single unit to the
-    tokenizer, so it goes straight to its byte-level model.  Ids are kept as little-endian
-    32-bit integers."""
+    tokenizer, so it goes straight to its byte-level model.  The dictionary holds ids as
+    little-endian 32-bit integers; the words of the generation before stay at hand."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         self.names = dict(enumerate(byte_names()))
-        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.marks = dict(zip([".", ",", ""], self._ids([".", ",", ""]), strict=True))
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def _stem_ids(self, stems: list[str]) -> dict[str, bytes]:
-        """Ids of lower-case stems."""
-        letters = [s for s in stems if is_latin(s)]
-        others = list({*stems}.difference(letters))
-        out = dict(zip(others, self._ids(others), strict=True))
-        for s in letters:
-            name = s if s.isascii() else s.encode().decode("latin-1").translate(self.names)
-            out[s] = array("i", [t.id for t in self.model.tokenize(name)]).tobytes()
-        return out
-
-    @staticmethod
-    def stem(word: str) -> tuple[str, str]:
-        """A word whose ids come first in those of ``word``, and the mark that follows it."""
-        mark = word[-1:] if word[-1:] in (".", ",") else ""
-        letters = word[:-1] if mark else word
-        # Not for other scripts and the one Latin letter that lower-cases to two.
-        if letters.isascii() and letters.isalpha() or is_latin(letters):
-            return letters.lower(), mark
-        return word, ""
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            mark = word[-1:] if word[-1:] in (".", ",") else ""
+            letters = word[:-1] if mark else word
+            if not is_latin(letters):
+                ids = array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            elif mark or letters != letters.lower():
+                ids = self[letters.lower()] + (self[mark] if mark else b"")
+            else:
+                name = word if word.isascii() else word.encode().decode("latin-1").translate(self.names)
+                ids = array("i", [t.id for t in self.tokenize(name)]).tobytes()
+        if len(word) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         """Ids of each text, followed by ``end``."""
-        cut = [t.replace("\n", " ").split(" ") for t in texts]
-        found = [list(map(self.known.get, words)) for words in cut]
-        missing = {w for words, ids in zip(cut, found, strict=True) if None in ids
-                   for w, x in zip(words, ids, strict=True) if x is None}
-        stems = {w: self.stem(w) for w in missing}
-        ids = {s: self.known.get(s) or self.older.get(s) for s, _ in stems.values()}
-        ids |= self._stem_ids([s for s, x in ids.items() if x is None])
-        own = {w: ids[s] + self.marks[mark] for w, (s, mark) in stems.items()}
-        for words, got in zip(cut, found, strict=True):
-            if None in got:
-                got[:] = [own[w] if x is None else x for w, x in zip(words, got, strict=True)]
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        self.known.update((w, x) for w, x in own.items() if len(w) <= LONGEST)
-        return [b"".join([*got, end]) for got in found]
+        return [b"".join([*map(self.__getitem__, t.replace("\n", " ").split(" ")), end]) for t in texts]
 
 
 @lru_cache(maxsize=2)
