@@ -1,6 +1,6 @@
 """Seeded pseudo-random draws that do not depend on partitioning.
 
-A draw is a pure function of ``(seed, salt, row key)``: the first 32 bits of an MD5 digest.
+A draw is a pure function of ``(seed, salt, row key)``: the first 60 bits of an MD5 digest.
 The same rows come out however the data is split, retried or re-run, which Spark's
 ``rand`` and ``sample`` cannot promise.
 """
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DRAW_RANGE = 1 << 32
+DRAW_RANGE = 1 << 60
 
 
 def draw(seed: int, salt: str, key: str | Column) -> Column:
-    """An integer in [0, 2**32) determined by seed, salt and key."""
+    """An integer in [0, 2**60) determined by seed, salt and key."""
     key = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(salt), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
 def uniform(seed: int, salt: str, key: str | Column) -> Column:

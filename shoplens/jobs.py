@@ -8,7 +8,10 @@ in a fresh folder per run, and return what they read back from the store.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.model import load_shop, read_table, table_path
 from shoplens.plans import (approx, catalog_store, catalogue, doc_reports, exports, forecast,
@@ -229,8 +232,12 @@ def quarantine_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Arrival-day batches applied per commit by the incremental jobs: a catch-up run applies
-# every pending day in one commit; a daily schedule passes one day at a time.
+# all delivered days in one commit; a daily schedule passes one day at a time.
 DAYS_PER_COMMIT = None
+# Arrival days that one update of the product totals takes in.
+DAYS_PER_UPSERT = 120
+# Parts in which a stored line table is replayed as a feed.
+FEED_PARTS = 4
 
 
 def merge_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +249,7 @@ def merge_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
 def upsert_product_totals(spark: SparkSession, root: str) -> DataFrame:
     return incremental.upsert_product_totals(spark, read_table(spark, root, "ticket_lines"),
                                              fresh_dir(spark, "upsert_product_totals"),
-                                             days_per_commit=DAYS_PER_COMMIT)
+                                             days_per_commit=DAYS_PER_UPSERT)
 
 
 def stream_merge_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -264,9 +271,17 @@ def stream_category_units(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_units_watermark(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_dir(spark, "stream_daily_units_watermark")
-    feed = line_feed(spark, table_path(root, "ticket_lines"))
-    stream_days.stream_daily_units(spark, feed, read_table(spark, root, "tickets"),
-                                   f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    lines, tickets = read_table(spark, root, "ticket_lines"), read_table(spark, root, "tickets")
+    first, last = lines.agg(F.min(F.to_date("recorded_at")), F.max(F.to_date("recorded_at"))).first()
+    days = (last - first).days + 1 if first else 0
+    edges = [first + timedelta(days=days * i // FEED_PARTS) for i in range(FEED_PARTS + 1)] if days else []
+    # The lines land in arrival order; the query stops after each part and resumes with the next.
+    for start, end in zip(edges, edges[1:]):
+        (lines.where((F.col("recorded_at") >= F.lit(start).cast("timestamp_ntz"))
+                     & (F.col("recorded_at") < F.lit(end).cast("timestamp_ntz")))
+         .write.mode("append").parquet(f"{run}/feed"))
+        stream_days.stream_daily_units(spark, line_feed(spark, f"{run}/feed"), tickets,
+                                       f"{run}/store", f"{run}/checkpoint").awaitTermination()
     return stream_days.published_days(spark, f"{run}/store")
 
 

@@ -10,12 +10,11 @@ Lines arrive in batches by calendar day of ``recorded_at``.  A store keeps:
                      day);
 ``<store>/summary/v=<stamp>``  per-product totals after each commit (upserts only).
 
-A run applies every pending batch day (those not in the log), in groups of at most
-``days_per_commit`` days.  Each group: (1) picks the group's lines not already stored in a
-committed folder, (2) writes them to a new commit folder, (3) writes the next summary
-version, then (4) appends the days to the log.  Only folders named in the log are read,
-so a stop anywhere before (4) leaves an ignored folder and the group pending; its rerun
-writes a fresh folder.  Nothing is stored or counted twice, nothing is lost, and no file
+A run takes the delivered arrival days in groups of at most ``days_per_commit`` days.  Each
+group: (1) picks the group's lines whose id is not yet stored, (2) writes them to a new
+commit folder, (3) writes the next summary version, then (4) appends the days to the log.
+Only the line id decides what is new, so a day may be delivered in several parts.  Only folders named in the log are read,
+so a stop anywhere before (4) leaves an ignored folder, and a rerun writes a fresh one.  Nothing is stored or counted twice, nothing is lost, and no file
 is ever deleted.
 """
 
@@ -27,7 +26,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.lines import narrow_to_key_range
 from shoplens.sources.tables import new_stamp, path_exists, publish
 
 LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
@@ -54,10 +52,9 @@ def _stored_lines(spark: SparkSession, store: str, committed: DataFrame) -> Data
             .join(F.broadcast(folders), "commit", "left_semi"))
 
 
-def _pending_days(lines: DataFrame, commits: DataFrame) -> list[_dt.date]:
-    """Arrival days present in ``lines`` and absent from the log (one row per day)."""
-    days = (lines.select(F.to_date("recorded_at").alias("batch_day")).distinct()
-            .join(F.broadcast(commits.select("batch_day")), "batch_day", "left_anti"))
+def _arrival_days(lines: DataFrame) -> list[_dt.date]:
+    """Arrival days present in ``lines`` (one row per day)."""
+    days = lines.select(F.to_date("recorded_at").alias("batch_day")).distinct()
     return sorted(r["batch_day"] for r in days.collect())
 
 
@@ -70,7 +67,8 @@ def _groups(days: list[_dt.date], size: int | None) -> list[list[_dt.date]]:
 
 def _new_lines(spark: SparkSession, lines: DataFrame, store: str,
                days: list[_dt.date], committed: DataFrame) -> DataFrame:
-    """The group's lines (one per id) whose id is not stored in a committed day."""
+    """The group's lines (one per id) whose id is not stored yet.  Copies of a line are
+    identical, so a stored copy lies in the same arrival day and only the group's days are read."""
     first, last = days[0], days[-1] + _dt.timedelta(days=1)
     batch = (lines.where((F.col("recorded_at") >= F.lit(first).cast("timestamp_ntz"))
                          & (F.col("recorded_at") < F.lit(last).cast("timestamp_ntz")))
@@ -78,11 +76,9 @@ def _new_lines(spark: SparkSession, lines: DataFrame, store: str,
              .where(F.col("batch_day").isin(days))
              .select("id", "sale_id", "product_id", "quantity", "recorded_at", "batch_day")
              .dropDuplicates(["id"]))
-    # The batch's id range, pushed into the store scan, skips row groups of stored files
-    # (written range-partitioned by day and id) that cannot hold any of its ids.
-    stored_ids = narrow_to_key_range(_stored_lines(spark, store, committed).select("id"),
-                                     "id", batch, "id")
-    return batch.join(stored_ids, "id", "left_anti")
+    stored = (_stored_lines(spark, store, committed)
+              .where(F.col("batch_day").isin(days)).select("batch_day", "id"))
+    return batch.join(stored, ["batch_day", "id"], "left_anti")
 
 
 def _write_group(new: DataFrame, store: str) -> str:
@@ -112,10 +108,12 @@ def merge_ticket_lines(spark: SparkSession, lines: DataFrame, store: str,
     A line whose id is already stored is not inserted again; copies of a line are
     identical, so the order of batches does not matter.  Returns the stored table.
     """
-    for days in _groups(_pending_days(lines, _commits(spark, store)), days_per_commit):
-        committed = _commits(spark, store)
-        commit = _write_group(_new_lines(spark, lines, store, days, committed), store)
-        _commit(spark, store, days, 0, commit)
+    for days in _groups(_arrival_days(lines), days_per_commit):
+        new = _new_lines(spark, lines, store, days, _commits(spark, store)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        if not new.isEmpty():
+            _commit(spark, store, days, 0, _write_group(new, store))
+        new.unpersist()
     return stored_line_table(spark, store)
 
 
@@ -138,14 +136,18 @@ def upsert_product_totals(spark: SparkSession, lines: DataFrame, store: str,
 
     Each line id counts once across batches, reruns and restarts: only lines newly
     inserted into the line store are added to the summary.  Lines without product are
-    left out; unknown product ids are kept.  Returns the latest summary.
+    left out; unknown product ids are kept.  Returns the latest summary.  The counted lines are
+    kept below ``<store>/product_totals``, apart from those of ``merge_ticket_lines``.
     """
-    for days in _groups(_pending_days(lines, _commits(spark, store)), days_per_commit):
+    store = f"{store}/product_totals"
+    for days in _groups(_arrival_days(lines), days_per_commit):
         committed = _commits(spark, store)
         old, version = _latest_summary(spark, committed)
         new = _new_lines(spark, lines, store, days, committed).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
+            if new.isEmpty():
+                continue
             commit = _write_group(new, store)
             delta = (new.where(F.col("product_id").isNotNull()).groupBy("product_id")
                      .agg(F.count(F.lit(1)).alias("lines"),

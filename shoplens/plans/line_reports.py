@@ -383,9 +383,10 @@ def category_revenue_share(shop: Shop) -> DataFrame:
     per_category = (_product_revenue(shop).where(F.col("_lines").isNotNull())
                     .join(_categories(shop), "category_id")
                     .groupBy("category").agg(F.sum("_revenue").alias("_rev")))
-    total = per_category.agg(F.sum("_rev")).scalar()
+    # In DOUBLE: a quotient of wide decimals keeps only six places.
+    total = per_category.agg(F.sum("_rev").cast("double")).scalar()
     return (per_category.select("category", as_double("_rev").alias("revenue"),
-                                F.try_divide(F.col("_rev"), total).cast("double").alias("share"))
+                                F.try_divide(F.col("_rev").cast("double"), total).alias("share"))
             .orderBy(F.col("revenue").desc(), "category"))
 
 

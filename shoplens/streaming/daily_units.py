@@ -10,39 +10,37 @@ from pyspark.sql import functions as F
 from shoplens.operators.lines import dated_tickets
 from shoplens.streaming.batches import committed_rows, write_batch
 
-DAYS_DDL = "date DATE, units BIGINT, lines BIGINT"
+DAYS_DDL = "date DATE, units BIGINT, lines BIGINT, last_arrival TIMESTAMP"
 
 
 def daily_units(feed: DataFrame, tickets: DataFrame, lateness_days: int = 3) -> DataFrame:
     """Streaming aggregate per sale day.
 
-    Event time is midnight of the ticket's date (a ticket with two dates counts its line
-    on each).  The watermark trails the latest event time by ``lateness_days``; lines
-    older than that are dropped and days behind it are final, so the dedupe and
-    aggregation state stays bounded.
+    A line counts on its ticket's date (on each, if the ticket has two) when it arrives at most
+    ``lateness_days`` after that date began; later ones are dropped.  The watermark follows
+    arrival times, so a ticket dated ahead cannot make others late.  Copies of a line carry the
+    same arrival time, so its id is forgotten once the watermark has passed; besides that the
+    state holds one row per day.
     """
-    delay = f"{int(lateness_days)} days"
-    events = (feed.select("id", "sale_id", "quantity")
+    events = (feed.select("id", "sale_id", "quantity",
+                          F.col("recorded_at").cast("timestamp").alias("arrival"))
+              .withWatermark("arrival", f"{int(lateness_days)} days")
               .join(dated_tickets(tickets), "sale_id")
-              .withColumn("event_time", F.col("date").cast("timestamp"))
-              .withWatermark("event_time", delay)
-              .dropDuplicates(["id", "event_time"]))
-    return (events.groupBy("event_time")
+              .where(F.col("arrival") <= F.date_add("date", int(lateness_days)).cast("timestamp"))
+              .dropDuplicates(["id", "date", "arrival"]))
+    return (events.groupBy("date")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-                 F.count(F.lit(1)).alias("lines"))
-            .select(F.to_date("event_time").alias("date"), "units", "lines"))
+                 F.count(F.lit(1)).alias("lines"), F.max("arrival").alias("last_arrival")))
 
 
 def _publish(store: str, lateness_days: int):
     def publish_days(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, f"{store}/days", batch_id)
-        # Late lines are filtered against the watermark of the previous batch, which
-        # trails the latest event day seen up to two batches back by the lateness limit.
-        # Days before that cut take no more lines from now on, so their totals are final;
-        # each is emitted once.
+        # Lines come in arrival order.  Once arrivals are past a day's lateness limit it takes
+        # no more lines, so its totals are final; each day is emitted once.
         days = committed_rows(spark, f"{store}/days", DAYS_DDL, before=batch_id + 1)
-        top = days.where(F.col("batch_id") <= F.lit(batch_id - 2)).agg(F.max("date")).first()[0]
+        top = days.agg(F.to_date(F.max("last_arrival"))).first()[0]
         if top is None:
             return
         cut = top - _dt.timedelta(days=int(lateness_days))
@@ -69,14 +67,15 @@ def stream_daily_units(spark: SparkSession, feed: DataFrame, tickets: DataFrame,
 def _latest_per_day(days: DataFrame) -> DataFrame:
     latest = Window.partitionBy("date").orderBy(F.col("batch_id").desc())
     return (days.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .select("date", "units", "lines"))
+            .drop("_r", "batch_id"))
 
 
 def published_days(spark: SparkSession, store: str) -> DataFrame:
     """Latest published figures per day, final or not (one row per day)."""
-    return _latest_per_day(committed_rows(spark, f"{store}/days", DAYS_DDL)).orderBy("date")
+    days = committed_rows(spark, f"{store}/days", DAYS_DDL)
+    return _latest_per_day(days).select("date", "units", "lines").orderBy("date")
 
 
 def final_days(spark: SparkSession, store: str) -> DataFrame:
     """Days emitted once their lateness limit had passed, with their final figures."""
-    return committed_rows(spark, f"{store}/final", DAYS_DDL).drop("batch_id").orderBy("date")
+    return committed_rows(spark, f"{store}/final", DAYS_DDL).select("date", "units", "lines").orderBy("date")

@@ -23,11 +23,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-ckpt-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-ckpt-"))
     yield session
 
 
@@ -55,9 +54,9 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
-    """Comparable form of a value: floats rounded, structs and lists as tuples."""
+    """Comparable form of a value: floats to nine digits, structs and lists as tuples."""
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, dict):
         return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):

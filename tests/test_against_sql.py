@@ -75,3 +75,8 @@ def test_job_matches_sql(spark, name, sample):
     want = bag(duck(root).execute(CHECKED[name]).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_revenue_shares_add_up(spark, sf001):
+    shares = [r["share"] for r in jobs.category_revenue_share(spark, sf001).collect()]
+    assert abs(sum(shares) - 1) < 1e-9

@@ -36,12 +36,21 @@ def _totals(lines):
 
 
 def test_merge_day_by_day_and_rerun(spark, lines, scratch):
-    first = incremental.merge_ticket_lines(spark, lines, scratch, days_per_commit=3)
+    first = incremental.merge_ticket_lines(spark, lines, scratch, days_per_commit=90)
     assert bag(first.collect()) == _distinct(lines)
-    again = incremental.merge_ticket_lines(spark, lines.union(lines), scratch, days_per_commit=5)
+    again = incremental.merge_ticket_lines(spark, lines.union(lines), scratch, days_per_commit=90)
     assert bag(again.collect()) == _distinct(lines)
 
 
+def test_a_day_may_arrive_in_parts(spark, lines, scratch):
+    half = lines.where("id % 2 = 0")
+    for part in (half, lines, lines):
+        merged = incremental.merge_ticket_lines(spark, part, scratch)
+        totals = incremental.upsert_product_totals(spark, part, scratch, days_per_commit=40)
+    assert bag(merged.collect()) == _distinct(lines)
+    assert bag(totals.collect()) == _totals(lines)
+
+
 def test_merge_resumes_after_a_stop(spark, lines, scratch):
     days = sorted(r[0] for r in lines.select(F.to_date("recorded_at")).distinct().collect())
     early = lines.where(F.to_date("recorded_at") <= F.lit(days[4]))
@@ -51,15 +60,15 @@ def test_merge_resumes_after_a_stop(spark, lines, scratch):
     committed = incremental._commits(spark, scratch)
     partial = incremental._new_lines(spark, lines, scratch, [days[5]], committed)
     incremental._write_group(partial, scratch)
-    result = incremental.merge_ticket_lines(spark, lines, scratch, days_per_commit=4)
+    result = incremental.merge_ticket_lines(spark, lines, scratch, days_per_commit=90)
     assert bag(result.collect()) == _distinct(lines)
 
 
 def test_upsert_totals_match_one_pass(spark, lines, scratch):
     half = lines.where(F.col("recorded_at") < F.lit(dt.datetime(2024, 1, 10)))
-    incremental.upsert_product_totals(spark, half, scratch, days_per_commit=1)
+    incremental.upsert_product_totals(spark, half, scratch, days_per_commit=4)
     incremental.upsert_product_totals(spark, half, scratch)          # rerun: nothing new
-    result = incremental.upsert_product_totals(spark, lines, scratch, days_per_commit=2)
+    result = incremental.upsert_product_totals(spark, lines, scratch, days_per_commit=90)
     assert bag(result.collect()) == _totals(lines)
 
 

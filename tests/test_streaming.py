@@ -103,3 +103,22 @@ def test_daily_units_emits_closed_days_once(spark, odd, lines, scratch):
     latest = {r["date"]: (r["units"], r["lines"])
               for r in daily_units.published_days(spark, f"{scratch}/out").collect()}
     assert all(latest[r["date"]] == (r["units"], r["lines"]) for r in final)
+
+
+def test_daily_units_with_a_ticket_dated_ahead(spark, scratch):
+    from shoplens.model import SCHEMAS
+    day = lambda n, hour=9: dt.datetime(2024, 3, n, hour)
+    # Ticket 2 was sent again with a date far after its arrival.
+    tickets = spark.createDataFrame([(1, day(1).date()), (2, day(1).date()), (2, day(28).date()),
+                                     (3, day(9).date())], "id bigint, date date")
+    feed = [(1, 2, 7, 1, day(1)), (2, 1, 7, 2, day(2)), (3, 1, 7, 4, day(3)), (4, 1, 7, 50, day(8)),
+            (5, 3, 7, 1, day(9))]
+    lines = spark.createDataFrame(feed, SCHEMAS["ticket_lines"])
+    for k in range(5):
+        _drop(lines, scratch, lines.where(F.col("id") == k + 1), k)
+        daily_units.stream_daily_units(spark, line_feed(spark, f"{scratch}/feed", 1), tickets,
+                                       f"{scratch}/out", f"{scratch}/ckpt", 3).awaitTermination()
+    rows = {r["date"].day: (r["units"], r["lines"])
+            for r in daily_units.published_days(spark, f"{scratch}/out").collect()}
+    assert rows == {1: (7, 3), 9: (1, 1), 28: (1, 1)}
+    assert [r["date"].day for r in daily_units.final_days(spark, f"{scratch}/out").collect()] == [1]
