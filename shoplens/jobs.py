@@ -237,7 +237,7 @@ DAYS_PER_COMMIT = None
 # Arrival days that one update of the product totals takes in.
 DAYS_PER_UPSERT = 120
 # Parts in which a stored line table is replayed as a feed.
-FEED_PARTS = 4
+FEED_PARTS = 3
 
 
 def merge_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
