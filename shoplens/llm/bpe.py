@@ -2,8 +2,8 @@
 
 The vocabulary is a byte-level tokenizer file (JSON with ``vocab`` and ``merges``).  Texts
 are cut into words by the vocabulary's split pattern, and each word's bytes are merged pair
-by pair, always the pair of lowest rank, the leftmost first.  Words repeat, so each Python
-worker remembers the ids of those that it has met, up to a fixed number.
+by pair, always the pair of lowest rank, the leftmost first.  Words repeat, so each task
+remembers the ids of those that it has met, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from shoplens.llm.texts import map_texts
 
 #: How byte-level vocabularies of this family cut a text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 400_000     # words kept per worker
+REMEMBERED = 250_000     # words kept by a task
 SHORT = 48               # longest word, in bytes, that is scanned and remembered
 NEVER = 1 << 60
 
@@ -74,6 +75,12 @@ class BytePairs:
         self.length = np.array([len(x) for x in self.bytes])
         self.known = _Known(self.merge)
 
+    def for_task(self) -> BytePairs:
+        """The same encoder with words of its own, which go when the task ends."""
+        own = copy(self)
+        own.known = _Known(own.merge)
+        return own
+
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word."""
         parts = [self.first[b] for b in word]
@@ -141,18 +148,24 @@ def id_lists(encoded: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
     """(doc_id, ids ARRAY<INT>) for every row of ``docs`` (doc_id, text; other columns are
     ignored).  A null or empty text has no ids.  ``vocabulary`` is the path of the file on
-    the driver; its content travels with the job."""
+    the driver; its content travels with the job.  ``decoded`` adds ``text``, decoded from the
+    ids in the same pass, to check a vocabulary against a corpus."""
     with open(vocabulary, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def start():
-        pairs = byte_pairs(definition.value)
-        return lambda _, texts: [id_lists([pairs.encode(t or "") for t in texts.to_pylist()])]
+        pairs = byte_pairs(definition.value).for_task()
+
+        def run(_, texts: pa.Array) -> list[pa.Array]:
+            ids = [pairs.encode(t or "") for t in texts.to_pylist()]
+            back = [pa.array([pairs.decode(np.frombuffer(x, "<i4").tolist()) for x in ids])] if decoded else []
+            return [id_lists(ids), *back]
+        return run
 
-    return map_texts(docs, start, "ids array<int>")
+    return map_texts(docs, start, "ids array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:

@@ -82,8 +82,7 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def codec_digests(docs: DataFrame) -> DataFrame:
-    file = vocabulary("byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(docs, file), file).select(
+    return bpe.encode(docs, vocabulary("byte_bpe_50k.json"), decoded=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -67,7 +67,7 @@ def section_tokens(docs: DataFrame, vocabulary: str, rule: str = "most") -> Data
     kind = pa.list_(pa.struct([(x, pa.int32()) for x in ("start", "end", "n_tokens")]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(definition.value)
+        pairs = byte_pairs(definition.value).for_task()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)

@@ -71,7 +71,7 @@ class Block(NamedTuple):
     offsets: np.ndarray   # where each row starts, and the end
 
 
-def text_blocks(column: pa.Array | pa.ChunkedArray, size: int = 1 << 21) -> Iterator[Block]:
+def text_blocks(column: pa.Array | pa.ChunkedArray, size: int = 1 << 20) -> Iterator[Block]:
     """Cut a text column into blocks of about ``size`` bytes; a longer text stands alone."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

@@ -54,6 +54,8 @@ def test_encoding_equals_the_tokenizer_and_decodes_back(spark, texts):
         text = texts[r.doc_id] or ""
         assert list(r.ids) == reference.encode(text, add_special_tokens=False).ids
         assert r.text == text
+    once = bpe.encode(docs, BYTES, decoded=True).collect()
+    assert sorted(once) == sorted(rows)
     assert bpe.encode(docs.limit(0), BYTES).count() == 0
 
 
