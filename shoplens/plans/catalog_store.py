@@ -22,9 +22,7 @@ def store_catalog(spark: SparkSession, catalog_json: DataFrame, store: str) -> D
     Returns the stored entries.
     """
     doc = read_catalog(catalog_json)
-    quarantine = (catalog_json.select("line_no", "body").join(doc.errors, "line_no")
-                  .select("line_no", "body", "reason"))
-    publish(quarantine, f"{store}/quarantine")
+    publish(doc.errors, f"{store}/quarantine")
     version = publish(catalog_entries(doc), f"{store}/entries")
     return spark.read.schema(ENTRIES_DDL).parquet(version)
 

@@ -61,8 +61,7 @@ def late_arriving_lines(shop: Shop, days: int = 2) -> DataFrame:
     return (lines.join(dated_tickets(shop.tickets), "sale_id")
             .select(F.col("id").alias("line_id"), "sale_id", "date", "recorded_at",
                     late.cast("int").alias("days_late"))
-            .where(F.col("days_late") >= F.lit(days))
-            .orderBy("line_id", "date"))
+            .where(F.col("days_late") >= F.lit(days)))
 
 
 LATE_ARRIVING_LINES_SQL = """
@@ -107,8 +106,7 @@ def repeated_product_in_ticket(shop: Shop) -> DataFrame:
             .groupBy("sale_id", "product_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
-            .where(F.col("lines") >= 2)
-            .orderBy("sale_id", "product_id"))
+            .where(F.col("lines") >= 2))
 
 
 REPEATED_PRODUCT_IN_TICKET_SQL = """
@@ -246,19 +244,13 @@ FROM r GROUP BY CUBE (month, category)
 def ticket_totals(shop: Shop) -> DataFrame:
     """Basket size, units and value per ticket id; ``priced_all`` says every line had a
     known product with price and quantity.  Tickets without lines give 0s and true."""
-    lines = shop_lines(shop, "sale_id", "product_id", "quantity")
-    per_pair = (lines.where(F.col("sale_id").isNotNull())
-                .groupBy("sale_id", "product_id")
-                .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
-                     F.count("quantity").alias("_counted")))
-    priced = per_pair.join(shop.products.select(F.col("id").alias("product_id"), "price"),
-                           "product_id", "left")
+    prices = shop.products.select(F.col("id").alias("product_id"), "price")
+    priced = (shop_lines(shop, "sale_id", "product_id", "quantity")
+              .where(F.col("sale_id").isNotNull()).join(prices, "product_id", "left"))
+    amount = line_amount("price", "quantity")
     per_ticket = priced.groupBy("sale_id").agg(
-        F.sum("_lines").alias("_lines"),
-        F.sum("_units").alias("_units"),
-        F.sum(line_amount("price", "_units")).alias("_value"),
-        F.sum(F.when(F.col("price").isNotNull(), F.col("_counted")).otherwise(0))
-        .alias("_priced"))
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
+        F.sum(amount).alias("_value"), F.count(amount).alias("_priced"))
     ids = shop.tickets.select(F.col("id").alias("ticket_id")).distinct()
     joined = ids.join(per_ticket, ids.ticket_id == per_ticket.sale_id, "left")
     return (joined.select(
@@ -266,8 +258,7 @@ def ticket_totals(shop: Shop) -> DataFrame:
                 F.coalesce("_lines", F.lit(0)).cast("bigint").alias("lines"),
                 F.coalesce("_units", F.lit(0)).cast("bigint").alias("units"),
                 as_double(F.coalesce("_value", F.lit(0))).alias("value"),
-                F.coalesce(F.col("_priced") == F.col("_lines"), F.lit(True)).alias("priced_all"))
-            .orderBy("ticket_id"))
+                F.coalesce(F.col("_priced") == F.col("_lines"), F.lit(True)).alias("priced_all")))
 
 
 TICKET_TOTALS_SQL = """
@@ -630,8 +621,8 @@ def category_basket_mix(shop: Shop) -> DataFrame:
     """Per category name: tickets holding it, how many of those also hold another
     category, and that share, to plan which categories sit side by side.  Tickets are
     the distinct sale ids of lines with a catalogued product of a known category."""
-    lines = shop_lines(shop, "sale_id", "product_id")
-    pairs = (lines.where(F.col("sale_id").isNotNull())
+    # Copies of a line name the same ticket and product, so this also removes them.
+    pairs = (shop.ticket_lines.where(F.col("sale_id").isNotNull())
              .select("sale_id", "product_id").distinct()
              .join(_products(shop).select("product_id", "category_id"), "product_id")
              .join(_categories(shop), "category_id")

@@ -23,8 +23,7 @@ def dedupe_tickets(tickets: DataFrame) -> DataFrame:
     return (per_id.select(
                 "id", "copies", "dates",
                 F.when(n_dates == 1, F.col("dates")[0]).alias("date"),
-                (n_dates >= 2).alias("conflict"))
-            .orderBy("id"))
+                (n_dates >= 2).alias("conflict")))
 
 
 def number_tickets_globally(tickets: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def number_tickets_globally(tickets: DataFrame) -> DataFrame:
     pairs = tickets.select("id", "date").distinct()
     numbered = number_rows(pairs, [F.col("date").asc_nulls_last(), F.col("id").asc()],
                            output="new_id")
-    return numbered.select("new_id", "id", "date").orderBy("new_id")
+    return numbered.select("new_id", "id", "date")
 
 
 NUMBER_TICKETS_GLOBALLY_SQL = """

@@ -100,12 +100,3 @@ def test_pair_counts_split_heavy_tickets(spark):
 def test_sample_rejects_bad_fraction(lines):
     with pytest.raises(ValueError):
         approx.sample_ticket_lines(lines, 1.5)
-
-
-def test_catalogue_parse_can_be_released(spark, odd):
-    from shoplens.plans import doc_reports
-    doc = doc_reports.read_catalog(read_table(spark, odd, "catalog_json"))
-    doc_reports.doc_category_units(doc).collect()
-    assert doc.tokens.storageLevel.useMemory or doc.tokens.storageLevel.useDisk
-    doc.release()
-    assert not doc.tokens.storageLevel.useMemory and not doc.tokens.storageLevel.useDisk

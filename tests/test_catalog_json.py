@@ -11,7 +11,7 @@ import pytest
 
 from shoplens.model import SCHEMAS, read_table
 from shoplens.plans import doc_reports
-from shoplens.sources.catalog_json import Malformed, parse_line
+from shoplens.sources.catalog_json import parse_catalog
 from tests.conftest import bag
 
 # Made-up export lines for the shape checks.
@@ -21,28 +21,61 @@ GOOD = ('{"position": 3, "category": "Tea", "products": {"Cup": {"description":
         '"Cup": {"description": "later", "price": 3, "sales": {}}}}')
 
 
-def test_parse_keeps_repeated_names_in_order():
-    line, entries, sales = parse_line(GOOD)
-    assert line == {"position": 3, "category": "Tea"}
-    assert [(e["entry_idx"], e["product"], e["price"]) for e in entries] == [
-        (0, "Cup", 2.5), (1, "Pot", None), (2, "Cup", 3.0)]
-    assert sales == [{"entry_idx": 0, "seq": 1, "ticket": 9, "date_text": "2024-8-3",
-                      "quantity": None}]
-
-
-@pytest.mark.parametrize("body", [
+# Made-up lines that do not have the documented shape.
+BAD = [
+    None,
+    "",
     GOOD[:60],                                                    # truncated
+    GOOD + "x",                                                   # text after the object
+    GOOD + "]",
+    GOOD + "," + GOOD,
+    GOOD.replace('"', "'"),                                       # single quotes
     GOOD.replace('"price": 2.5', '"price": "2.5"'),               # price as text
+    GOOD.replace('"price": 2.5', '"price": true'),
+    GOOD.replace('"price": 2.5', '"price": NaN'),
+    GOOD.replace('"price": 2.5', '"price": ' + "9" * 401),        # no finite number
+    GOOD.replace('"price": 2.5, ', ""),                           # price missing
     GOOD.replace('"position": 3', '"position": 3.5'),             # position not an integer
+    GOOD.replace('"category": "Tea"', '"category": 5'),
     GOOD.replace('"ticket": 9', '"ticket": true'),                # ticket not an integer
     GOOD.replace('"quantity": null', '"quantity": 1.5'),          # quantity not an integer
+    GOOD.replace('"quantity": null', '"quantity": 99999999999'),
     GOOD.replace('"sales": {}}}}', '"sales": []}}}'),             # sales not an object
-    '[1, 2]',                                                     # not an object
+    GOOD.replace('"sales": {}}}}', '"sales": null}}}'),
+    "[1, 2]",                                                     # not an object
+    "null",
     '{"position": 1, "category": "X"}',                           # products missing
-])
-def test_malformed_lines(body):
-    with pytest.raises(Malformed):
-        parse_line(body)
+    '{"position": 1, "category": "X", "products": {"Cup": null}}',
+]
+
+
+def _parsed(spark, bodies):
+    rows = spark.createDataFrame(list(enumerate(bodies)), SCHEMAS["catalog_json"])
+    return parse_catalog(rows).orderBy("line_no").collect()
+
+
+def test_parse_keeps_repeated_names_in_order(spark):
+    line, = _parsed(spark, [GOOD])
+    assert (line["reason"], line["position"], line["category"]) == (None, 3, "Tea")
+    assert [(e["entry_idx"], e["product"], e["price"]) for e in line["entries"]] == [
+        (0, "Cup", 2.5), (1, "Pot", None), (2, "Cup", 3.0)]
+    assert [tuple(s) for s in line["entries"][0]["sales"]] == [(1, 9, "2024-8-3", None)]
+
+
+def test_malformed_lines_are_told_from_good_ones(spark):
+    rows = _parsed(spark, [GOOD, *BAD, GOOD])
+    assert [i for i, r in enumerate(rows) if r["reason"] is None] == [0, len(BAD) + 1]
+
+
+def test_odd_characters_and_repeated_sale_keys_are_read(spark):
+    # Made-up lines: half a surrogate pair, a sale key that is no plain number, a key twice.
+    sale = '{"ticket": 9, "date": "2024-8-3", "quantity": %d}'
+    half, key, twice = _parsed(spark, [
+        GOOD.replace('"big"', '"\\ud800"'), GOOD.replace('"1":', '"²":'),
+        GOOD.replace('"sales": {}}}}', f'"sales": {{"1": {sale % 1}, "2": {sale % 2}, "1": {sale % 3}}}}}}}}}')])
+    assert half["reason"] is None and key["reason"] is None and twice["reason"] is None
+    assert key["entries"][0]["sales"][0]["seq"] is None
+    assert sorted((s["seq"], s["quantity"]) for s in twice["entries"][2]["sales"]) == [(1, 3), (2, 2)]
 
 
 def _brute_force(rows):
@@ -64,10 +97,17 @@ def _brute_force(rows):
 
 
 def _ok(body):
+    """Whether a line has the documented shape, read with Python's own JSON module."""
+    def whole(v):
+        return type(v) is int
     try:
-        parse_line(body)
-        return True
-    except Malformed:
+        doc = json.loads(body)
+        return (whole(doc["position"]) and type(doc["category"]) is str and all(
+            type(e["description"]) in (str, type(None)) and type(e["price"]) in (int, float, type(None))
+            and all(whole(s["ticket"]) and type(s["date"]) is str
+                    and (s["quantity"] is None or whole(s["quantity"])) for s in e["sales"].values())
+            for e in doc["products"].values()))
+    except (ValueError, KeyError, TypeError, AttributeError):
         return False
 
 

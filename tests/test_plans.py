@@ -52,14 +52,14 @@ def test_numbering_has_no_window_over_rows(spark, sf001):
     assert "BroadcastExchange" in plan
 
 
-def test_catalogue_sale_rows_are_not_shuffled(spark, sf001):
+def test_catalogue_sales_are_filtered_before_they_are_exploded(spark, sf001):
     from shoplens.model import read_table
     from shoplens.plans import doc_reports
     doc = doc_reports.read_catalog(read_table(spark, sf001, "catalog_json"))
-    plan = _plan(doc_reports.flatten_doc_lines(doc))
-    top = plan.split("BroadcastExchange")[0]
-    # The sale rows reach the output through a broadcast anti join, with no exchange.
-    assert "LeftAnti" in top and "Exchange" not in top.replace("BroadcastExchange", "")
+    plan = _plan(doc_reports.doc_sales_on_date(doc))
+    # The day is picked inside the aggregate's input, below the generator of sale rows.
+    assert "Python" not in plan and "mapInArrow" not in plan
+    assert plan.index("explode(sales") < plan.index("lambdafunction")
 
 
 def test_shuffle_partitions_scale_with_input():
