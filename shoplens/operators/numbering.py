@@ -30,8 +30,10 @@ def _as_col(c: str | Column) -> Column:
 
 def number_rows(df: DataFrame, order_by: Sequence[str | Column],
                 partition_by: Sequence[str] = (), start: int = 1,
-                output: str = "row_number", num_partitions: int | None = None) -> DataFrame:
-    """Add ``output`` = start, start+1, ... in ``order_by`` order within each group.
+                output: str = "row_number", num_partitions: int | None = None,
+                size: str | None = None) -> DataFrame:
+    """Add ``output`` = start, start+1, ... in ``order_by`` order within each group, and the
+    group's row count as ``size`` if a name is given.  NULL keys form a group of their own.
 
     ``order_by`` may hold sort expressions such as ``F.col("date").asc_nulls_last()``.
     Cost: one range exchange of ``df`` written once to the checkpoint folder, one tiny
@@ -53,15 +55,19 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column],
                                                   F.min("_pos").alias("_first"))
     before = (Window.partitionBy(*groups).orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .drop("_n"))
+    keys = {g: f"_of_{g}" for g in groups}
+    offsets = counts.select(
+        F.col("_part").alias("_in"), *[F.col(g).alias(k) for g, k in keys.items()], "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("_size"))
     if not groups:
         offsets = F.broadcast(offsets)
-    numbered = ranged.join(offsets, ["_part", *groups])
-    return (numbered
-            .withColumn(output, (F.col("_pos") - F.col("_first") + F.col("_offset")
-                                 + F.lit(start)).cast("bigint"))
-            .drop("_part", "_pos", "_first", "_offset"))
+    same = F.col("_part") == F.col("_in")
+    for g, k in keys.items():
+        same = same & F.col(g).eqNullSafe(F.col(k))
+    place = (F.col("_pos") - F.col("_first") + F.col("_offset") + F.lit(start)).cast("bigint")
+    added = [place.alias(output)] + ([F.col("_size").alias(size)] if size else [])
+    return ranged.join(offsets, same).select(*df.columns, *added)
 
 
 def exact_medians(df: DataFrame, value: str, groups: Sequence[str],
@@ -72,36 +78,32 @@ def exact_medians(df: DataFrame, value: str, groups: Sequence[str],
     are ever held in one task: values are ranked with ``number_rows`` and only the one or
     two middle rows per group are kept.
     """
-    groups = list(groups)
-    values = df.where(F.col(value).isNotNull()).select(*groups, value)
-    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
-    ranked = number_rows(values, [F.col(value).asc()], groups, output="_rank")
-    lo = F.floor((F.col("_size") + 1) / 2)
-    hi = F.ceil((F.col("_size") + 1) / 2)
-    middle = (ranked.join(sizes, groups)
-              .where((F.col("_rank") == lo) | (F.col("_rank") == hi)))
-    return middle.groupBy(*groups).agg(F.avg(value).alias(output))
+    return exact_quantiles(df, value, groups, {}, median=output)
 
 
 def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str],
-                    quantiles: dict[str, float]) -> DataFrame:
+                    quantiles: dict[str, float], median: str | None = None,
+                    size: str | None = None) -> DataFrame:
     """Nearest-rank quantiles of ``value`` per group: for each ``name: q`` the value at
-    rank ``max(1, ceil(q * n))`` in ascending order (non-null values only).
+    rank ``max(1, ceil(q * n))`` in ascending order (non-null values only).  ``median`` and
+    ``size`` name columns for the exact median and the number of values.
 
-    Like ``exact_medians``, ranks come from ``number_rows``, so no group is gathered in
-    one task; only the rows at the wanted ranks are kept.
+    All of them come from one ranking by ``number_rows``, so no group is gathered in one
+    task; only the rows at the wanted ranks are kept.
     """
     groups = list(groups)
     values = df.where(F.col(value).isNotNull()).select(*groups, value)
-    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
-    ranked = number_rows(values, [F.col(value).asc()], groups, output="_rank").join(sizes, groups)
-    targets = {name: F.greatest(F.ceil(F.lit(float(q)) * F.col("_size")), F.lit(1))
-               for name, q in quantiles.items()}
-    wanted = None
-    for target in targets.values():
-        cond = F.col("_rank") == target
-        wanted = cond if wanted is None else wanted | cond
-    picked = ranked.where(wanted)
-    return picked.groupBy(*groups).agg(*[
-        F.max(F.when(F.col("_rank") == target, F.col(value))).alias(name)
-        for name, target in targets.items()])
+    ranked = number_rows(values, [F.col(value).asc()], groups, output="_rank", size="_size")
+    picks = {name: F.col("_rank") == F.greatest(F.ceil(F.lit(float(q)) * F.col("_size")), F.lit(1))
+             for name, q in quantiles.items()}
+    columns = [F.max(F.when(at, F.col(value))).alias(name) for name, at in picks.items()]
+    if median:
+        middle = (F.col("_size") + 1) / 2
+        picks[median] = F.col("_rank").isin(F.floor(middle), F.ceil(middle))
+        columns.append(F.avg(F.when(picks[median], F.col(value))).alias(median))
+    if size:
+        columns.append(F.max("_size").alias(size))
+    wanted = F.lit(False)
+    for at in picks.values():
+        wanted = wanted | at
+    return ranked.where(wanted).groupBy(*groups).agg(*columns)

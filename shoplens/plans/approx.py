@@ -7,6 +7,8 @@ group is ever gathered whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ def approx_distinct_tickets_per_product(lines: DataFrame, rsd: float = 0.02) ->
     """Estimated distinct tickets per product (relative standard error ``rsd``).
 
     Repeated deliveries of a line cannot change a distinct count, so the raw table is
-    sketched directly, with no deduplication shuffle.
+    sketched directly, with no deduplication shuffle.  A sketch is a short list of values
+    until a product has many tickets, so rarely sold products stay small.
     """
+    log_buckets = math.ceil(2 * math.log2(1.04 / rsd))
     return (lines.where(F.col("product_id").isNotNull() & F.col("sale_id").isNotNull())
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("sale_id", rsd).alias("tickets"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("sale_id", log_buckets)).alias("tickets"))
             .orderBy("product_id"))
 
 

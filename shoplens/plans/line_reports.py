@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
 from shoplens.operators.lines import dated_tickets, shop_lines
-from shoplens.operators.numbering import exact_medians, exact_quantiles
+from shoplens.operators.numbering import exact_quantiles
 from shoplens.sources.tables import publish
 
 
@@ -83,10 +83,16 @@ def _dated_product_lines(shop: Shop, *columns: str) -> DataFrame:
 def product_first_last_sale(shop: Shop) -> DataFrame:
     """First and last sale day, distinct sale days and lines of each product that sold
     (unknown product ids included)."""
-    return (_dated_product_lines(shop).groupBy("product_id")
+    # A line counts on the first of its ticket's dates only, so lines add up over the days.
+    days = (shop.tickets.where(F.col("date").isNotNull()).groupBy(F.col("id").alias("sale_id"))
+            .agg(F.array_sort(F.collect_set("date")).alias("_dates"))
+            .select("sale_id", F.posexplode("_dates").alias("_nth", "date")))
+    per_day = (shop_lines(shop, "sale_id", "product_id").where(F.col("product_id").isNotNull())
+               .join(days, "sale_id").groupBy("product_id", "date")
+               .agg(F.count_if(F.col("_nth") == 0).alias("_lines")))
+    return (per_day.groupBy("product_id")
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-                 F.count_distinct("date").alias("sale_days"),
-                 F.count_distinct("id").alias("lines"))
+                 F.count("date").alias("sale_days"), F.sum("_lines").alias("lines"))
             .orderBy("product_id"))
 
 
@@ -549,11 +555,8 @@ def arrival_delay_by_day(shop: Shop) -> DataFrame:
                                                 F.col("date").cast("timestamp_ntz"),
                                                 F.col("recorded_at")) / 3.6e9)
                       .alias("hours")))
-    counts = delays.groupBy("date").agg(F.count(F.lit(1)).alias("lines"),
-                                        F.max("hours").alias("max_hours"))
-    medians = exact_medians(delays, "hours", ["date"], output="median_hours")
-    p90 = exact_quantiles(delays, "hours", ["date"], {"p90_hours": 0.9})
-    return (counts.join(medians, "date").join(p90, "date")
+    return (exact_quantiles(delays, "hours", ["date"], {"p90_hours": 0.9, "max_hours": 1.0},
+                            median="median_hours", size="lines")
             .select("date", "lines", "median_hours", "p90_hours", "max_hours")
             .orderBy("date"))
 

@@ -49,3 +49,10 @@ def test_numbering_property(spark, rows, parts):
     for g in {g for g, _, _ in data}:
         ordered = sorted((v, i) for gg, i, v in data if gg == g)
         assert [got[(g, i)] for _, i in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_null_groups_are_numbered_and_sized(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "g STRING, v INT")
+    got = number_rows(df, ["v"], ["g"], output="n", size="of").collect()
+    assert sorted((r["g"] or "", r["v"], r["n"], r["of"]) for r in got) == [
+        ("", 1, 1, 2), ("", 3, 2, 2), ("a", 2, 1, 1)]
