@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.model import load_shop, read_table, table_path
 from shoplens.plans import (approx, catalog_store, catalogue, doc_reports, exports, forecast,
                             generate, incremental, integrity, line_reports, measures, mining,
-                            sql, table_reports, tickets)
+                            price_reports, reconciliation, sql, table_reports, tickets)
 from shoplens.session import fresh_dir
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import daily_units as stream_days
@@ -81,6 +81,10 @@ def measure_outliers(spark: SparkSession, root: str) -> DataFrame:
     return measures.measure_outliers(read_table(spark, root, "measurements"))
 
 
+def measure_significance(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measure_significance(read_table(spark, root, "measurements"))
+
+
 def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return measures.approx_measure_quantiles(read_table(spark, root, "measurements"))
 
@@ -134,6 +138,12 @@ def read_catalog_json(spark: SparkSession, root: str) -> DataFrame:
                                        fresh_dir(spark, "read_catalog_json"))
 
 
+def import_catalog_json(spark: SparkSession, root: str) -> DataFrame:
+    shop = catalog_store.import_catalog(spark, read_table(spark, root, "catalog_json"),
+                                        fresh_dir(spark, "import_catalog_json"))
+    return shop.ticket_lines.select("id", "sale_id", "product_id", "quantity")
+
+
 def dedupe_last_wins(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.dedupe_last_wins(read_table(spark, root, "products"))
 
@@ -349,3 +359,23 @@ def product_pair_lift(spark: SparkSession, root: str) -> DataFrame:
 
 def category_basket_mix(spark: SparkSession, root: str) -> DataFrame:
     return line_reports.category_basket_mix(load_shop(spark, root))
+
+
+def lines_at_sale_price(spark: SparkSession, root: str) -> DataFrame:
+    return price_reports.lines_at_sale_price(load_shop(spark, root), read_table(spark, root, "price_history"))
+
+
+def price_change_uplift(spark: SparkSession, root: str) -> DataFrame:
+    return price_reports.price_change_uplift(load_shop(spark, root), read_table(spark, root, "price_history"))
+
+
+def promotion_payoff(spark: SparkSession, root: str) -> DataFrame:
+    return price_reports.promotion_payoff(load_shop(spark, root), read_table(spark, root, "price_history"))
+
+
+def document_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.document_conversion_audit(load_shop(spark, root))
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.month_close_restatement(load_shop(spark, root))

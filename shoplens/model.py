@@ -12,6 +12,8 @@ PRODUCTS_DDL = "id BIGINT, name STRING, description STRING, price DECIMAL(12,2),
 TICKETS_DDL = "id BIGINT, date DATE"
 TICKET_LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
                     "recorded_at TIMESTAMP_NTZ")
+# Announced catalogue prices: each holds from its day until the product's next one.
+PRICE_HISTORY_DDL = "id BIGINT, product_id BIGINT, valid_from DATE, price DECIMAL(12,2)"
 # A nested catalogue export, one JSON object per line and category.
 CATALOG_JSON_DDL = "line_no BIGINT, body STRING"
 # Benchmark timings: one row per timed run of an operation under a storage variant.
@@ -22,6 +24,7 @@ SCHEMAS = {
     "products": PRODUCTS_DDL,
     "tickets": TICKETS_DDL,
     "ticket_lines": TICKET_LINES_DDL,
+    "price_history": PRICE_HISTORY_DDL,
     "catalog_json": CATALOG_JSON_DDL,
     "measurements": MEASUREMENTS_DDL,
 }

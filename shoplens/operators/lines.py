@@ -47,6 +47,15 @@ def units_by_product(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
 
 
+def day_product_totals(shop: Shop) -> DataFrame:
+    """Per (date, product id, NULL included): distinct lines and summed quantity, over dated
+    lines.  A line whose ticket has two dates counts on both."""
+    lines = shop_lines(shop, "sale_id", "product_id", "quantity")
+    return (lines.join(dated_tickets(shop.tickets), "sale_id")
+            .groupBy("date", "product_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
+
+
 def narrow_to_key_range(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """Add ``column BETWEEN min(keys) AND max(keys)`` to ``df``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
-from shoplens.operators.lines import dated_tickets, shop_lines
+from shoplens.operators.lines import dated_tickets, day_product_totals, shop_lines
 from shoplens.operators.numbering import exact_quantiles
 from shoplens.sources.tables import publish
 
@@ -176,17 +176,9 @@ FROM f
 """
 
 
-def _day_product_totals(shop: Shop) -> DataFrame:
-    """Per (date, product): lines and summed quantity, over dated lines."""
-    lines = shop_lines(shop, "sale_id", "product_id", "quantity")
-    return (lines.join(dated_tickets(shop.tickets), "sale_id")
-            .groupBy("date", "product_id")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
-
-
 def _category_day_totals(shop: Shop) -> DataFrame:
     """Per (date, category name): units (0 if none) and exact revenue."""
-    rows = (_day_product_totals(shop).join(_products(shop), "product_id")
+    rows = (day_product_totals(shop).join(_products(shop), "product_id")
             .join(_categories(shop), "category_id"))
     return (rows.groupBy("date", "category")
             .agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
@@ -351,7 +343,7 @@ def running_daily_revenue(shop: Shop) -> DataFrame:
     The running sum is a window over the per-day table, whose size is bounded by the
     number of calendar days, not by the data.
     """
-    daily = (_day_product_totals(shop).join(_products(shop), "product_id")
+    daily = (day_product_totals(shop).join(_products(shop), "product_id")
              .groupBy("date")
              .agg(F.sum("lines").cast("bigint").alias("lines"),
                   F.coalesce(F.sum(line_amount("price", "units")), F.lit(0)).alias("_rev")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.numbering import exact_medians
+from shoplens.operators.numbering import exact_medians, number_rows
 
 BASELINE = "relational"
 CANDIDATE = "document"
@@ -148,3 +148,48 @@ def approx_measure_quantiles(measurements: DataFrame, accuracy: int = 10000) ->
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
             .orderBy("variant", "operation"))
+
+
+def measure_significance(measurements: DataFrame, baseline: str = BASELINE,
+                         candidate: str = CANDIDATE) -> DataFrame:
+    """Whether one variant is really faster, by the rank-sum test of Mann and Whitney.
+
+    ``candidate_faster`` is the share of all (baseline run, candidate run) pairs in which the
+    candidate took less time, ties counting half.  ``faster`` names a variant if the difference
+    is significant at the 5% level.  Only the order of the times matters, so stalls do not.
+    The pairs are counted from ranks; runs of one operation spread over many tasks.
+    """
+    runs = paired_runs(measurements.where(~F.isnan("seconds")), baseline, candidate)
+    ranked = number_rows(runs, ["seconds", "run_id"], ["operation"], output="_rank")
+    is_candidate = F.col("variant") == candidate
+    ties = ranked.groupBy("operation", "seconds").agg(
+        F.count_if(~is_candidate).alias("_b"), F.count_if(is_candidate).alias("_c"),
+        (F.min("_rank") + F.max("_rank")).alias("_twice_rank"))
+    b, c = F.col("baseline_runs"), F.col("candidate_runs")
+    exact = lambda n: n.cast("decimal(19,0)")
+    # Pairs that the candidate wins less those that it loses; a decimal, as counts multiply.
+    lead = (exact(b) * exact(c) + exact(c) * exact(c + 1) - F.col("_ranks")).cast("double")
+    edge = lead / (b.cast("double") * c.cast("double") * 2)
+    return (ties.groupBy("operation")
+            .agg(F.sum("_b").alias("baseline_runs"), F.sum("_c").alias("candidate_runs"),
+                 F.sum(exact(F.col("_c")) * exact(F.col("_twice_rank"))).alias("_ranks"))
+            .withColumn("z", edge * F.sqrt(b.cast("double") * c * 12 / (b + c + 1)))
+            .select("operation", "baseline_runs", "candidate_runs", (edge + 0.5).alias("candidate_faster"), "z",
+                    F.when(F.col("z") > 1.96, candidate).when(F.col("z") < -1.96, baseline).alias("faster")))
+
+
+MEASURE_SIGNIFICANCE_SQL = """
+WITH r AS (SELECT operation, variant, seconds FROM measurements
+           WHERE seconds IS NOT NULL AND NOT ISNAN(seconds)),
+n AS (SELECT operation, COUNT(*) FILTER (variant = 'relational') AS b,
+             COUNT(*) FILTER (variant = 'document') AS c FROM r GROUP BY operation),
+s AS (SELECT x.operation, AVG(CASE WHEN y.seconds < x.seconds THEN 1 WHEN y.seconds = x.seconds THEN 0.5
+                              ELSE 0 END) AS share
+      FROM r x JOIN r y ON x.operation = y.operation
+      WHERE x.variant = 'relational' AND y.variant = 'document' GROUP BY x.operation),
+z AS (SELECT operation, b, c, share, (share - 0.5) * SQRT(12.0 * b * c / (b + c + 1)) AS z
+      FROM n JOIN s USING (operation))
+SELECT operation, b AS baseline_runs, c AS candidate_runs, share AS candidate_faster, z,
+       CASE WHEN z > 1.96 THEN 'document' WHEN z < -1.96 THEN 'relational' END AS faster
+FROM z
+"""

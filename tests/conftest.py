@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 from shoplens.model import SCHEMAS, Shop
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-SHOP_TABLE_NAMES = ("categories", "products", "tickets", "ticket_lines", "catalog_json",
-                    "measurements")
+SHOP_TABLE_NAMES = ("categories", "products", "tickets", "ticket_lines", "price_history",
+                    "catalog_json", "measurements")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import (catalogue, exports, incremental, integrity, line_reports, measures,
-                            mining, sql, table_reports, tickets)
+                            mining, price_reports, reconciliation, sql, table_reports, tickets)
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import merge_lines as stream_merge
 from tests.conftest import bag, duck
@@ -63,6 +63,12 @@ CHECKED = {
     "category_price_bands": line_reports.CATEGORY_PRICE_BANDS_SQL,
     "product_pair_lift": mining.PRODUCT_PAIR_LIFT_SQL,
     "category_basket_mix": line_reports.CATEGORY_BASKET_MIX_SQL,
+    "lines_at_sale_price": price_reports.LINES_AT_SALE_PRICE_SQL,
+    "price_change_uplift": price_reports.PRICE_CHANGE_UPLIFT_SQL,
+    "promotion_payoff": price_reports.PROMOTION_PAYOFF_SQL,
+    "document_conversion_audit": reconciliation.DOCUMENT_CONVERSION_AUDIT_SQL,
+    "month_close_restatement": reconciliation.MONTH_CLOSE_RESTATEMENT_SQL,
+    "measure_significance": measures.MEASURE_SIGNIFICANCE_SQL,
 }
 
 
