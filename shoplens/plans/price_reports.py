@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
 from shoplens.operators.lines import dated_tickets, day_product_totals, shop_lines
+from shoplens.session import ensure_checkpoint_dir
 
 
 def price_periods(history: DataFrame) -> DataFrame:
@@ -118,12 +119,14 @@ def price_change_uplift(shop: Shop, history: DataFrame, days: int = 28) -> DataF
                      F.least(F.lit(days), F.date_diff(end, "valid_from") + 1).alias("days_after"))
              .withColumns({"first_day": F.expr("date_sub(valid_from, days_before)"),
                            "last_day": F.expr("date_add(valid_from, days_after - 1)")}))
-    daily = day_product_totals(shop)
+    # Both comparisons read these totals; storing them spares a second pass over the lines.
+    ensure_checkpoint_dir(history.sparkSession)
+    daily = day_product_totals(shop).checkpoint()
     found = _sold_around(spans, daily)
-    calendar = _sold_before_each_day(shop, daily)
+    calendar = _sold_before_each_day(shop, daily)             # one row per calendar day
     for name, day in (("_first", "first_day"), ("_change", "valid_from"), ("_end", "date_add(last_day, 1)")):
         at = calendar.select(F.col("day").alias("_day"), F.col("sold").alias(name))
-        found = found.join(at, F.expr(day) == F.col("_day"), "left").drop("_day").fillna(0, [name])
+        found = found.join(F.broadcast(at), F.expr(day) == F.col("_day"), "left").drop("_day").fillna(0, [name])
     ratio = lambda after, before: F.try_divide(after / F.col("days_after"), before / F.col("days_before"))
     return found.select(
         "product_id", "valid_from", as_double("old_price").alias("old_price"), as_double("price").alias("new_price"),

@@ -1,40 +1,89 @@
 """Micro-batch output that survives replays without deleting anything.
 
-Structured Streaming may run a micro-batch again after a failure.  Each attempt writes
-its rows to a fresh folder ``<root>/data/batch_id=<id>/attempt=<stamp>`` and then logs
-``(batch_id, attempt)`` in ``<root>/attempts``; readers take the latest logged attempt of
-each batch, so a replay replaces its own output and an unfinished attempt is ignored.
+Structured Streaming may run a micro-batch again after a failure.  Each attempt writes its
+rows below ``<root>/data/day=<day>/batch_id=<id>/attempt=<stamp>`` and then logs itself in
+``<root>/attempts/day=<day>``.  Readers take the latest logged attempt of each batch, so a
+replay replaces its own output and an unfinished attempt is ignored.  Rows are kept by day so
+that a batch lists and reads only the days that it touches, however long the feed has run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shoplens.sources.tables import child_dirs, new_stamp
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PLACE_DDL = "day STRING, batch_id BIGINT, attempt STRING"
+
+
+def day_name(day: Column) -> Column:
+    """The name that ``day`` is stored under."""
+    return F.coalesce(day.cast("date").cast("string"), F.lit("none"))
 
-from shoplens.sources.tables import new_stamp, path_exists
 
-ATTEMPTS_DDL = "batch_id BIGINT, attempt STRING"
+def days_in(df: DataFrame, day: Column) -> set[str]:
+    """Names of the days that occur in a micro-batch."""
+    return {r[0] for r in df.select(day_name(day)).distinct().collect()}
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    attempt = new_stamp()
-    df.write.mode("errorifexists").parquet(f"{root}/data/batch_id={batch_id}/attempt={attempt}")
-    (spark.createDataFrame([(int(batch_id), attempt)], ATTEMPTS_DDL)
-     .coalesce(1).write.mode("append").parquet(f"{root}/attempts"))
+def logged_days(spark: SparkSession, root: str) -> set[str]:
+    """Names of all stored days (one folder for each calendar day)."""
+    return {name.removeprefix("day=") for name in child_dirs(spark, f"{root}/attempts", "day=")}
 
 
-def committed_rows(spark: SparkSession, root: str, ddl: str,
+def write_batch(df: DataFrame, root: str, batch_id: int, day: Column, days: Iterable[str]) -> None:
+    """Store a micro-batch's rows by ``day``; ``days`` names at least those that occur."""
+    spark, attempt = df.sparkSession, new_stamp()
+    # Rebalancing gives each day few files, and a heavy day several writers.
+    (df.withColumns({"day": day_name(day), "batch_id": F.lit(int(batch_id)), "attempt": F.lit(attempt)})
+     .hint("rebalance", "day")
+     .write.mode("append").partitionBy("day", "batch_id", "attempt").parquet(f"{root}/data"))
+    log = [(name, int(batch_id), attempt) for name in sorted(days)]
+    if log:
+        (spark.createDataFrame(log, PLACE_DDL).coalesce(1)
+         .write.mode("append").partitionBy("day").parquet(f"{root}/attempts"))
+
+
+def committed_rows(spark: SparkSession, root: str, ddl: str, days: set[str] | None = None,
                    before: int | None = None) -> DataFrame:
-    """Rows of the latest logged attempt of every batch (of batches < ``before``), with
-    their ``batch_id``."""
-    schema = f"{ddl}, batch_id BIGINT, attempt STRING"
-    if not path_exists(spark, f"{root}/attempts"):
-        return spark.createDataFrame([], schema).drop("attempt")
-    log = spark.read.schema(ATTEMPTS_DDL).parquet(f"{root}/attempts")
+    """Rows of the latest logged attempt of every batch, with their ``batch_id``; only those of
+    ``days`` and of batches < ``before``, if given."""
+    schema = f"{ddl}, {PLACE_DDL}"
+    found = logged_days(spark, root)
+    stored = {name.removeprefix("day=") for name in child_dirs(spark, f"{root}/data", "day=")}
+    wanted = sorted(found & stored if days is None else found & stored & days)
+    if not wanted:
+        return spark.createDataFrame([], schema).drop("day", "attempt")
+    read = lambda part, columns: (spark.read.schema(columns).option("basePath", f"{root}/{part}")
+                                  .parquet(*[f"{root}/{part}/day={name}" for name in wanted]))
+    log = read("attempts", PLACE_DDL)
     if before is not None:
         log = log.where(F.col("batch_id") < F.lit(before))
-    latest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return (spark.read.schema(schema).parquet(f"{root}/data")
-            .join(latest, ["batch_id", "attempt"], "left_semi")
-            .drop("attempt"))
+    latest = log.groupBy("day", "batch_id").agg(F.max("attempt").alias("attempt"))
+    return (read("data", schema).join(latest, ["day", "batch_id", "attempt"], "left_semi")
+            .drop("day", "attempt"))
+
+
+def start_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool, output_mode: str = "append") -> StreamingQuery:
+    """Start a query that gives every micro-batch of ``rows`` to ``handle``.
+
+    Its state is kept in RocksDB, outside the executors' heap.  With ``available_now`` it
+    stops once the available input is done.
+    """
+    conf = rows.sparkSession.conf
+    earlier = conf.get(STATE_STORE)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()          # the query keeps the settings that it starts with
+    finally:
+        conf.set(STATE_STORE, earlier)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.tables import publish, read_latest
+from shoplens.streaming.batches import start_batches
 
 TOTALS_DDL = "category STRING, units BIGINT, lines BIGINT"
 
@@ -35,12 +36,8 @@ def stream_category_units(spark: SparkSession, feed: DataFrame, products: DataFr
                           available_now: bool = True):
     """Start the query; every micro-batch publishes the complete totals as a new version
     under ``<store>/totals``."""
-    writer = (category_totals(feed, products, categories).writeStream
-              .outputMode("complete")
-              .foreachBatch(_publish(f"{store}/totals"))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(category_totals(feed, products, categories), _publish(f"{store}/totals"), checkpoint,
+                         available_now, "complete")
 
 
 def published_totals(spark: SparkSession, store: str) -> DataFrame:

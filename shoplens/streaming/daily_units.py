@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.lines import dated_tickets
-from shoplens.streaming.batches import committed_rows, write_batch
+from shoplens.streaming.batches import committed_rows, days_in, logged_days, start_batches, write_batch
 
 DAYS_DDL = "date DATE, units BIGINT, lines BIGINT, last_arrival TIMESTAMP"
 
@@ -35,19 +35,18 @@ def daily_units(feed: DataFrame, tickets: DataFrame, lateness_days: int = 3) ->
 
 def _publish(store: str, lateness_days: int):
     def publish_days(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, f"{store}/days", batch_id)
+        spark, date = batch.sparkSession, F.col("date")
+        write_batch(batch, f"{store}/days", batch_id, date, days_in(batch, date))
         # Lines come in arrival order.  Once arrivals are past a day's lateness limit it takes
-        # no more lines, so its totals are final; each day is emitted once.
-        days = committed_rows(spark, f"{store}/days", DAYS_DDL, before=batch_id + 1)
+        # no more lines, so its totals are final; each day is emitted once.  The latest arrival
+        # always belongs to a day that is still open, so closed days are never read again.
+        still_open = logged_days(spark, f"{store}/days") - logged_days(spark, f"{store}/final")
+        days = committed_rows(spark, f"{store}/days", DAYS_DDL, still_open)
         top = days.agg(F.to_date(F.max("last_arrival"))).first()[0]
         if top is None:
             return
-        cut = top - _dt.timedelta(days=int(lateness_days))
-        emitted = committed_rows(spark, f"{store}/final", DAYS_DDL, before=batch_id)
-        closed = (_latest_per_day(days).where(F.col("date") < F.lit(cut))
-                  .join(emitted.select("date"), "date", "left_anti"))
-        write_batch(closed, f"{store}/final", batch_id)
+        closed = _latest_per_day(days).where(date < F.lit(top - _dt.timedelta(days=int(lateness_days))))
+        write_batch(closed, f"{store}/final", batch_id, date, days_in(closed, date))
     return publish_days
 
 
@@ -56,12 +55,8 @@ def stream_daily_units(spark: SparkSession, feed: DataFrame, tickets: DataFrame,
     """Start the query.  Each micro-batch writes the days it updated under
     ``<store>/days`` and appends, once each, the days whose lateness limit has passed to
     ``<store>/final`` (per batch attempt, so a replay replaces its own output)."""
-    writer = (daily_units(feed, tickets, lateness_days).writeStream
-              .outputMode("update")
-              .foreachBatch(_publish(store, lateness_days))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(daily_units(feed, tickets, lateness_days), _publish(store, lateness_days), checkpoint,
+                         available_now, "update")
 
 
 def _latest_per_day(days: DataFrame) -> DataFrame:

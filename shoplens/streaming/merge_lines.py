@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from shoplens.operators.lines import narrow_to_key_range
-from shoplens.streaming.batches import committed_rows, write_batch
+from pyspark.sql import functions as F
+
+from shoplens.streaming.batches import committed_rows, days_in, start_batches, write_batch
 
 LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
              "recorded_at TIMESTAMP_NTZ")
@@ -12,14 +13,15 @@ LINES_DDL = ("id BIGINT, sale_id BIGINT, product_id BIGINT, quantity INT, "
 
 def _merge_batch(store: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        arrival = F.col("recorded_at")
+        days = days_in(batch, arrival)
         incoming = (batch.select("id", "sale_id", "product_id", "quantity", "recorded_at")
                     .dropDuplicates(["id"]))
-        # Earlier batches only: a replay of this batch recomputes the same rows.  The
-        # batch's id range is pushed into the store scan to skip unrelated row groups.
-        stored = committed_rows(spark, f"{store}/lines", LINES_DDL, before=batch_id)
-        stored_ids = narrow_to_key_range(stored.select("id"), "id", incoming, "id")
-        write_batch(incoming.join(stored_ids, "id", "left_anti"), f"{store}/lines", batch_id)
+        # Copies of a line are identical, so a stored one lies in the same arrival day.  Earlier
+        # batches only: a replay of this batch recomputes the same rows.
+        stored = committed_rows(batch.sparkSession, f"{store}/lines", LINES_DDL, days, before=batch_id)
+        write_batch(incoming.join(stored.select("id"), "id", "left_anti"), f"{store}/lines", batch_id,
+                    arrival, days)
     return merge
 
 
@@ -28,10 +30,7 @@ def stream_merge_ticket_lines(spark: SparkSession, feed: DataFrame, store: str,
     """Start merging ``feed`` into ``<store>/lines`` (keyed by id, never storing an id
     twice).  Returns the streaming query; with ``available_now`` it stops once the
     available input is merged."""
-    writer = (feed.writeStream.foreachBatch(_merge_batch(store))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(feed, _merge_batch(store), checkpoint, available_now)
 
 
 def merged_lines(spark: SparkSession, store: str) -> DataFrame:
