@@ -31,21 +31,19 @@ def approx_distinct_tickets_per_product(lines: DataFrame, rsd: float = 0.02) ->
             .orderBy("product_id"))
 
 
-def approx_heavy_products(lines: DataFrame, threshold: float = 0.01, rsd: float = 0.02) -> DataFrame:
+def approx_heavy_products(lines: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Products holding at least ``threshold`` of all distinct lines, with their share.
 
-    Stage 1 sketches distinct line ids per product and keeps products whose estimated
-    share reaches 0.4 x threshold: with estimated shares summing to about 1, at most about
-    2.5 / threshold products pass, a proven bound that allows a broadcast.  Stage 2
-    counts the candidates' distinct lines exactly, against the exact number of distinct
-    line ids (NULL products count in the total), and reports shares >= threshold.
+    A product has at least as many rows as distinct lines, so a plain row count, which needs no
+    sketch, finds all candidates: at most (rows / distinct lines) / threshold of them.  Their
+    distinct lines are then counted exactly, against the exact number of distinct line ids
+    (NULL products count in the total).
     """
     total = lines.agg(F.count_distinct("id")).scalar()
-    estimates = (lines.where(F.col("product_id").isNotNull()).groupBy("product_id")
-                 .agg(F.approx_count_distinct("id", rsd).alias("_est")))
-    candidates = estimates.where(F.col("_est") >= F.lit(0.4 * threshold) * total).select(
-        "product_id")
-    exact = (lines.join(F.broadcast(candidates), "product_id", "left_semi")
+    candidates = (lines.where(F.col("product_id").isNotNull()).groupBy("product_id")
+                  .agg(F.count(F.lit(1)).alias("_rows"))
+                  .where(F.col("_rows") >= F.lit(threshold) * total).select("product_id"))
+    exact = (lines.join(candidates, "product_id", "left_semi")
              .groupBy("product_id").agg(F.count_distinct("id").alias("_lines")))
     return (exact.select("product_id", (F.col("_lines") / total).alias("share"))
             .where(F.col("share") >= F.lit(threshold))

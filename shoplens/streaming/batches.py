@@ -1,10 +1,10 @@
 """Micro-batch output that survives replays without deleting anything.
 
 Structured Streaming may run a micro-batch again after a failure.  Each attempt writes its
-rows below ``<root>/data/day=<day>/batch_id=<id>/attempt=<stamp>`` and then logs itself in
-``<root>/attempts/day=<day>``.  Readers take the latest logged attempt of each batch, so a
-replay replaces its own output and an unfinished attempt is ignored.  Rows are kept by day so
-that a batch lists and reads only the days that it touches, however long the feed has run.
+rows below ``<root>/data/month=<month>/batch_id=<id>/attempt=<stamp>`` and then logs itself in
+``<root>/attempts/month=<month>``.  Readers take the latest logged attempt of each batch, so a
+replay replaces its own output and an unfinished attempt is ignored.  Rows are kept by month so
+that a batch lists and reads only the months that it touches, however long the feed has run.
 """
 
 from __future__ import annotations
@@ -19,55 +19,49 @@ from shoplens.sources.tables import child_dirs, new_stamp
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PLACE_DDL = "day STRING, batch_id BIGINT, attempt STRING"
+PLACE_DDL = "month STRING, batch_id BIGINT, attempt STRING"
 
 
-def day_name(day: Column) -> Column:
-    """The name that ``day`` is stored under."""
-    return F.coalesce(day.cast("date").cast("string"), F.lit("none"))
+def month_name(moment: Column) -> Column:
+    """The name of the month that ``moment`` is stored under."""
+    return F.coalesce(F.date_format(moment, "yyyy-MM"), F.lit("none"))
 
 
-def days_in(df: DataFrame, day: Column) -> set[str]:
-    """Names of the days that occur in a micro-batch."""
-    return {r[0] for r in df.select(day_name(day)).distinct().collect()}
+def _months(spark: SparkSession, path: str) -> set[str]:
+    return {name.removeprefix("month=") for name in child_dirs(spark, path, "month=")}
 
 
-def logged_days(spark: SparkSession, root: str) -> set[str]:
-    """Names of all stored days (one folder for each calendar day)."""
-    return {name.removeprefix("day=") for name in child_dirs(spark, f"{root}/attempts", "day=")}
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int, day: Column, days: Iterable[str]) -> None:
-    """Store a micro-batch's rows by ``day``; ``days`` names at least those that occur."""
+def write_batch(df: DataFrame, root: str, batch_id: int, moment: Column, months: Iterable[str]) -> None:
+    """Store a micro-batch's rows by the month of ``moment``; ``months`` names at least those
+    that occur."""
     spark, attempt = df.sparkSession, new_stamp()
-    # Rebalancing gives each day few files, and a heavy day several writers.
-    (df.withColumns({"day": day_name(day), "batch_id": F.lit(int(batch_id)), "attempt": F.lit(attempt)})
-     .hint("rebalance", "day")
-     .write.mode("append").partitionBy("day", "batch_id", "attempt").parquet(f"{root}/data"))
-    log = [(name, int(batch_id), attempt) for name in sorted(days)]
+    # Rebalancing gives each month few files, and a large month several writers.
+    (df.withColumns({"month": month_name(moment), "batch_id": F.lit(int(batch_id)), "attempt": F.lit(attempt)})
+     .hint("rebalance", "month")
+     .write.mode("append").partitionBy("month", "batch_id", "attempt").parquet(f"{root}/data"))
+    log = [(name, int(batch_id), attempt) for name in sorted(months)]
     if log:
         (spark.createDataFrame(log, PLACE_DDL).coalesce(1)
-         .write.mode("append").partitionBy("day").parquet(f"{root}/attempts"))
+         .write.mode("append").partitionBy("month").parquet(f"{root}/attempts"))
 
 
-def committed_rows(spark: SparkSession, root: str, ddl: str, days: set[str] | None = None,
+def committed_rows(spark: SparkSession, root: str, ddl: str, months: set[str] | None = None,
                    before: int | None = None) -> DataFrame:
-    """Rows of the latest logged attempt of every batch, with their ``batch_id``; only those of
-    ``days`` and of batches < ``before``, if given."""
+    """Rows of the latest logged attempt of every batch; only those of ``months`` and of batches
+    < ``before``, if given."""
     schema = f"{ddl}, {PLACE_DDL}"
-    found = logged_days(spark, root)
-    stored = {name.removeprefix("day=") for name in child_dirs(spark, f"{root}/data", "day=")}
-    wanted = sorted(found & stored if days is None else found & stored & days)
+    wanted = _months(spark, f"{root}/attempts") & _months(spark, f"{root}/data")
+    wanted = sorted(wanted if months is None else wanted & months)
     if not wanted:
-        return spark.createDataFrame([], schema).drop("day", "attempt")
+        return spark.createDataFrame([], ddl)
     read = lambda part, columns: (spark.read.schema(columns).option("basePath", f"{root}/{part}")
-                                  .parquet(*[f"{root}/{part}/day={name}" for name in wanted]))
+                                  .parquet(*[f"{root}/{part}/month={name}" for name in wanted]))
     log = read("attempts", PLACE_DDL)
     if before is not None:
         log = log.where(F.col("batch_id") < F.lit(before))
-    latest = log.groupBy("day", "batch_id").agg(F.max("attempt").alias("attempt"))
-    return (read("data", schema).join(latest, ["day", "batch_id", "attempt"], "left_semi")
-            .drop("day", "attempt"))
+    latest = log.groupBy("month", "batch_id").agg(F.max("attempt").alias("attempt"))
+    return (read("data", schema).join(latest, ["month", "batch_id", "attempt"], "left_semi")
+            .drop("month", "batch_id", "attempt"))
 
 
 def start_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
