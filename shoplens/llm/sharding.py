@@ -1,14 +1,23 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked.  Every document starts in a random shard.  In each
-round a group of linked documents counts its members per shard, and members elsewhere move to
-the shard that holds most of them, as far as that shard has room; a group larger than a shard
-gathers in as many shards as it needs.  Documents without links then fill what room is left,
-and a last numbering makes the shards' row counts equal to within one.
+Documents with equal texts are linked.
+
+1. A group larger than a shard takes as many neighbouring shards as it needs, from the first on.
+2. The members of all other groups start in random shards.  In each round a group counts its
+   members per shard, and members elsewhere move to the shard that holds most of them, as far
+   as that shard has room.
+3. A group that the rounds leave in several shards, because they were full, moves as a whole.
+   Such groups are laid out in a row over the room that the settled ones leave.
+4. Documents without links fill each shard up.
+
+A last numbering makes the shards' row counts equal to within one.  Every group stands in one
+piece there, so at most one group is cut at each border between two shards.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,28 +38,57 @@ def _by_shard(rows: DataFrame, column: str, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, capacity: float, rounds: int = ROUNDS) -> DataFrame:
-    """Move the rows of ``linked`` (hub, shard, ...) towards their hub's shards.
+def _shard_at(place: Column, room: list[int]) -> Column:
+    """The shard that holds ``place`` when the shards' rooms are laid out in a row."""
+    ends = F.lit([float(x) for x in accumulate(room)])
+    return F.least(F.size(F.filter(ends, lambda end: end <= place)), F.lit(len(room) - 1)).cast("int")
+
+
+def _left(room: list[int], rows: DataFrame) -> list[int]:
+    return [max(r - n, 0) for r, n in zip(room, _by_shard(rows, "shard", len(room)), strict=True)]
+
+
+def reserve(large: list[tuple[int, int]], sizes: list[int]) -> tuple[list[tuple[int, int]], list[int]]:
+    """The first shard of each of the ``large`` groups (hub, rows), and the room left per shard.
 
-    No shard is filled beyond about ``capacity`` rows.  Counts per hub and shard are summed
+    Each group begins with a new shard if there are enough of them, and otherwise where the one
+    before ends.
+    """
+    for apart in (True, False):
+        room, first, s = list(sizes), [], 0
+        for hub, n in large:
+            while s < len(room) and (not room[s] or (apart and room[s] < sizes[s])):
+                s += 1
+            first.append((hub, s))
+            while n and s < len(room):
+                taken = min(n, room[s])
+                room[s] -= taken
+                n -= taken
+                s += n > 0
+            if n:
+                break
+        else:
+            break
+    return first, room
+
+
+def propagate(linked: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """Move the rows of ``linked`` (hub, shard, key, ...) towards their hub's shard.
+
+    No shard is filled beyond about its ``capacity``.  Counts per hub and shard are summed
     map-side, so a hub with a large share of all rows costs each task a few rows.
     """
+    shards = len(capacity)
     for turn in range(rounds):
-        room = [capacity - n for n in _by_shard(linked, "shard", shards)]
-        has_room = F.lit([r > 0 for r in room])
-        votes = linked.groupBy("hub", "shard").agg(F.count("*").alias("n"))
-        ranked = votes.groupBy("hub").agg(
-            F.sum("n").alias("members"),
-            F.sort_array(F.collect_list(F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard")), False)
-            .alias("ranked"))                                                   # one entry per shard
-        hubs = (ranked.withColumn("wanted", F.ceil(F.col("members") / max(capacity, 1.0)).cast("int"))
-                .select("hub", F.expr("transform(slice(ranked, 1, wanted), x -> x.shard)").alias("homes"),
-                        F.slice(F.transform(F.filter("ranked", lambda x: F.get(has_room, x["shard"])),
-                                            lambda x: x["shard"]), F.lit(1), F.col("wanted")).alias("open")))
-        goal = F.get("open", F.pmod(F.xxhash64("key", F.lit(turn)), F.size("open")).cast("int"))
+        room = [c - n for c, n in zip(capacity, _by_shard(linked, "shard", shards), strict=True)]
+        has_room = F.get(F.lit([r > 0 for r in room]), F.col("shard"))
+        votes = (linked.groupBy("hub", "shard").agg(F.count("*").alias("n"))
+                 .withColumn("vote", F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard")))
+        hubs = votes.groupBy("hub").agg(F.max("vote")["shard"].alias("home"),
+                                        F.max(F.when(has_room, F.col("vote")))["shard"].alias("open"))
         asked = (linked.join(hubs, "hub")
-                 .withColumn("goal", F.when(~F.array_contains("homes", F.col("shard")) & (F.size("open") > 0), goal))
-                 .drop("homes", "open").checkpoint())
+                 .withColumn("goal", F.when(~F.col("shard").isin(F.col("home"), F.col("open")), F.col("open")))
+                 .drop("home", "open").checkpoint())
         demand = _by_shard(asked.where("goal is not null"), "goal", shards)
         if not sum(demand):
             return asked.drop("goal")
@@ -60,6 +98,19 @@ def propagate(linked: DataFrame, shards: int, capacity: float, rounds: int = ROU
     return linked
 
 
+def unite(linked: DataFrame, capacity: list[int]) -> DataFrame:
+    """Give all rows of each hub that is in several shards one shard with room."""
+    linked = linked.checkpoint()
+    hubs = linked.groupBy("hub").agg(F.min("shard").alias("low"), F.max("shard").alias("high"))
+    apart = hubs.where("low <> high").select("hub")
+    settled = linked.join(apart, "hub", "left_anti")
+    room = _left(capacity, settled)
+    moving = number_rows(linked.join(apart, "hub"), ["hub", "key"], start=0, output="place")
+    stretch = sum(room) / max(moving.count(), 1)
+    target = moving.groupBy("hub").agg(_shard_at(F.min("place") * stretch, room).alias("shard"))
+    return settled.unionByName(moving.drop("shard", "place").join(target, "hub"))
+
+
 def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row of ``docs`` (doc_id, text; other
     columns are ignored).
@@ -75,18 +126,22 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
         F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("hub"),
         F.xxhash64("doc_id", "text").alias("key")).checkpoint()
     total = rows.count()
-    groups = rows.where("hub is not null").groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
-    start = F.floor(_fraction("key", F.lit(0)) * shards).cast("int")
-    linked = propagate(rows.join(groups, "hub").withColumn("shard", start), shards, total / shards, rounds).persist()
-    room = [max(total / shards - n, 0.0) for n in _by_shard(linked, "shard", shards)]
-    ends = [sum(room[:i + 1]) / (sum(room) or 1.0) for i in range(shards - 1)]
-    fill = F.size(F.filter(F.lit(ends), lambda x: x <= _fraction("key", F.lit(0)))) if ends else F.lit(0)
-    # Unlinked rows stand at both ends of a shard, so that the last cut moves only them.
-    alone = (rows.join(groups, "hub", "left_anti").withColumn("shard", fill.cast("int"))
-             .withColumn("zone", F.when(F.col("key") % 2 == 0, 0).otherwise(2)))
-    placed = linked.withColumn("zone", F.lit(1)).unionByName(alone)
+    borders = [-(-s * total // shards) for s in range(shards + 1)]
+    groups = rows.where("hub is not null").groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").persist()
+    is_large = F.col("n") > total / shards                                      # fewer groups than shards
+    large, room = reserve([tuple(r) for r in groups.where(is_large).orderBy("hub").collect()],
+                          [b - a for a, b in zip(borders[:-1], borders[1:], strict=True)])
+    whole = rows.join(F.broadcast(docs.sparkSession.createDataFrame(large, "hub bigint, shard int")), "hub")
+    start = _shard_at(_fraction("key", F.lit(0)) * sum(room), room)
+    small = rows.join(groups.where(~is_large).select("hub"), "hub").withColumn("shard", start)
+    linked = unite(propagate(small, room, rounds), room).persist()
+    alone = number_rows(rows.join(groups, "hub", "left_anti"), ["key"], start=0, output="place")
+    alone = alone.withColumn("shard", _shard_at(F.col("place"), _left(room, linked))).drop("place")
+    placed = (whole.withColumn("zone", F.lit(0)).unionByName(linked.withColumn("zone", F.lit(1)))
+              .unionByName(alone.withColumn("zone", F.lit(2))))
     numbered = number_rows(placed, ["shard", "zone", "hub", "doc_id"], start=0, output="place")
     linked.unpersist()
+    groups.unpersist()
     return (numbered.withColumn("shard", F.expr(f"cast((place * {shards}) div {max(total, 1)} as int)"))
             .withColumn("slot", F.expr(f"place - (shard * {total}L + {shards - 1}) div {shards}"))
             .select("doc_id", "size", "text_crc32", "shard", "slot"))

@@ -172,6 +172,18 @@ def test_shards_are_even_and_keep_copies_together(spark, texts):
     assert sharding.balanced_shards(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("groups", "cut"), [([800] + [10] * 24, 0), ([30] * 40, 2), ([250, 150, *[7] * 280], 23)])
+def test_groups_stay_in_as_few_shards_as_they_need(spark, groups, cut):
+    many = [f"group {i}" for i, n in enumerate(groups) for _ in range(n)]
+    many += [f"single {i}" for i in range(2400 - len(many))]
+    found = {}
+    for r in sharding.balanced_shards(table(spark, many), shards=24).collect():
+        found.setdefault(many[r.doc_id], set()).add(r.shard)
+    needs = {f"group {i}": -(-n // 100) for i, n in enumerate(groups)}
+    assert sum(len(found[g]) > n for g, n in needs.items()) <= cut
+    assert all(len(found[g]) <= n + 1 for g, n in needs.items())
+
+
 def test_neighbours_reach_nine_tenths_and_break_ties_by_id(spark):
     draw = np.random.default_rng(2)
     points = draw.normal(size=(3000, 16)).astype(np.float32)
