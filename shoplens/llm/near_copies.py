@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -111,11 +111,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
             part = batch.slice(block.first, n)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(node, pa.int64(), mask=part.column("text").is_null().to_numpy(False)),
+                [part.column("doc_id"), part.column("key"), pa.array(node, pa.int64(), mask=part.column("text").is_null().to_numpy(False)),
                  pa.array(bands, pa.list_(pa.int64())),
                  pa.array([np.unique(small[a:b]).tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)],
                           pa.binary())],
-                ["doc_id", "node", "bands", "shingles"])
+                ["doc_id", "key", "node", "bands", "shingles"])
 
 
 def linked(sets: list[np.ndarray], piece: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
@@ -190,19 +190,18 @@ def _compare(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .mapInArrow(_links(similarity), "a bigint, b bigint"))
 
 
-def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id, class_size) for every row of ``docs`` (doc_id, text; other columns
-    are ignored): rows with linked or equal texts share a class, named by its smallest
-    ``doc_id``.
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart that differ in doc_id or text."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
-    A null text is a class of its own (``class_id`` is then the row's doc_id), rows whose
-    texts are equal are always together, also when the text is empty, and repeated rows
-    stay repeated.
-    """
+
+def _classify(docs: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, key, component, class_id, class_size) for every row of ``docs``.  ``component``
+    tells classes apart, also when they share a name, and is null for a null text."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "near_copies")
-    docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id bigint, node bigint, bands array<bigint>, shingles binary"
+    docs.select("doc_id", "text", _row_key(docs).alias("key")).mapInArrow(
+        _sketch, "doc_id bigint, key bigint, node bigint, bands array<bigint>, shingles binary"
     ).write.parquet(f"{folder}/sketch")
     sketch = spark.read.parquet(f"{folder}/sketch")
 
@@ -248,17 +247,47 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
              .withColumn("component", F.coalesce("component", "node")))
     classes = named.groupBy("component").agg(F.min("least").alias("class_id"),
                                              F.sum("copies").alias("class_size"))
-    by_node = named.join(classes, "component").select("node", "class_id", "class_size")
-    return (sketch.select("doc_id", "node").join(by_node, "node", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    by_node = named.join(classes, "component").select("node", "component", "class_id", "class_size")
+    return (sketch.select("doc_id", "key", "node").join(by_node, "node", "left")
+            .select("doc_id", "key", "component", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("class_size", F.lit(1)).alias("class_size")))
 
 
+def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(doc_id, class_id, class_size) for every row of ``docs`` (doc_id, text; other columns
+    are ignored): rows with linked or equal texts share a class, named by its smallest
+    ``doc_id``.
+
+    A null text is a class of its own (``class_id`` is then the row's doc_id), rows whose
+    texts are equal are always together, also when the text is empty, and repeated rows
+    stay repeated.
+    """
+    return _classify(docs, similarity).select("doc_id", "class_id", "class_size")
+
+
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest doc_id.
+    """``docs`` with one row of each class: one with the smallest doc_id, or one without a
+    doc_id if the class has no other.
 
-    Of rows that repeat that doc_id one stays; rows without a doc_id stay only if their class
-    has no other.
+    Rows without a text are copies only if they repeat a doc_id; those without either all stay.
     """
-    leaders = near_copy_classes(docs, similarity).select(F.col("class_id").alias("doc_id")).distinct()
-    return docs.join(leaders, docs.doc_id.eqNullSafe(leaders.doc_id), "left_semi")
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "near_copy_leaders")
+    bare = F.col("component").isNull()
+    rows = (_classify(docs, similarity).withColumn("textless", F.when(bare, F.col("key")))
+            .groupBy("component", "textless", "doc_id", "key").agg(F.count("*").alias("n")))
+    least = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "key", "n")).alias("least")
+    (rows.groupBy("component", "textless").agg(least)
+     .select("least.key", ((F.col("least.n") > 1) & ~(bare & F.col("least.last"))).alias("repeated"))
+     .write.parquet(f"{folder}/leaders"))
+    leaders = spark.read.parquet(f"{folder}/leaders")
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return docs.join(some, _row_key(docs) == some["key"], "left_semi")
+
+    single, repeated = rows_of(leaders.where("not repeated")), leaders.where("repeated")
+    if repeated.isEmpty():
+        return single
+    again = rows_of(repeated)
+    again = again.select(_row_key(again).alias("key"), F.struct(*(again[c] for c in again.columns)).alias("row"))
+    return single.unionByName(again.dropDuplicates(["key"]).select("row.*"))

@@ -104,6 +104,15 @@ def test_near_copies_share_a_class(spark, texts):
     assert near_copies.near_copy_classes(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    a, b, c, d = (prose(i) for i in range(60, 64))
+    rows = [(1, a), (1, a), (2, a), (1, b), (0, b), (None, c), (None, c), (None, d), (3, None), (3, None),
+            (None, None), (None, None)]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(1, a), (0, b), (None, c), (None, d), (3, None), (None, None), (None, None)]
+    assert sorted(map(tuple, kept), key=repr) == sorted(want, key=repr)
+
+
 def test_pieces_grow_to_all_links():
     draw = np.random.default_rng(4)
     base = draw.integers(0, 2**32, 100, dtype=np.uint32)
