@@ -7,7 +7,9 @@ have a Jaccard similarity of at least 0.8, and linked texts form a class.
    rate is the shingle's weight (1 + the logarithm of its count).  Each arrival falls into
    one of the registers, and a register keeps the shingle that arrived first.  A shingle
    stops as soon as its next arrival is later than every register's first one.  Two texts
-   agree in a register with the probability Jaccard similarity of their weights.
+   agree in a register with the probability Jaccard similarity of their weights.  Texts that
+   repeat a shingle are also sketched with all weights 1, as the others are anyway: links are
+   verified on plain sets, and how often a passage repeats must not hide one.
 2. *Banding*: registers are cut into bands; texts that agree in a whole band share a bucket.
    With 25 bands of 5 registers, one link in 20,000 at similarity 0.8 shares no bucket, and
    far fewer above.
@@ -81,6 +83,17 @@ def first_arrivals(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, n_r
     return winner.reshape(n_rows, registers)
 
 
+def band_keys(rows: np.ndarray, items: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have items, and the bucket of each of their bands."""
+    has = np.unique(rows)
+    winner = first_arrivals(np.searchsorted(has, rows), items, weights, len(has),
+                            BANDS * BAND_REGISTERS).reshape(len(has), BANDS, BAND_REGISTERS)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(has), BANDS)).copy()
+    for i in range(BAND_REGISTERS):
+        keys = mix(keys * STEP + winner[:, :, i])
+    return has, keys.view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text = batch.column("text")
@@ -95,15 +108,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(new)
             count = np.diff(np.append(at, len(rows)))
             rows, items = rows[at], items[at]
-            has = np.unique(rows)
-            winner = first_arrivals(np.searchsorted(has, rows), items, 1 + np.log(count), len(has),
-                                    BANDS * BAND_REGISTERS).reshape(len(has), BANDS, BAND_REGISTERS)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(has), BANDS)).copy()
-            for i in range(BAND_REGISTERS):
-                keys = mix(keys * STEP + winner[:, :, i])
             bands = [None] * n
-            for row, key in zip(has, keys.view(np.int64), strict=True):
+            for row, key in zip(*band_keys(rows, items, np.ones(len(rows))), strict=True):
                 bands[row] = key
+            repeats = np.zeros(n, bool)
+            repeats[rows[count > 1]] = True
+            some = repeats[rows]
+            for row, key in zip(*band_keys(rows[some], items[some], 1 + np.log(count[some])), strict=True):
+                bands[row] = np.union1d(bands[row], key)
             cut = np.searchsorted(rows, np.arange(n + 1))
             small = (items >> np.uint64(32)).astype("<u4")
             node = [int.from_bytes(hashlib.blake2b(block.data[a:b], digest_size=8).digest(),

@@ -113,6 +113,12 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted(want, key=repr)
 
 
+def test_repeated_lines_do_not_hide_near_copies(spark):
+    pairs = [(prose(i, 100), " " + prose(1000 + i, 30)) for i in range(200, 240)]
+    docs = table(spark, [text + line * k for text, line in pairs for k in (2, 1000)])
+    assert {r.class_size for r in near_copies.near_copy_classes(docs).collect()} == {2}
+
+
 def test_pieces_grow_to_all_links():
     draw = np.random.default_rng(4)
     base = draw.integers(0, 2**32, 100, dtype=np.uint32)
