@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (bpe, decontaminate, labelled, near_copies, neighbours, quality, sharding, token_counts,
-                          token_store, toxicity, url_rules)
+from shoplens.llm import (bpe, chat_format, decontaminate, filter_audit, labelled, near_copies, neighbours, quality,
+                          sharding, source_divergence, token_counts, token_store, toxicity, url_rules)
 from shoplens.session import fresh_dir
 
 QUALITY_FROM, TOXIC_FROM = 0.3, 0.5      # least score that predicts label 1
@@ -112,3 +112,25 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is toxic."""
     docs = read(spark, root, "documents")
     return _judged(toxicity.score_toxicity(docs, toxicity.fit_toxicity(training(spark, docs, root, "toxic"))), TOXIC_FROM)
+
+
+def formatted_conversations(messages: DataFrame) -> DataFrame:
+    """Write conversations (conv_id, turn, role, text) as training text and report what the
+    stored text says."""
+    path = fresh_dir(messages.sparkSession, "conversations")
+    parts = messages.withColumn("parts", chat_format.text_part(F.col("text")))
+    chat_format.format_conversations(parts).write.parquet(path)
+    return chat_format.digest_conversations(messages.sparkSession.read.parquet(path))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes in each language, in all 120 orders, with the good and
+    the toxic documents among them."""
+    labels = read(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failed = filter_audit.failed_filters(read(spark, root, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.audit_orders(failed, "ABCDE", {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that mark each source."""
+    return source_divergence.source_divergence(read(spark, root, "documents"))
