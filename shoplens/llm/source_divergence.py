@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.session import fresh_dir
 
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_DOCUMENTS = 3         # documents of a language that a word must occur in
 SHARES = 1_000_000_000
@@ -37,7 +37,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     """Each document's language, source and words, in lower case for ASCII letters."""
     low = F.translate(F.coalesce("text", F.lit("")), CAPITALS, SMALL)
     return docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
-                       F.regexp_extract_all(low, F.lit(WORD), 0).alias("words"))
+                       F.array_remove(F.split(low, BETWEEN_WORDS), "").alias("words"))
 
 
 def _marks(texts: DataFrame) -> DataFrame:
