@@ -26,7 +26,7 @@ copies there are.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5
 GROUP_BYTES = 16 << 20      # shingle sets compared in one task at a time
+FILTER_WORDS = 1 << 18      # 64-bit words of the table that tells copies from most other rows
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -223,8 +224,9 @@ def _classify(docs: DataFrame, similarity: float) -> DataFrame:
     keyed.join(shared, "bucket").distinct().write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
+    # One set per text, however many copies it has, before anything is joined.
     nodes = members.select("node").distinct()
-    sketch.join(nodes, "node").groupBy("node").agg(F.max("shingles").alias("shingles")) \
+    sketch.groupBy("node").agg(F.max("shingles").alias("shingles")).join(nodes, "node") \
         .write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -277,29 +279,63 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     return _classify(docs, similarity).select("doc_id", "class_id", "class_size")
 
 
+def _marked(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that holds for all of ``keys`` (key: BIGINT) and for few others.
+
+    The keys' hashes set bits of a table of ``FILTER_WORDS`` 64-bit words, whose size does not
+    depend on their number; every task gets the whole table.
+    """
+    def place(key: Column) -> tuple[Column, Column]:
+        at = F.xxhash64(key, F.lit(3))
+        return F.pmod(at, F.lit(FILTER_WORDS)).cast("int"), F.shiftrightunsigned(at, 58).cast("int")
+
+    word, bit = place(keys["key"])
+    bits = keys.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
+    spark = keys.sparkSession
+    path = fresh_dir(spark, "near_copy_filter")
+    every = spark.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("bigint").alias("bits"))
+    (bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).union(every)
+     .groupBy("word").agg(F.bit_or("bits").alias("bits"))
+     .agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"]).alias("words"))
+     .write.parquet(path))
+    words = spark.read.parquet(path).scalar()
+
+    def test(key: Column) -> Column:
+        word, bit = place(key)
+        return F.getbit(F.get(words, word), bit) == 1
+
+    return test
+
+
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each class: one with the smallest doc_id, or one without a
     doc_id if the class has no other.
 
     Rows without a text are copies only if they repeat a doc_id; those without either all stay.
+
+    Rows whose key is surely not that of a copy pass on where they are.  Only the others, copies
+    and a few more, are joined with the rows to keep, so most texts are never shuffled.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "near_copy_leaders")
     bare = F.col("component").isNull()
-    rows = (_classify(docs, similarity).withColumn("textless", F.when(bare, F.col("key")))
-            .groupBy("component", "textless", "doc_id", "key").agg(F.count("*").alias("n")))
+    (_classify(docs, similarity).withColumn("textless", F.when(bare, F.col("key")))
+     .groupBy("component", "textless", "doc_id", "key").agg(F.count("*").alias("n")).write.parquet(f"{folder}/rows"))
+    rows = spark.read.parquet(f"{folder}/rows")
     least = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "key", "n")).alias("least")
     (rows.groupBy("component", "textless").agg(least)
      .select("least.key", ((F.col("least.n") > 1) & ~(bare & F.col("least.last"))).alias("repeated"))
      .write.parquet(f"{folder}/leaders"))
     leaders = spark.read.parquet(f"{folder}/leaders")
+    single, repeated = leaders.where("not repeated"), leaders.where("repeated")
+    perhaps = _marked(rows.select("key").join(single, "key", "left_anti"))(_row_key(docs))
 
     def rows_of(some: DataFrame) -> DataFrame:
-        return docs.join(some, _row_key(docs) == some["key"], "left_semi")
+        return docs.where(perhaps).join(some, _row_key(docs) == some["key"], "left_semi")
 
-    single, repeated = rows_of(leaders.where("not repeated")), leaders.where("repeated")
+    kept = docs.where(~perhaps).union(rows_of(single))
     if repeated.isEmpty():
-        return single
+        return kept
     again = rows_of(repeated)
     again = again.select(_row_key(again).alias("key"), F.struct(*(again[c] for c in again.columns)).alias("row"))
-    return single.unionByName(again.dropDuplicates(["key"]).select("row.*"))
+    return kept.unionByName(again.dropDuplicates(["key"]).select("row.*"))
