@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.model import load_shop, read_table, table_path
-from shoplens.plans import (approx, catalog_store, catalogue, doc_reports, exports, forecast,
+from shoplens.plans import (approx, catalog_store, catalogue, deliveries, doc_reports, exports, forecast,
                             generate, incremental, integrity, line_reports, measures, mining,
-                            price_reports, reconciliation, sql, table_reports, tickets)
+                            price_reports, printed, reconciliation, sql, table_reports, tickets)
 from shoplens.session import fresh_dir
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import daily_units as stream_days
@@ -379,3 +379,16 @@ def document_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.month_close_restatement(load_shop(spark, root))
+
+
+def load_deliveries_at_once(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.load_deliveries_at_once(spark, read_table(spark, root, "ticket_lines"),
+                                              fresh_dir(spark, "load_deliveries_at_once"))
+
+
+def printed_sales_reports(spark: SparkSession, root: str) -> DataFrame:
+    return printed.printed_sales_reports(doc_reports.read_catalog(read_table(spark, root, "catalog_json")))
+
+
+def benchmark_report(spark: SparkSession, root: str) -> DataFrame:
+    return printed.benchmark_report(read_table(spark, root, "measurements"))

@@ -75,8 +75,7 @@ def exact_medians(df: DataFrame, value: str, groups: Sequence[str],
     """Exact median of ``value`` per group (mean of the two middle values for even counts).
 
     Non-null values only.  Unlike ``percentile``/``median`` aggregates, no group's values
-    are ever held in one task: values are ranked with ``number_rows`` and only the one or
-    two middle rows per group are kept.
+    are ever held in one task (see ``exact_quantiles``).
     """
     return exact_quantiles(df, value, groups, {}, median=output)
 
@@ -88,22 +87,37 @@ def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str],
     rank ``max(1, ceil(q * n))`` in ascending order (non-null values only).  ``median`` and
     ``size`` name columns for the exact median and the number of values.
 
-    All of them come from one ranking by ``number_rows``, so no group is gathered in one
-    task; only the rows at the wanted ranks are kept.
+    Equal values are counted first, and ranks follow from running sums of the counts, so a
+    value costs one row however often it occurs.  The different values are dealt to tasks by
+    ranges, so no group is gathered in one task either.
     """
     groups = list(groups)
-    values = df.where(F.col(value).isNotNull()).select(*groups, value)
-    ranked = number_rows(values, [F.col(value).asc()], groups, output="_rank", size="_size")
-    picks = {name: F.col("_rank") == F.greatest(F.ceil(F.lit(float(q)) * F.col("_size")), F.lit(1))
-             for name, q in quantiles.items()}
-    columns = [F.max(F.when(at, F.col(value))).alias(name) for name, at in picks.items()]
+    ensure_checkpoint_dir(df.sparkSession)
+    # Which task holds a value must stay fixed between the sums and the rows they are added to.
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_value"))
+               .agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(*groups, "_value")
+               .withColumn("_part", F.spark_partition_id()).checkpoint())
+    keys = {g: f"_of_{g}" for g in groups}
+    of_group = Window.partitionBy(*groups)
+    sums = (counted.groupBy("_part", *groups).agg(F.sum("_n").alias("_n")).select(
+        F.col("_part").alias("_in"), *[F.col(g).alias(k) for g, k in keys.items()],
+        (F.sum("_n").over(of_group.orderBy("_part")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(of_group).alias("_size")))
+    same = F.col("_part") == F.col("_in")
+    for g, k in keys.items():
+        same = same & F.col(g).eqNullSafe(F.col(k))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part", *groups).orderBy("_value"))
+    ranked = counted.join(sums, same).withColumn("_upto", upto)
+
+    def at(rank: Column) -> Column:
+        holds = (rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_n"))
+        return F.max(F.when(holds, F.col("_value")))
+
+    columns = [at(F.greatest(F.ceil(F.lit(float(q)) * F.col("_size")), F.lit(1))).alias(name)
+               for name, q in quantiles.items()]
     if median:
         middle = (F.col("_size") + 1) / 2
-        picks[median] = F.col("_rank").isin(F.floor(middle), F.ceil(middle))
-        columns.append(F.avg(F.when(picks[median], F.col(value))).alias(median))
+        columns.append(((at(F.floor(middle)) + at(F.ceil(middle))) / 2).alias(median))
     if size:
         columns.append(F.max("_size").alias(size))
-    wanted = F.lit(False)
-    for at in picks.values():
-        wanted = wanted | at
-    return ranked.where(wanted).groupBy(*groups).agg(*columns)
+    return ranked.groupBy(*groups).agg(*columns)

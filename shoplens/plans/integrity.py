@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shoplens.model import SHOP_TABLES, Shop, SCHEMAS
 from shoplens.operators.integrity import (foreign_key_violations, not_null_violations,
                                           primary_key_violations)
-from shoplens.sources.tables import create_table_if_absent, new_stamp, path_exists
+from shoplens.sources.commits import enter, entries, near_keys
+from shoplens.sources.tables import create_table_if_absent, new_stamp, read_latest
 
 # The declared references of the shop schema: (child table, column, parent table).
 REFERENCES = (
@@ -62,25 +63,35 @@ CHECK_FOREIGN_KEY_SQL = " UNION ".join(
     f"WHERE id IS NOT NULL)" for c, col, p in REFERENCES)
 
 
-def violation_counts(shop: Shop) -> DataFrame:
+def violation_counts(shop: Shop, stored: Shop | None = None) -> DataFrame:
     """One row per (table_name, rule) — all nine pairs — with its number of violations.
 
     ``primary_key`` counts offending key values; ``not_null`` and the reference rules
     (named after the checked column) count offending rows.
+
+    ``stored`` holds rows that already keep the rules.  Those that ``shop`` adds are then
+    checked against them: keys must be new there, and references may point there.  Only the
+    stored rows near the added keys are read.
     """
     tables = _tables(shop)
+    before = _tables(stored) if stored else {}
     spark = shop.categories.sparkSession
     parts = []
     for name, df in tables.items():
-        parts.append(primary_key_violations(df, name)
-                     .select("table_name", F.lit("primary_key").alias("rule")))
+        broken = primary_key_violations(df, name).select("id")
+        if stored:
+            old = before[name].select("id").where(near_keys(df, "id"))
+            broken = broken.union(df.select("id").join(old, "id", "left_semi")).distinct()
+        parts.append(broken.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule")))
     for name in NAMED_TABLES:
         parts.append(tables[name].where(F.col("name").isNull())
                      .select(F.lit(name).alias("table_name"), F.lit("not_null").alias("rule")))
     for child, column, parent in REFERENCES:
-        values = tables[child].where(F.col(column).isNotNull()).select(column).distinct()
-        missing = values.join(tables[parent].select(F.col("id").alias(column)), column,
-                              "left_anti")
+        values = tables[child].where(F.col(column).isNotNull()).select(F.col(column).alias("id")).distinct()
+        missing = values.join(tables[parent].select("id"), "id", "left_anti")
+        if stored:
+            missing = missing.join(before[parent].select("id").where(near_keys(values, "id")), "id", "left_anti")
+        missing = missing.withColumnRenamed("id", column)
         parts.append(tables[child].join(missing, column, "left_semi")
                      .select(F.lit(child).alias("table_name"), F.lit(column).alias("rule")))
     found = (reduce(DataFrame.unionByName, parts)
@@ -93,57 +104,54 @@ def violation_counts(shop: Shop) -> DataFrame:
                     F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
-LOADS_DDL = "load STRING, rows BIGINT"
-
-
-def _committed_loads(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}/loads"
-    if path_exists(spark, path):
-        return spark.read.schema(LOADS_DDL).parquet(path)
-    return spark.createDataFrame([], LOADS_DDL)
-
-
-def stored_shop(spark: SparkSession, store: str) -> Shop:
-    """The tables of a checked store: rows of committed loads only."""
-    loads = F.broadcast(_committed_loads(spark, store).select("load"))
+def _shop_of(spark: SparkSession, store: str, loads: list[dict]) -> Shop:
     tables = []
     for name in SHOP_TABLES:
-        path = f"{store}/{name}"
-        if path_exists(spark, path):
-            df = (spark.read.schema(f"{SCHEMAS[name]}, load STRING").parquet(path)
-                  .join(loads, "load", "left_semi").drop("load"))
-        else:
-            df = spark.createDataFrame([], SCHEMAS[name])
-        tables.append(df)
+        paths = [f"{store}/{name}/load={e['load']}" for e in loads]
+        tables.append(spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths
+                      else read_latest(spark, f"{store}/{name}/load=empty", SCHEMAS[name]))
     return Shop(*tables)
 
 
+def stored_shop(spark: SparkSession, store: str) -> Shop:
+    """The tables of a checked store: rows of the loads in its log only."""
+    return _shop_of(spark, store, entries(spark, f"{store}/log"))
+
+
 def load_shop_checked(spark: SparkSession, new: Shop, store: str) -> DataFrame:
     """Validate raw shop tables against the store's keys and references, then append all
     four tables, or nothing at all.
 
     The store holds one table per shop table under ``store``, each a set of load folders
-    (``<table>/load=<stamp>``), plus ``<store>/loads``, the log of committed loads; absent
-    tables are created empty.  New rows are checked together with the stored rows.  When
-    every count is 0 the four tables are written to new load folders and then one log
-    record commits them together: readers (``stored_shop``) see all four or none, and a
-    stop before the record leaves only ignored folders.  Returns the nine
-    (table_name, rule, violations) counts.
+    (``<table>/load=<stamp>``), plus ``<store>/log``, the log of committed loads; absent
+    tables are created empty.  When every count is 0 the four tables are written to new load
+    folders and then one log entry commits them together: readers (``stored_shop``) see all
+    four or none, and a stop before the entry leaves only ignored folders.  If another load
+    is entered in the meantime, the new rows are checked again, against the rows of that
+    load.  Returns the nine (table_name, rule, violations) counts.
+
+    Load folders are sorted by key, so a small load reads few of the stored files.
     """
     for name in SHOP_TABLES:
         create_table_if_absent(spark, f"{store}/{name}/load=empty", SCHEMAS[name])
     columns = {name: [f.split()[0] for f in SCHEMAS[name].split(", ")] for name in SHOP_TABLES}
-    incoming = {name: df.select(*columns[name]) for name, df in _tables(new).items()}
-    stored = _tables(stored_shop(spark, store))
-    combined = Shop(*(stored[n].unionByName(incoming[n]) for n in SHOP_TABLES))
-    # Nine rows: the decision is taken on the driver from a bounded result.
-    rows = violation_counts(combined).collect()
-    if all(r["violations"] == 0 for r in rows):
-        load = new_stamp()
-        for name in SHOP_TABLES:
-            incoming[name].write.mode("errorifexists").parquet(f"{store}/{name}/load={load}")
-        (spark.createDataFrame([(load, None)], LOADS_DDL).coalesce(1)
-         .write.mode("append").parquet(f"{store}/loads"))
+    incoming = Shop(*(df.select(*columns[name]) for name, df in _tables(new).items()))
+    load = None
+    while True:
+        loads = entries(spark, f"{store}/log")
+        stored = _shop_of(spark, store, loads) if loads else None
+        # Nine rows: the decision is taken on the driver from a bounded result.
+        rows = violation_counts(incoming, stored).collect()
+        if any(r["violations"] for r in rows):
+            break
+        if load is None:
+            load = new_stamp()
+            for name, df in _tables(incoming).items():
+                (df.repartitionByRange("id").sortWithinPartitions("id")
+                 .write.mode("errorifexists").parquet(f"{store}/{name}/load={load}"))
+            incoming = _shop_of(spark, store, [{"load": load}])
+        if enter(spark, f"{store}/log", len(loads) + 1, {"load": load}):
+            break
     return spark.createDataFrame(rows, "table_name STRING, rule STRING, violations BIGINT")
 
 

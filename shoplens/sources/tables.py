@@ -79,7 +79,7 @@ def read_latest(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet")
 
 
 def create_table_if_absent(spark: SparkSession, path: str, ddl: str) -> None:
-    """Create an empty typed Parquet table at ``path`` unless one is already there."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], ddl).write.mode("ignore").parquet(path)
-
+    """Create an empty typed table at ``path``, for ``read_latest``, unless one is already there.
+    Several callers at once are safe."""
+    if latest_version(spark, path) is None:
+        publish(spark.createDataFrame([], ddl), path)
