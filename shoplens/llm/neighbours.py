@@ -124,9 +124,9 @@ def build_index(vectors: DataFrame, path: str, copies: int) -> int:
     neighbours can need more.
     """
     same = Window.partitionBy("hash", "embedding").orderBy("vec_id")
-    nodes = (vectors.withColumn("hash", F.xxhash64("embedding")).withColumn("copy", F.row_number().over(same))
+    nodes = (vectors.withColumn("hash", F.xxhash64("embedding")).withColumn("copy", F.dense_rank().over(same))
              .where(F.col("copy") <= copies)
-             .groupBy("hash", "embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+             .groupBy("hash", "embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
     nodes.write.parquet(f"{path}/nodes")
     nodes = vectors.sparkSession.read.parquet(f"{path}/nodes")
     shards = max(1, -(-nodes.count() // SHARD_VECTORS))
@@ -150,7 +150,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     own id.  ``score`` is the cosine in double precision; ties go to the smaller id.
 
     Vectors that are null, zero or hold a null, NaN or infinite component take no part, and
-    neither do rows without an id.  Only vectors of the same length are compared.
+    neither do rows without an id.  Only vectors of the same length are compared.  A repeated
+    row counts once.
     """
     spark = vectors.sparkSession
     path = fresh_dir(spark, "neighbours")

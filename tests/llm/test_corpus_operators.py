@@ -223,6 +223,13 @@ def test_neighbours_reach_nine_tenths_and_break_ties_by_id(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_vectors_do_not_take_the_place_of_others(spark):
+    rows = [(1, [1.0, 0.0]), *[(2, [1.0, 0.1])] * 7, (3, [1.0, 0.2]), (4, [1.0, 0.3]), (5, [0.0, 1.0]), (6, [1.0, 0.1])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(vectors, vectors.where("vec_id < 3"), 5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(1, i) for i in (2, 6, 3, 4, 5)] + [(2, i) for i in (6, 3, 1, 4, 5)]
+
+
 def test_longest_site_rule_decides(spark):
     cases = {"http://A.COM/x": "com/", "http://a.com": None, "https://WWW.Example.com/en/1?q": "www.example.com/en/",
              "http://m.example.com/en/1": "example.com/en/", "http://example.com/EN/": "com/", "x://net/es/": "net/es/",
