@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shoplens.model import load_shop, read_table, table_path
 from shoplens.plans import (approx, catalog_store, catalogue, deliveries, doc_reports, exports, forecast,
                             generate, incremental, integrity, line_reports, measures, mining,
-                            price_reports, printed, reconciliation, sql, table_reports, tickets)
+                            price_reports, printed, reconciliation, sales_documents, sql, table_reports,
+                            tickets)
 from shoplens.session import fresh_dir
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import daily_units as stream_days
@@ -392,3 +393,8 @@ def printed_sales_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_report(spark: SparkSession, root: str) -> DataFrame:
     return printed.benchmark_report(read_table(spark, root, "measurements"))
+
+
+def maintain_sales_documents(spark: SparkSession, root: str) -> DataFrame:
+    return sales_documents.maintain_sales_documents(spark, load_shop(spark, root),
+                                                    fresh_dir(spark, "maintain_sales_documents"))

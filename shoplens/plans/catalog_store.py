@@ -41,9 +41,10 @@ def import_catalog(spark: SparkSession, catalog_json: DataFrame, store: str) ->
     Categories are numbered from 1 in document order, products from 1 by category and name, and
     lines from 0 by ticket, product and sale number.  A ticket has the earliest real date among
     its sales.  The tables are written to a new version folder of ``store`` that replaces the
-    last one as a whole; malformed lines go to its ``quarantine``.  Returns the stored shop.
+    last one as a whole; malformed lines, and those with a price that the shop's tables cannot
+    hold, go to its ``quarantine``.  Returns the stored shop.
     """
-    doc = read_catalog(catalog_json)
+    doc = read_catalog(catalog_json, price_type="decimal(12,2)")
     version = f"{store.rstrip('/')}/v={new_stamp()}"
     doc.errors.write.parquet(table_path(version, "quarantine"))
 

@@ -8,7 +8,8 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import (catalogue, exports, incremental, integrity, line_reports, measures,
-                            mining, price_reports, reconciliation, sql, table_reports, tickets)
+                            mining, price_reports, reconciliation, sales_documents, sql, table_reports,
+                            tickets)
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import merge_lines as stream_merge
 from tests.conftest import bag, duck
@@ -69,6 +70,7 @@ CHECKED = {
     "document_conversion_audit": reconciliation.DOCUMENT_CONVERSION_AUDIT_SQL,
     "month_close_restatement": reconciliation.MONTH_CLOSE_RESTATEMENT_SQL,
     "measure_significance": measures.MEASURE_SIGNIFICANCE_SQL,
+    "maintain_sales_documents": sales_documents.MAINTAIN_SALES_DOCUMENTS_SQL,
 }
 
 
