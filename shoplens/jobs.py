@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from shoplens.model import load_shop, read_table, table_path
 from shoplens.plans import (approx, catalog_store, catalogue, deliveries, doc_reports, exports, forecast,
                             generate, incremental, integrity, line_reports, measures, mining,
-                            price_reports, printed, reconciliation, sales_documents, sql, table_reports,
-                            tickets)
+                            price_reports, printed, reconciliation, repairs, sales_documents, sql, stock,
+                            table_reports, tickets)
 from shoplens.session import fresh_dir
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import daily_units as stream_days
@@ -398,3 +398,19 @@ def benchmark_report(spark: SparkSession, root: str) -> DataFrame:
 def maintain_sales_documents(spark: SparkSession, root: str) -> DataFrame:
     return sales_documents.maintain_sales_documents(spark, load_shop(spark, root),
                                                     fresh_dir(spark, "maintain_sales_documents"))
+
+
+def repair_shop(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.repair_shop(spark, load_shop(spark, root), fresh_dir(spark, "repair_shop"))
+
+
+def unify_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.unify_catalogue(spark, load_shop(spark, root), fresh_dir(spark, "unify_catalogue"))
+
+
+def suspected_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    return stock.suspected_stockouts(load_shop(spark, root))
+
+
+def reorder_levels(spark: SparkSession, root: str) -> DataFrame:
+    return stock.reorder_levels(load_shop(spark, root))

@@ -8,8 +8,8 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import (catalogue, exports, incremental, integrity, line_reports, measures,
-                            mining, price_reports, reconciliation, sales_documents, sql, table_reports,
-                            tickets)
+                            mining, price_reports, reconciliation, repairs, sales_documents, sql, stock,
+                            table_reports, tickets)
 from shoplens.streaming import category_units as stream_categories
 from shoplens.streaming import merge_lines as stream_merge
 from tests.conftest import bag, duck
@@ -71,6 +71,10 @@ CHECKED = {
     "month_close_restatement": reconciliation.MONTH_CLOSE_RESTATEMENT_SQL,
     "measure_significance": measures.MEASURE_SIGNIFICANCE_SQL,
     "maintain_sales_documents": sales_documents.MAINTAIN_SALES_DOCUMENTS_SQL,
+    "repair_shop": repairs.REPAIR_SHOP_SQL,
+    "unify_catalogue": repairs.UNIFY_CATALOGUE_SQL,
+    "suspected_stockouts": stock.SUSPECTED_STOCKOUTS_SQL,
+    "reorder_levels": stock.REORDER_LEVELS_SQL,
 }
 
 
