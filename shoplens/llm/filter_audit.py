@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_BREAK = r"[ \t-\r]+"
+SPREAD = 16         # tasks that the documents of one often repeated text are dealt to
 
 
 def failures(text: Column, repeated: Column) -> dict[str, Column]:
@@ -53,8 +54,10 @@ def failed_filters(docs: DataFrame) -> DataFrame:
                         F.concat(*(F.when(fails, letter).otherwise("") for letter, fails in own.items())).alias("fails"))
     first = (docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest")).groupBy("digest")
              .agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+    first = first.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    facts = facts.withColumn("deal", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
     repeated = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    return facts.join(first, "digest", "left").select(
+    return facts.join(first, ["digest", "deal"], "left").select(
         "doc_id", "part", F.concat("fails", F.when(repeated, "E").otherwise("")).alias("fails"))
 
 
