@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.model import load_shop, read_table, table_path
 from shoplens.plans import (approx, catalog_store, catalogue, deliveries, doc_reports, exports, forecast,
-                            generate, incremental, integrity, line_reports, measures, mining,
+                            generate, incremental, integrity, line_reports, measures, mining, month_store,
                             price_reports, printed, reconciliation, repairs, sales_documents, sql, stock,
                             table_reports, tickets)
 from shoplens.session import fresh_dir
@@ -414,3 +414,7 @@ def suspected_stockouts(spark: SparkSession, root: str) -> DataFrame:
 
 def reorder_levels(spark: SparkSession, root: str) -> DataFrame:
     return stock.reorder_levels(load_shop(spark, root))
+
+
+def stored_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    return month_store.stored_day_sales(spark, load_shop(spark, root), fresh_dir(spark, "stored_day_sales"))

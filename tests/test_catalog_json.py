@@ -214,3 +214,15 @@ def test_entries_store_round_trip(export, spark, scratch):
     for c, v in cats.items():
         assert counts[c] == max(1, len(v["products"]))
     assert read_quarantine(spark, scratch).count() == sum(1 for _, b in rows if not _ok(b))
+
+
+def test_a_price_too_large_for_the_tables_sets_its_line_aside(spark, scratch):
+    from shoplens.plans.catalog_store import import_catalog
+    # Made-up lines: the second holds a price that no price column can take.
+    body = '{"position": %d, "category": "C%d", "products": {"P": {"description": null, "price": %s, "sales": {}}}}'
+    lines = spark.createDataFrame([(1, body % (1, 1, "2.50")), (2, body % (2, 2, "1e11"))], "line_no BIGINT, body STRING")
+    shop = import_catalog(spark, lines, scratch)
+    assert [(r.name, float(r.price)) for r in shop.products.collect()] == [("P", 2.5)]
+    assert [r.name for r in shop.categories.collect()] == ["C1"]
+    (aside,) = spark.read.parquet(f"{scratch}/v=*/quarantine.parquet").collect()
+    assert (aside.line_no, aside.reason) == (2, "a product's price is too large")

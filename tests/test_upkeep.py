@@ -6,13 +6,14 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import median, stdev
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.model import SCHEMAS, load_shop
-from shoplens.plans import integrity, printed, repairs, sales_documents
+from shoplens.plans import integrity, month_store, printed, repairs, sales_documents, table_reports
 from shoplens.sources import commits
-from tests.conftest import bag
+from tests.conftest import bag, make_shop
 
 
 def units(lines):
@@ -91,3 +92,27 @@ def test_printed_sales_follow_the_document_reports(spark, sf001):
     assert earned == sorted(earned, reverse=True)
     for kind in texts:
         assert [r.position for r in got if r.report == kind] == list(range(1, len(texts[kind]) + 1))
+
+
+def test_a_day_reads_one_month_of_the_line_store(spark, sf001, scratch):
+    shop = load_shop(spark, sf001)
+    scatter = lambda df, c: df.withColumn(c, F.xxhash64(c))         # ids that say nothing about the date
+    shop = type(shop)(shop.categories, shop.products, scatter(shop.tickets, "id"), scatter(shop.ticket_lines, "sale_id"))
+    with pytest.raises(ValueError, match="name a ticket that does not exist"):
+        month_store.store_by_month(spark, shop, scratch)
+    assert month_store.lines_sold(spark, scratch, "2024-01-01", "2024-12-31").count() == 0
+    month_store.store_by_month(spark, shop, scratch, strict=False)
+    lines = month_store.lines_sold(spark, scratch, "2024-08-10", "2024-08-10")
+    files = {r.f for r in lines.select(F.input_file_name().alias("f")).distinct().collect()}
+    assert files and all("month=2024-08-01" in f for f in files)
+    assert "PartitionFilters: [isnotnull(month" in lines._jdf.queryExecution().toString()
+    report = table_reports.sales_on_date(shop.with_lines(lines, unique=False), "2024-08-10")
+    assert bag(report.collect()) == bag(table_reports.sales_on_date(shop, "2024-08-10").collect())
+
+
+def test_a_strict_load_counts_missing_tickets_while_it_writes(spark, scratch):
+    lines = [(1, 1, 1, 1), (2, None, 1, 1), (3, 7, 1, 1), (4, 8, 1, 1)]
+    shop = make_shop(spark, [], [], [(1, None)], lines)
+    with pytest.raises(ValueError, match="^2 lines"):
+        month_store.store_by_month(spark, shop, scratch)
+    month_store.store_by_month(spark, make_shop(spark, [], [], [(1, None)], lines[:2]), scratch)
