@@ -5,24 +5,33 @@ The search looks at the last two words of the place where a pattern could stand:
 how many words can be skipped because no pattern holds that pair further on, and a pair that
 ends some pattern leads to the patterns in its bucket, which are compared word by word.
 Words are those of ``words.py``.
+
+Spark cuts the items into patterns, one row for each different one, and stores them in files
+of a fixed number of patterns.  Executors fetch these files from the shared folder, and a task
+searches its texts for the patterns of one file after the other.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplens.llm.texts import map_texts
+from shoplens.llm.texts import Results, map_batches
 from shoplens.llm.words import LOWER, Block, Words, find_words, mix, text_blocks
+from shoplens.session import fresh_dir
 
 WINDOW = 13
 TABLE_BITS = 20
 RUN = 256                       # places that one cursor walks over
-ITEMS_AT_ONCE = 50_000          # benchmark items that a task holds in memory
+PATTERNS_AT_ONCE = 200_000      # patterns that a task holds in memory
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,23 +99,51 @@ def _joined(words: Words, low: np.ndarray, first: int, n: int) -> bytes:
                                                         strict=True))
 
 
-def build_patterns(items: list[tuple[str, str]], window: int = WINDOW) -> list[Patterns]:
-    """Patterns of (item id, text) pairs, one set for each length that occurs."""
-    ids, texts = [i for i, _ in items], pa.array([t for _, t in items], pa.string())
-    found: dict[bytes, tuple[np.ndarray, set[str]]] = {}
-    for block in text_blocks(texts):
-        words, low = find_words(block), LOWER[block.data]
-        cut = np.searchsorted(words.row, np.arange(len(block.offsets)))
-        for row, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)):
-            n = min(window, b - a)
-            for at in range(a, b - n + 1) if n else ():
-                text = _joined(words, low, at, n)
-                found.setdefault(text, (words.hash[at:at + n], set()))[1].add(ids[block.first + row])
-    by_length = defaultdict(list)
-    for text, (hashes, owners) in found.items():
-        by_length[len(hashes)].append((hashes, text, sorted(owners)))
-    return [Patterns(np.stack(h), list(t), list(o)) for h, t, o in
-            (zip(*group, strict=True) for group in by_length.values())]
+def cut_patterns(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(text, hashes, items) of each different pattern of ``benchmark`` (item_id, text): its
+    words joined by blanks, their 64-bit hashes end to end, and the ids of its items."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                words, low = find_words(block), LOWER[block.data]
+                cut = np.searchsorted(words.row, np.arange(len(block.offsets)))
+                n = np.minimum(np.diff(cut), window)
+                at = [(row, i) for row in np.flatnonzero(n) for i in range(cut[row], cut[row + 1] - n[row] + 1)]
+                rows = np.array([row for row, _ in at], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_joined(words, low, i, n[row]) for row, i in at], pa.binary()),
+                     pa.array([words.hash[i:i + n[row]].tobytes() for row, i in at], pa.binary()),
+                     batch.column("item_id").take(pa.array(rows + block.first))], ["text", "hashes", "item"])
+
+    items = benchmark.selectExpr("coalesce(cast(item_id as string), '') as item_id", "cast(text as string) as text")
+    return (items.mapInArrow(run, "text binary, hashes binary, item string").groupBy("text")
+            .agg(F.first("hashes").alias("hashes"), F.collect_set("item").alias("items")))
+
+
+def share_patterns(benchmark: DataFrame, window: int, at_once: int) -> list[str]:
+    """Store the patterns in files of about ``at_once`` and name the files, which every
+    executor then has."""
+    spark = benchmark.sparkSession
+    folder = fresh_dir(spark, "patterns")
+    cut_patterns(benchmark, window).write.parquet(f"{folder}/all")
+    patterns = spark.read.parquet(f"{folder}/all")
+    patterns.repartition(max(1, -(-patterns.count() // at_once))).write.parquet(f"{folder}/groups")
+    files = spark.read.schema(patterns.schema).parquet(f"{folder}/groups").inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [os.path.basename(file) for file in files]
+
+
+def load_patterns(path: str) -> list[Patterns]:
+    """The patterns of one file, one set for each length that occurs."""
+    table = pq.read_table(path)
+    size = np.array([len(x) for x in table["hashes"].to_pylist()], np.int64) // 8
+    sets = []
+    for length in np.unique(size):
+        part = table.filter(pa.array(size == length))
+        hashes = np.frombuffer(b"".join(part["hashes"].to_pylist()), np.uint64).reshape(-1, length)
+        sets.append(Patterns(hashes, part["text"].to_pylist(), part["items"].to_pylist()))
+    return sets
 
 
 def find_passages(block: Block, sets: list[Patterns]) -> tuple[Words, np.ndarray, list[set[str]]]:
@@ -124,41 +161,41 @@ def find_passages(block: Block, sets: list[Patterns]) -> tuple[Words, np.ndarray
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                            items_at_once: int = ITEMS_AT_ONCE, whole_rows: bool = False) -> DataFrame:
+                            patterns_at_once: int = PATTERNS_AT_ONCE, whole_rows: bool = False) -> DataFrame:
     """(doc_id, n_words, n_hit, items) for every row of ``docs`` (doc_id, text; other columns
     are ignored): its number of words, how many of them stand inside a passage of a benchmark
     item, and the ids of those items in text order.
 
-    Null and empty texts have no words.  Items without words never occur; a null ``item_id``
-    is reported as an empty string.  The items are read in groups of ``items_at_once``, and a
-    task holds one group at a time, so a benchmark of any size can be searched for.
+    Null and empty texts have no words, and an empty table gives an empty result.  Repeated rows
+    each get their own result.  A text of any length is searched as a whole.  Items without words
+    never occur; a null ``item_id`` is reported as an empty string.  A task holds
+    ``patterns_at_once`` patterns at a time, so a benchmark of any size can be searched for.
     With ``whole_rows`` a struct ``row`` of all columns stands in place of doc_id.
     """
-    context, groups, held = docs.sparkSession.sparkContext, [], []
-    rows = benchmark.selectExpr("coalesce(cast(item_id as string), '') as item_id", "text").where("text is not null")
-    for item in rows.toLocalIterator():
-        held.append((item.item_id, item.text))
-        if len(held) == items_at_once:
-            groups.append(context.broadcast(held))
-            held = []
-    if held or not groups:
-        groups.append(context.broadcast(held))
+    files = share_patterns(benchmark, window, patterns_at_once)
 
     def start():
-        patterns = lru_cache(maxsize=1)(lambda i: build_patterns(groups[i].value, window))
-
-        def search(block: Block, _) -> list[pa.Array]:
-            n = len(block.offsets) - 1
-            words, hit, items = find_passages(block, patterns(0))
-            for i in range(1, len(groups)):
-                _, more, others = find_passages(block, patterns(i))
-                hit |= more
-                items = [a | b for a, b in zip(items, others, strict=True)]
-            return [pa.array(np.bincount(words.row, minlength=n)), pa.array(np.bincount(words.row[hit], minlength=n)),
-                    pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
+        patterns = lru_cache(maxsize=1)(lambda file: load_patterns(SparkFiles.get(file)))
+
+        def search(texts: pa.Array) -> Iterator[Results]:
+            blocks = list(text_blocks(texts))
+            before = [None] * len(blocks)                       # hits and items of earlier files
+            for file in files:
+                for i, block in enumerate(blocks):
+                    words, hit, items = find_passages(block, patterns(file))
+                    if before[i]:
+                        hit |= before[i][0]
+                        items = [a | b for a, b in zip(items, before[i][1], strict=True)]
+                    if file != files[-1]:
+                        before[i] = hit, items
+                        continue
+                    n = len(block.offsets) - 1
+                    yield block.first, n, [pa.array(np.bincount(words.row, minlength=n)),
+                                           pa.array(np.bincount(words.row[hit], minlength=n)),
+                                           pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
         return search
 
-    return map_texts(docs, start, "n_words bigint, n_hit bigint, items array<string>", whole_rows)
+    return map_batches(docs, start, "n_words bigint, n_hit bigint, items array<string>", whole_rows)
 
 
 #: A document is contaminated if at least this share of its words is part of benchmark passages.

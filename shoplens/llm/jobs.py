@@ -81,11 +81,12 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     return codec_digests(read(spark, root, "documents"))
 
 
-def codec_digests(docs: DataFrame) -> DataFrame:
+def codec_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Digests of each document's encoding, followed by the columns ``more`` of ``bpe.encode``."""
     return bpe.encode(docs, vocabulary("byte_bpe_50k.json"), decoded=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("text", 256).alias("decoded_sha256"), *more)
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from shoplens.llm.words import Block, text_blocks
 
+Results = tuple[int, int, Sequence[pa.Array]]      # first row, rows, one array per new column
+
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[Block, pa.Array], Sequence[pa.Array]]],
               columns: str, whole_rows: bool = False) -> DataFrame:
@@ -22,6 +24,22 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[Block, pa.Array], S
     ``doc_id``, or with ``whole_rows`` a struct ``row`` of all of the table's columns, whose
     names can then not clash with the new ones.
     """
+    def by_block() -> Callable[[pa.Array], Iterator[Results]]:
+        compute = start()
+
+        def run(texts: pa.Array) -> Iterator[Results]:
+            for block in text_blocks(texts):
+                n = len(block.offsets) - 1
+                yield block.first, n, compute(block, texts.slice(block.first, n))
+        return run
+
+    return map_batches(docs, by_block, columns, whole_rows)
+
+
+def map_batches(docs: DataFrame, start: Callable[[], Callable[[pa.Array], Iterator[Results]]],
+                columns: str, whole_rows: bool = False) -> DataFrame:
+    """As ``map_texts``, for functions that see a whole Arrow batch of texts at once and give
+    results for one stretch of its rows after the other."""
     new = StructType.fromDDL(columns)
     if whole_rows:
         docs = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
@@ -33,9 +51,7 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[Block, pa.Array], S
         compute = start()
         for batch in batches:
             texts = pc.struct_field(batch.column(0), "text") if whole_rows else batch.column(1)
-            for block in text_blocks(texts):
-                n = len(block.offsets) - 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, n),
-                                                  *compute(block, texts.slice(block.first, n))], names)
+            for first, n, found in compute(texts):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), *found], names)
 
     return docs.mapInArrow(run, StructType([docs.schema[0], *new]))

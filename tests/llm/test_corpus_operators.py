@@ -149,7 +149,7 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 100 for i in range(100, 141)} | {i: 7 for i in (7, *range(10, 30))}
 
 
-@pytest.mark.parametrize("at_once", [100, 2])
+@pytest.mark.parametrize("at_once", [10_000, 5])
 def test_passages_equal_a_plain_search(spark, texts, at_once):
     items = [(1, prose(2, 30)), (2, "one"), (3, "One  TWO!"), (4, None), (5, "..."), (None, prose(3, 13)), (6, prose(2, 14))]
     docs = [*texts, prose(2, 30).upper(), prose(9) + " " + " ".join(prose(2, 30).split()[5:20]), "two one two"]
@@ -159,7 +159,7 @@ def test_passages_equal_a_plain_search(spark, texts, at_once):
         for i in range(max(len(w) - 12, 1)) if w else ():
             want_patterns.setdefault(tuple(w[i:i + 13]), set()).add("" if item is None else str(item))
     found = decontaminate.find_benchmark_passages(
-        table(spark, docs), spark.createDataFrame(items, "item_id bigint, text string"), items_at_once=at_once)
+        table(spark, docs), spark.createDataFrame(items, "item_id bigint, text string"), patterns_at_once=at_once)
     for r in found.collect():
         w, hit, owners = words(docs[r.doc_id]), set(), set()
         for pattern, names in want_patterns.items():
@@ -263,3 +263,10 @@ def test_classifiers_on_held_out_documents(spark, scratch, kind):
     whole = score(docs, blank, whole_rows=True)
     assert whole.select("row.*").columns == docs.columns
     assert all(0 <= r.score <= 1 for r in whole.select(F.col("score")).collect())
+
+
+def test_pipeline_encoding_gives_ids(spark, texts):
+    reference = Tokenizer.from_file(BYTES)
+    for r in jobs.codec_digests(table(spark, texts), "ids").collect():
+        assert list(r.ids) == reference.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert r.n_tokens == len(r.ids)
