@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, with digests of the ids and of the text that they give back."""
-    return jobs.codec_digests(docs)
+    return jobs.codec_digests(docs, "ids")
 
 
 STAGES = [
