@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from shoplens.model import read_table
-from shoplens.plans.generate import QUANTITY_WEIGHTS, generate_shop, shop_generate
+from shoplens.plans.generate import (QUANTITY_WEIGHTS, generate_sale_ids, generate_shop,
+                                      generate_tickets, shop_generate)
 
 
 def test_generated_laws(spark, sf001, scratch):
@@ -38,3 +40,22 @@ def test_same_rows_under_other_partitioning(spark, sf001):
         assert sorted(a.collect()) == sorted(b.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_ids_need_no_sort_and_have_no_gaps_between_blocks(spark):
+    n, extra = 50_000, 70_000
+    tickets, lines = generate_tickets(spark, n, 3), generate_sale_ids(spark, n, extra, 3)
+    for made in (tickets, lines.select("id")):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
+    dated = tickets.orderBy("id").collect()
+    assert [r.id for r in dated] == list(range(1, n + 1))
+    assert [r.date for r in dated] == sorted(r.date for r in dated)
+    assert len({r.date for r in dated}) == 366
+    rows = lines.orderBy("id").collect()
+    assert [r.id for r in rows] == list(range(n + extra))
+    sales = [r.sale_id for r in rows]
+    assert sales == sorted(sales) and set(sales) == set(range(1, n + 1))
+    counts = Counter(Counter(sales).values())
+    assert abs(counts[1] - n * math.exp(-extra / n)) < 5 * math.sqrt(n)          # tickets without an extra line
+    assert generate_sale_ids(spark, 1, 0, 3).collect() == [(0, 1)]
