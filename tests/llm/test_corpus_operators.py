@@ -270,3 +270,17 @@ def test_pipeline_encoding_gives_ids(spark, texts):
     for r in jobs.codec_digests(table(spark, texts), "ids").collect():
         assert list(r.ids) == reference.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.n_tokens == len(r.ids)
+
+
+def test_label_propagation_brings_near_copies_together(spark):
+    many = []
+    for i in range(150):
+        same = ". ".join(prose(5000 + 10 * i + k, 8) for k in range(6))
+        many += [f"{same}. {prose(9000 + i, 8)}", f"{same}. {prose(9500 + i, 8)}"]
+    many += [prose(20_000 + i, 10) for i in range(300)]
+
+    def cut(rounds):
+        shard = {r.doc_id: r.shard for r in sharding.balanced_shards(table(spark, many), shards=12, rounds=rounds).collect()}
+        return sum(shard[i] != shard[i + 1] for i in range(0, 300, 2))
+    assert cut(0) > 110
+    assert cut(sharding.ROUNDS) < 30
