@@ -378,6 +378,11 @@ def document_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.document_conversion_audit(load_shop(spark, root))
 
 
+def reconcile_stores(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.reconcile_stores(load_shop(spark, root),
+                                           doc_reports.read_catalog(read_table(spark, root, "catalog_json")))
+
+
 def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.month_close_restatement(load_shop(spark, root))
 

@@ -1,14 +1,16 @@
-"""Reports that explain why two correct-looking figures differ: tables against documents, and a
-month's first figures against its later ones."""
+"""Reports that explain why two correct-looking figures differ: tables against documents, in
+general and entry by entry, and a month's first figures against its later ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import parse_day
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
 from shoplens.operators.lines import dated_tickets, shop_lines
+from shoplens.plans.doc_reports import CatalogDoc
 
 
 def document_conversion_audit(shop: Shop) -> DataFrame:
@@ -97,3 +99,42 @@ SELECT month, category, CAST(COALESCE(SUM(quantity) FILTER (NOT late), 0) AS BIG
        COUNT(*) FILTER (late) AS late_lines
 FROM r GROUP BY month, category
 """
+
+
+def reconcile_stores(shop: Shop, doc: CatalogDoc) -> DataFrame:
+    """What the tables and the documents hold differently, per category name and product name.
+
+    Of products that share both names the one with the highest id counts, as it does when the
+    tables are turned into documents.  A sale is a ticket, a date and a quantity; equal sales are
+    matched one to one, so ``missing_sales`` (in the tables only) and ``extra_sales`` (in the
+    documents only) come from counts per distinct sale, and no product's sales meet in one task.
+    """
+    names = ["category", "product"]
+    sale = ["ticket", "date", "quantity"]
+    of_tables, of_documents = F.lit("table"), F.lit("document")
+    products = (shop.products.join(shop.categories.select(F.col("id").alias("category_id"),
+                                                          F.col("name").alias("category")), "category_id")
+                .groupBy("category", F.col("name").alias("product"))
+                .agg(F.max_by(F.struct("id", "description", "price"), "id").alias("_kept"))
+                .select(*names, F.col("_kept.id").alias("product_id"), "_kept.description",
+                        as_double("_kept.price").alias("price")))
+    sold = (shop_lines(shop, "sale_id", "product_id", "quantity").join(dated_tickets(shop.tickets), "sale_id")
+            .groupBy("product_id", F.col("sale_id").alias("ticket"), "date", "quantity")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(products.select("product_id", *names), "product_id").select(*names, *sale, "n"))
+    written = (doc.sales().select(*names, "ticket", parse_day("date_text").alias("date"), "quantity")
+               .groupBy(*names, *sale).agg((-F.count(F.lit(1))).alias("n")))
+    surplus = sold.unionByName(written).groupBy(*names, *sale).agg(F.sum("n").alias("n"))
+    sales = surplus.groupBy(*names).agg(F.sum(F.greatest("n", F.lit(0))).alias("missing_sales"),
+                                        F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("extra_sales"))
+
+    entry = lambda rows, store: rows.select(*names, store.alias("store"), F.struct("price", "description").alias("entry"))
+    held = lambda store: F.max(F.when(F.col("store") == store, F.col("entry")))
+    rows = (entry(products, of_tables).unionByName(entry(doc.entries(), of_documents))
+            .groupBy(*names).agg(held(of_tables).alias("t"), held(of_documents).alias("d"))
+            .join(sales, names, "left").fillna(0, ["missing_sales", "extra_sales"]))
+    same = F.col("t").eqNullSafe(F.col("d")) & (F.col("missing_sales") == 0) & (F.col("extra_sales") == 0)
+    status = (F.when(F.col("d").isNull(), "missing").when(F.col("t").isNull(), "extra")
+              .when(same, "same").otherwise("changed"))
+    return rows.select(*names, status.alias("status"), F.col("t.price").alias("table_price"),
+                       F.col("d.price").alias("document_price"), "missing_sales", "extra_sales")
