@@ -13,7 +13,7 @@ from shoplens.functions.formats import money_text, month_text, seconds_text
 from shoplens.model import SCHEMAS
 from shoplens.operators.nesting import product_documents
 from shoplens.plans import doc_reports, exports, table_reports
-from shoplens.sources.catalog_json import read_hierarchy_document
+from shoplens.sources.catalog_document import read_hierarchy_document
 from tests.conftest import make_shop
 from tests.test_edge_fixture import shop_rows
 
