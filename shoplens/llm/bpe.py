@@ -150,8 +150,9 @@ def id_lists(encoded: list[bytes]) -> pa.ListArray:
 
 def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
     """(doc_id, ids ARRAY<INT>) for every row of ``docs`` (doc_id, text; other columns are
-    ignored).  A null or empty text has no ids.  ``vocabulary`` is the path of the file on
-    the driver; its content travels with the job.  ``decoded`` adds ``text``, decoded from the
+    ignored).  A null or empty text has no ids, a text of any length is encoded as a whole,
+    repeated rows stay repeated, and an empty table gives an empty result.  ``vocabulary`` is
+    the path of the file on the driver; its content travels with the job.  ``decoded`` adds ``text``, decoded from the
     ids in the same pass, to check a vocabulary against a corpus."""
     with open(vocabulary, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())

@@ -140,7 +140,8 @@ def fit_quality(training: DataFrame, seed: int = 7, features: int = FEATURES, ri
 
 def score_quality(docs: DataFrame, model: QualityModel, whole_rows: bool = False) -> DataFrame:
     """(doc_id, score) for every row of ``docs`` (doc_id, text; other columns are ignored):
-    the probability of label 1.  A null text counts as empty, and both get a score.  With
+    the probability of label 1.  A null text counts as empty, and both get a score.  Texts are
+    measured whole, equal ones score the same, and an empty table gives an empty result.  With
     ``whole_rows`` a struct ``row`` of all columns stands in place of doc_id."""
     plain = model._replace(calibration=None)          # what tasks need
     raw = map_texts(docs, lambda: lambda block, _: [pa.array(plain.features(statistics(block)) @ plain.solution)],

@@ -47,7 +47,9 @@ def attribute(tokens: np.ndarray, sections: np.ndarray, rule: str = "most") -> n
 def section_tokens(docs: DataFrame, vocabulary: str, rule: str = "most") -> DataFrame:
     """(doc_id, n_tokens, sections) for every row of ``docs`` (doc_id, text; other columns
     are ignored).  ``sections`` lists the text's lines as (start, end, n_tokens), in
-    characters from the start of the text.  A null or empty text has no sections."""
+    characters from the start of the text.  A null or empty text has no sections, a text of any
+    length is encoded as a whole, repeated rows stay repeated, and an empty table gives an empty
+    result."""
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
     with open(vocabulary, encoding="utf-8") as f:

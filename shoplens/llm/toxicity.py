@@ -159,6 +159,7 @@ def fit_toxicity(training: DataFrame, trees: int = 15, depth: int = 3) -> Toxici
 def score_toxicity(docs: DataFrame, model: ToxicityModel, whole_rows: bool = False) -> DataFrame:
     """(doc_id, score) for every row of ``docs`` (doc_id, text; other columns are ignored):
     the probability that the text is toxic.  A null text counts as empty; both get a score.
+    Texts are measured whole, equal ones score the same, and an empty table gives an empty result.
     With ``whole_rows`` a struct ``row`` of all columns stands in place of doc_id."""
     measured = _measure(docs, model.terms, model.weights, whole_rows)
     first = measured.columns[0]

@@ -85,6 +85,7 @@ class RuleIndex:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url; other
     columns are ignored).  ``rule`` is null and the verdict ``default`` where no rule fits.
+    Repeated rows stay repeated, and an empty table gives an empty result.
 
     The rules are a configuration that the caller holds in memory; their token counts are
     taken over all pages.
