@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.model import Shop
 from shoplens.operators.lines import dated_tickets, distinct_lines
 from shoplens.sources import commits
-from shoplens.sources.tables import new_stamp
+from shoplens.sources.tables import child_dirs, new_stamp
 
 #: Sales as stored, in their order within a document.
 SALE = "struct<date: date, line_id: bigint, ticket: bigint, quantity: int, arrived: date>"
@@ -24,15 +25,13 @@ STORED = f"product_id BIGINT, version BIGINT, sales ARRAY<{SALE}>, load STRING,
 DAYS_PER_BATCH = 92
 
 
-def _latest(spark: SparkSession, store: str, loads: list[dict], months: set[str] | None = None) -> DataFrame:
-    """(product_id, month, sales) of the newest version of each document, of ``months`` only if
-    they are given."""
+def _versions(spark: SparkSession, store: str, loads: list[dict], months: set[str] | None = None) -> DataFrame:
+    """All stored versions of the documents, of ``months`` only if they are given."""
     paths = [f"{store}/documents/load={e['load']}/month={m}" for e in loads for m in e["months"]
              if months is None or m in months]
     if not paths:
-        return spark.createDataFrame([], STORED).select("product_id", "month", "sales")
-    stored = spark.read.schema(STORED).option("basePath", f"{store}/documents").parquet(*paths)
-    return stored.groupBy("product_id", "month").agg(F.max_by("sales", "version").alias("sales"))
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).option("basePath", f"{store}/documents").parquet(*paths)
 
 
 def add_lines(spark: SparkSession, shop: Shop, store: str) -> None:
@@ -47,23 +46,32 @@ def add_lines(spark: SparkSession, shop: Shop, store: str) -> None:
     sale = F.struct("date", F.col("id").alias("line_id"), F.col("sale_id").alias("ticket"), "quantity",
                     F.to_date("recorded_at").alias("arrived"))
     fresh = (lines.join(dated_tickets(shop.tickets), "sale_id").join(known, "product_id", "left_semi")
-             .groupBy("product_id", F.trunc("date", "month").alias("month")).agg(F.collect_list(sale).alias("fresh")))
-    while True:
-        loads = commits.entries(spark, f"{store}/log")
-        # The calendar bounds the number of months.
-        months = {str(r.month) for r in fresh.select("month").distinct().collect()} if loads else None
-        old = _latest(spark, store, loads, months)
-        merged = F.array_sort(F.array_union(F.coalesce("sales", F.array().cast(f"array<{SALE}>")), "fresh"))
-        changed = (fresh.join(old, ["product_id", "month"], "left")
-                   .where(F.col("sales").isNull() | (F.size(merged) > F.size("sales")))
-                   .select("product_id", F.lit(len(loads) + 1).cast("bigint").alias("version"), merged.alias("sales"), "month"))
-        load = new_stamp()
-        path = f"{store}/documents/load={load}"
-        changed.repartitionByRange("month", "product_id").write.partitionBy("month").parquet(path)
-        written = spark.read.schema(STORED).option("basePath", f"{store}/documents").parquet(path)
-        touched = sorted(str(r.month) for r in written.select("month").distinct().collect())
-        if not touched or commits.enter(spark, f"{store}/log", len(loads) + 1, {"load": load, "months": touched}):
-            return
+             .select("product_id", F.trunc("date", "month").alias("month"), sale.alias("sale"), F.lit(False).alias("held"))
+             .persist(StorageLevel.DISK_ONLY))
+    key = ["month", "product_id"]
+    try:
+        while True:
+            loads = commits.entries(spark, f"{store}/log")
+            # The calendar bounds the number of months.
+            months = {str(r.month) for r in fresh.select("month").distinct().collect()} if loads else None
+            old = _versions(spark, store, loads, months)
+            newest = old.groupBy(*key).agg(F.max("version").alias("version"))
+            held = (old.join(newest, [*key, "version"], "left_semi")
+                    .select("product_id", "month", F.explode("sales").alias("sale"), F.lit(True).alias("held")))
+            # Sales are compared as rows: the time taken grows with a document, not with its square.
+            changed = (fresh.unionByName(held).repartitionByRange(*key)
+                       .groupBy(*key, "sale").agg(F.max("held").alias("held"))
+                       .groupBy(*key).agg(F.sort_array(F.collect_list("sale")).alias("sales"), F.min("held").alias("held"))
+                       .where(~F.col("held"))
+                       .select("product_id", F.lit(len(loads) + 1).cast("bigint").alias("version"), "sales", "month"))
+            load = new_stamp()
+            path = f"{store}/documents/load={load}"
+            changed.write.partitionBy("month").parquet(path)
+            touched = [name.removeprefix("month=") for name in child_dirs(spark, path, "month=")]
+            if not touched or commits.enter(spark, f"{store}/log", len(loads) + 1, {"load": load, "months": touched}):
+                return
+    finally:
+        fresh.unpersist()
 
 
 def sales_documents(spark: SparkSession, store: str) -> DataFrame:
@@ -76,10 +84,15 @@ def sales_documents(spark: SparkSession, store: str) -> DataFrame:
     earlier = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     numbered = F.transform("sales", lambda s, i: F.struct((i + 1).alias("seq"), s["ticket"].alias("ticket"),
                                                           s["date"].alias("date"), s["quantity"].alias("quantity")))
-    return _latest(spark, store, commits.entries(spark, f"{store}/log")).select(
-        "product_id", "month",
-        F.coalesce(F.sum(F.size("sales")).over(earlier), F.lit(0)).cast("bigint").alias("sales_before"),
-        numbered.alias("sales"), F.array_max(F.transform("sales", lambda s: s["arrived"])).alias("updated_on"))
+    stored = _versions(spark, store, commits.entries(spark, f"{store}/log"))
+    # Sales are counted apart from the documents, so that no task holds all documents of a product.
+    newest = (stored.select("product_id", "month", "version", F.size("sales.line_id").alias("n"))
+              .groupBy("product_id", "month").agg(F.max("version").alias("version"), F.max_by("n", "version").alias("n"))
+              .select("product_id", "month", "version",
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("bigint").alias("sales_before")))
+    return stored.join(newest, ["product_id", "month", "version"]).select(
+        "product_id", "month", "sales_before", numbered.alias("sales"),
+        F.array_max(F.transform("sales", lambda s: s["arrived"])).alias("updated_on"))
 
 
 def maintain_sales_documents(spark: SparkSession, shop: Shop, store: str, days: int = DAYS_PER_BATCH) -> DataFrame:

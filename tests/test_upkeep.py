@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import time
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import median, stdev
 
@@ -58,6 +60,22 @@ def test_late_lines_rewrite_only_their_month(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/parts/documents/load={last['load']}").count() == 1
 
 
+def test_a_document_with_very_many_sales_is_updated_in_proportion_to_them(spark, scratch):
+    # Made-up shop: one product with 60,000 sales in a month, most of them stored before the rest arrives.
+    n = 60_000
+    shop = make_shop(spark, [(1, "c", None)], [(1, "p", None, Decimal(1), 1)], [(1, date(2024, 5, 2))], [])
+    lines = spark.range(n).selectExpr("id", "1L AS sale_id", "1L AS product_id", "1 AS quantity",
+                                      "TIMESTAMP_NTZ'2024-05-02 10:00:00' AS recorded_at")
+    began = time.monotonic()
+    for part in (lines.where(f"id < {n} - 10"), lines.where("id >= 10"), lines):
+        sales_documents.add_lines(spark, shop.with_lines(part, unique=False), scratch)
+    (got,) = sales_documents.sales_documents(spark, scratch).select(
+        "sales_before", F.size("sales").alias("n"), F.expr("sales[59999].seq").alias("last")).collect()
+    assert tuple(got) == (0, n, n)
+    assert len(commits.entries(spark, scratch + "/log")) == 2
+    assert time.monotonic() - began < 40        # comparing every two sales takes minutes
+
+
 def test_benchmark_report_prints_rounded_decimals(spark):
     # Made-up timings: means with halves in the seventh place, failed and endless runs.
     runs = {"relational": [0.000001, 0.000002], "document": [0.1234565, 0.1234565, 0.3]}
