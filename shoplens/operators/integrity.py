@@ -24,6 +24,17 @@ def not_null_violations(df: DataFrame, table_name: str, column: str = "name",
             .select(F.lit(table_name).alias("table_name"), F.col(key).alias("id")))
 
 
+def rows_of_values(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is among ``values``, which are usually few.
+
+    The values are shuffled on their own (evenly, as Spark drops a repartitioning by a column that
+    they are dealt by already), so that their number is known before the rows are joined.  When
+    they are few, the rows need not be sorted by a column of which one value may hold a large
+    share of them.
+    """
+    return rows.join(values.hint("rebalance"), column, "left_semi")
+
+
 def foreign_key_violations(child: DataFrame, table_name: str, column: str,
                            parent: DataFrame, parent_key: str = "id",
                            key: str = "id") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.model import SHOP_TABLES, Shop, SCHEMAS
 from shoplens.operators.integrity import (foreign_key_violations, not_null_violations,
-                                          primary_key_violations)
+                                          primary_key_violations, rows_of_values)
 from shoplens.sources.commits import enter, entries, near_keys
 from shoplens.sources.tables import create_table_if_absent, new_stamp, read_latest
 
@@ -92,7 +92,7 @@ def violation_counts(shop: Shop, stored: Shop | None = None) -> DataFrame:
         if stored:
             missing = missing.join(before[parent].select("id").where(near_keys(values, "id")), "id", "left_anti")
         missing = missing.withColumnRenamed("id", column)
-        parts.append(tables[child].join(missing, column, "left_semi")
+        parts.append(rows_of_values(tables[child], missing, column)
                      .select(F.lit(child).alias("table_name"), F.lit(column).alias("rule")))
     found = (reduce(DataFrame.unionByName, parts)
              .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations")))
