@@ -48,8 +48,7 @@ def foreign_key_violations(child: DataFrame, table_name: str, column: str,
     values = child.where(F.col(column).isNotNull()).select(column).distinct()
     parents = parent.select(F.col(parent_key).alias(column))
     missing = values.join(parents, column, "left_anti")
-    return (child.select(F.col(key).alias("id"), column)
-            .join(missing, column, "left_semi")
+    return (rows_of_values(child.select(F.col(key).alias("id"), column), missing, column)
             .distinct()
             .select(F.lit(table_name).alias("table_name"),
                     F.lit(column).alias("column_name"),

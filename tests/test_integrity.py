@@ -3,8 +3,12 @@ checked load."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from shoplens.operators.integrity import foreign_key_violations
 from shoplens.plans import integrity
 from tests.conftest import bag, make_shop
 
@@ -65,3 +69,21 @@ def test_category_name_variants_fold_unicode_blanks_and_case(spark):
     got = {r["folded"]: (r["ids"], r["names"]) for r in category_name_variants(cats).collect()}
     assert got == {"garden": ([1, 2, 3], sorted(["Garden", "\u00a0garden\t", "GARDEN "])),
                    "crème": ([4, 5], ["Crème", "crème"])}
+
+
+def test_rows_of_a_frequent_value_are_not_sorted_to_find_missing_ones(spark):
+    # Made-up lines: nearly all name product 1, and a few name one that does not exist.
+    lines = spark.range(3_000_000).selectExpr(
+        "id", "id AS sale_id", "IF(id % 1000000 = 7, -id, 1) AS product_id", "1 AS quantity",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS recorded_at")
+    products = spark.range(3_000_000).selectExpr("id", "'p' AS name", "'' AS description", "1.00BD AS price", "1L AS category_id")
+    shop = make_shop(spark, [(1, "c", None)], [], [], [])
+    shop = replace(shop, products=products, tickets=lines.select("id", F.lit(None).cast("date").alias("date")), ticket_lines=lines)
+    found = foreign_key_violations(lines, "ticket_lines", "product_id", products)
+    counts = integrity.violation_counts(shop)
+    assert {r.id for r in found.collect()} == {7, 1_000_007, 2_000_007}
+    assert {r.rule: r.violations for r in counts.collect() if r.table_name == "ticket_lines"} == {
+        "primary_key": 0, "sale_id": 0, "product_id": 3}
+    for df in (found, counts):
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert not [x for x in final.splitlines() if "SortMergeJoin" in x and "LeftSemi" in x]
