@@ -100,3 +100,11 @@ def test_pair_counts_split_heavy_tickets(spark):
 def test_sample_rejects_bad_fraction(lines):
     with pytest.raises(ValueError):
         approx.sample_ticket_lines(lines, 1.5)
+
+
+def test_lines_are_not_sorted_by_product_to_find_heavy_ones(spark):
+    lines = spark.range(3_000_000).selectExpr("id", "IF(id % 4 = 0, id, 1) AS product_id")
+    heavy = approx.approx_heavy_products(lines)
+    plan = heavy._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "SortMergeJoin" in x]
+    assert [tuple(r) for r in heavy.collect()] == [(1, 0.75)]
