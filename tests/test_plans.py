@@ -3,8 +3,14 @@ relational reports run without Python."""
 
 from __future__ import annotations
 
-from shoplens.model import load_shop
-from shoplens.plans import table_reports
+from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
+
+from shoplens.model import SCHEMAS, load_shop
+from shoplens.operators.lines import small_tasks
+from shoplens.plans import line_reports, table_reports
 
 
 def _plan(df) -> str:
@@ -77,3 +83,30 @@ def test_two_branch_reports_shuffle_the_lines_once(spark, sf001):
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString()
         assert "ReusedExchange" in final
+
+
+@pytest.fixture()
+def stored(spark, scratch) -> str:
+    """A folder that holds a shop of one sale."""
+    rows = {"categories": (1, "Tea", None), "products": (1, "Pot", None, Decimal(9), 1), "tickets": (1, date(2024, 1, 2)),
+            "ticket_lines": (1, 1, 1, 2, datetime(2024, 1, 2, 9)),
+            "catalog_json": (1, '{"position": 1, "category": "Tea", "products": {}}')}
+    for name, row in rows.items():
+        spark.createDataFrame([row], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def _dealt_out(df) -> int:
+    """How often rows are dealt out to a number of tasks that follows the size of their files."""
+    return _plan(df).count("REPARTITION_BY_NUM")
+
+
+def test_ticket_totals_deals_lines_out_before_gathering_them(spark, stored):
+    assert _dealt_out(line_reports.ticket_totals(load_shop(spark, stored))) == 1
+
+
+def test_small_tasks_grow_in_number_with_the_files(spark, stored, monkeypatch):
+    lines = load_shop(spark, stored).ticket_lines
+    assert small_tasks(lines, "id").rdd.getNumPartitions() == 8
+    monkeypatch.setattr("shoplens.operators.lines.TASK_BYTES", 64)
+    assert small_tasks(lines, "id").rdd.getNumPartitions() > 16
