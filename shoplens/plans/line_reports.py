@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
-from shoplens.operators.lines import dated_tickets, day_product_totals, shop_lines
+from shoplens.operators.lines import dated_tickets, day_product_totals, shop_lines, small_tasks
 from shoplens.operators.numbering import exact_quantiles
 from shoplens.sources.tables import publish
 
@@ -108,8 +108,8 @@ FROM l JOIN t ON l.sale_id = t.id GROUP BY l.product_id
 def repeated_product_in_ticket(shop: Shop) -> DataFrame:
     """(ticket, product) pairs listed on two or more distinct lines, with their units."""
     lines = shop_lines(shop, "sale_id", "product_id", "quantity")
-    return (lines.where(F.col("sale_id").isNotNull() & F.col("product_id").isNotNull())
-            .groupBy("sale_id", "product_id")
+    named = lines.where(F.col("sale_id").isNotNull() & F.col("product_id").isNotNull())
+    return (small_tasks(named, "sale_id", "product_id").groupBy("sale_id", "product_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
             .where(F.col("lines") >= 2))

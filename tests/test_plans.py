@@ -110,3 +110,7 @@ def test_small_tasks_grow_in_number_with_the_files(spark, stored, monkeypatch):
     assert small_tasks(lines, "id").rdd.getNumPartitions() == 8
     monkeypatch.setattr("shoplens.operators.lines.TASK_BYTES", 64)
     assert small_tasks(lines, "id").rdd.getNumPartitions() > 16
+
+
+def test_repeated_products_are_grouped_in_small_tasks(spark, stored):
+    assert _dealt_out(line_reports.repeated_product_in_ticket(load_shop(spark, stored))) == 2
