@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.model import Shop
-from shoplens.operators.lines import day_product_totals
+from shoplens.operators.lines import day_product_totals, small_tasks
 
 
 def suspected_stockouts(shop: Shop, least_lines: float = 7) -> DataFrame:
@@ -50,7 +50,9 @@ def reorder_levels(shop: Shop, delivery_days: int = 7, service_percent: float =
     first = F.lit(span.first).cast("date")
     last_start = F.date_add(first, max(cases, 1) - 1)
     starts = F.sequence(F.greatest(first, F.date_sub("date", delivery_days - 1)), F.least("date", last_start))
-    demand = (day_product_totals(shop).where(F.col("product_id").isNotNull() & F.lit(cases > 0))
+    sold = day_product_totals(shop).where(F.col("product_id").isNotNull() & F.lit(cases > 0))
+    # A product has at most one row per calendar day, so all of its cases fit in one task.
+    demand = (small_tasks(sold, "product_id")
               .select("product_id", F.coalesce("units", F.lit(0)).alias("units"), F.explode(starts).alias("start"))
               .groupBy("product_id", "start").agg(F.sum("units").alias("demand")))
     own = Window.partitionBy("product_id")

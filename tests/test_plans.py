@@ -10,7 +10,7 @@ import pytest
 
 from shoplens.model import SCHEMAS, load_shop
 from shoplens.operators.lines import small_tasks
-from shoplens.plans import line_reports, table_reports
+from shoplens.plans import line_reports, stock, table_reports
 
 
 def _plan(df) -> str:
@@ -114,3 +114,7 @@ def test_small_tasks_grow_in_number_with_the_files(spark, stored, monkeypatch):
 
 def test_repeated_products_are_grouped_in_small_tasks(spark, stored):
     assert _dealt_out(line_reports.repeated_product_in_ticket(load_shop(spark, stored))) == 2
+
+
+def test_reorder_levels_groups_cases_in_small_tasks(spark, stored):
+    assert _dealt_out(stock.reorder_levels(load_shop(spark, stored), 1)) == 3
