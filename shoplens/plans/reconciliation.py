@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import parse_day
 from shoplens.functions.money import as_double, line_amount
 from shoplens.model import Shop
-from shoplens.operators.lines import dated_tickets, shop_lines
+from shoplens.operators.lines import dated_tickets, shop_lines, small_tasks
 from shoplens.plans.doc_reports import CatalogDoc
 
 
@@ -119,12 +119,11 @@ def reconcile_stores(shop: Shop, doc: CatalogDoc) -> DataFrame:
                 .select(*names, F.col("_kept.id").alias("product_id"), "_kept.description",
                         as_double("_kept.price").alias("price")))
     sold = (shop_lines(shop, "sale_id", "product_id", "quantity").join(dated_tickets(shop.tickets), "sale_id")
-            .groupBy("product_id", F.col("sale_id").alias("ticket"), "date", "quantity")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .join(products.select("product_id", *names), "product_id").select(*names, *sale, "n"))
-    written = (doc.sales().select(*names, "ticket", parse_day("date_text").alias("date"), "quantity")
-               .groupBy(*names, *sale).agg((-F.count(F.lit(1))).alias("n")))
-    surplus = sold.unionByName(written).groupBy(*names, *sale).agg(F.sum("n").alias("n"))
+            .join(products.select("product_id", *names), "product_id")
+            .select(*names, F.col("sale_id").alias("ticket"), "date", "quantity", F.lit(1).alias("n")))
+    written = doc.sales().select(*names, "ticket", parse_day("date_text").alias("date"), "quantity",
+                                 F.lit(-1).alias("n"))
+    surplus = small_tasks(sold.unionByName(written), *names, *sale).groupBy(*names, *sale).agg(F.sum("n").alias("n"))
     sales = surplus.groupBy(*names).agg(F.sum(F.greatest("n", F.lit(0))).alias("missing_sales"),
                                         F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("extra_sales"))
 

@@ -8,9 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from shoplens.model import SCHEMAS, load_shop
+from shoplens.model import SCHEMAS, load_shop, read_table
 from shoplens.operators.lines import small_tasks
-from shoplens.plans import line_reports, stock, table_reports
+from shoplens.plans import doc_reports, line_reports, reconciliation, stock, table_reports
 
 
 def _plan(df) -> str:
@@ -118,3 +118,8 @@ def test_repeated_products_are_grouped_in_small_tasks(spark, stored):
 
 def test_reorder_levels_groups_cases_in_small_tasks(spark, stored):
     assert _dealt_out(stock.reorder_levels(load_shop(spark, stored), 1)) == 3
+
+
+def test_reconcile_stores_compares_sales_in_small_tasks(spark, stored):
+    doc = doc_reports.read_catalog(read_table(spark, stored, "catalog_json"))
+    assert _dealt_out(reconciliation.reconcile_stores(load_shop(spark, stored), doc)) == 2
