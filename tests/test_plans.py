@@ -3,6 +3,7 @@ relational reports run without Python."""
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 
 from shoplens.model import SCHEMAS, load_shop, read_table
 from shoplens.operators.lines import small_tasks
-from shoplens.plans import doc_reports, line_reports, reconciliation, stock, table_reports
+from shoplens.plans import doc_reports, line_reports, mining, reconciliation, stock, table_reports
 
 
 def _plan(df) -> str:
@@ -123,3 +124,8 @@ def test_reorder_levels_groups_cases_in_small_tasks(spark, stored):
 def test_reconcile_stores_compares_sales_in_small_tasks(spark, stored):
     doc = doc_reports.read_catalog(read_table(spark, stored, "catalog_json"))
     assert _dealt_out(reconciliation.reconcile_stores(load_shop(spark, stored), doc)) == 2
+
+
+def test_product_pairs_are_formed_in_small_tasks(spark, stored):
+    plan = _plan(mining.product_pair_counts(read_table(spark, stored, "ticket_lines")))
+    assert len(re.findall(r"hashpartitioning\(sale_id#\d+L, _blk_a#\d+, _blk_b#\d+, \d+\), REPARTITION_BY_NUM", plan)) == 2
