@@ -107,3 +107,8 @@ def test_arrival_delay_by_day_against_sorting(spark, shop):
         assert math.isclose(row["median_hours"], median, abs_tol=1e-9)
         assert row["p90_hours"] == hs[max(1, math.ceil(0.9 * n)) - 1]
         assert math.isclose(row["max_hours"], hs[-1])
+
+
+def test_clusters_total_the_lines_once(shop):
+    plan = mining.product_clusters(shop)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" in plan and "parquet" not in plan
