@@ -26,6 +26,12 @@ def stored_lines(spark: SparkSession, store: str) -> DataFrame:
     return _read(spark, store, commits.entries(spark, f"{store}/log"))
 
 
+def _by_id(lines: DataFrame) -> DataFrame:
+    """One row per id, in id order.  Copies of a line meet in the range of ids that is sorted anyway,
+    so one shuffle does both."""
+    return lines.repartitionByRange("id").dropDuplicates(["id"]).sortWithinPartitions("id")
+
+
 def load_delivery(spark: SparkSession, delivery: DataFrame, store: str, day: date | None) -> None:
     """Store those of ``delivery``'s lines whose id is not stored yet, and enter the load in the
     log as the delivery of ``day``.  A load with nothing new leaves no entry.
@@ -35,7 +41,7 @@ def load_delivery(spark: SparkSession, delivery: DataFrame, store: str, day: dat
     id cannot be told apart and are left out.
     """
     log, seen = f"{store}/log", 0
-    rows = delivery.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    rows = delivery.where(F.col("id").isNotNull())
     mine = None
     while True:
         loads = commits.entries(spark, log)
@@ -47,7 +53,7 @@ def load_delivery(spark: SparkSession, delivery: DataFrame, store: str, day: dat
         if mine is None or (later and not rows.join(ids, "id", "left_semi").isEmpty()):
             left = rows.join(ids.where(commits.near_keys(rows, "id")), "id", "left_anti") if later else rows
             load = new_stamp()
-            left.repartitionByRange("id").sortWithinPartitions("id").write.parquet(f"{store}/lines/{load}")
+            _by_id(left).write.parquet(f"{store}/lines/{load}")
             rows = _read(spark, store, [{"load": load}])
             mine = rows.agg(F.count("*").alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
                             F.min("id").alias("least"), F.max("id").alias("greatest")).first().asDict()

@@ -77,3 +77,11 @@ def test_checked_loads_at_once_store_the_same_rows_once(spark, scratch):
         results = list(pool.map(lambda _: integrity.load_shop_checked(spark, shop, scratch).collect(), range(3)))
     assert sorted(any(r.violations for r in rows) for rows in results) == [False, True, True]
     assert integrity.stored_shop(spark, scratch).ticket_lines.count() == 1
+
+
+def test_copies_are_dropped_in_the_shuffle_that_sorts_the_lines(spark):
+    lines = spark.createDataFrame([(2, 1), (1, 1), (2, 1)], "id BIGINT, sale_id BIGINT")
+    sorted_lines = deliveries._by_id(lines)
+    assert [r.id for r in sorted_lines.collect()] == [1, 2]
+    assert sorted_lines._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert "hashpartitioning" not in sorted_lines._jdf.queryExecution().executedPlan().toString()
