@@ -129,3 +129,9 @@ def test_reconcile_stores_compares_sales_in_small_tasks(spark, stored):
 def test_product_pairs_are_formed_in_small_tasks(spark, stored):
     plan = _plan(mining.product_pair_counts(read_table(spark, stored, "ticket_lines")))
     assert len(re.findall(r"hashpartitioning\(sale_id#\d+L, _blk_a#\d+, _blk_b#\d+, \d+\), REPARTITION_BY_NUM", plan)) == 2
+
+
+def test_pair_counts_are_gathered_in_small_tasks(spark, stored):
+    plan = _plan(mining.product_pair_counts(read_table(spark, stored, "ticket_lines")))
+    assert re.search(r"hashpartitioning\(product_a#\d+L, product_b#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"hashpartitioning\(sale_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
