@@ -41,7 +41,11 @@ def repair_shop(spark: SparkSession, shop: Shop, store: str) -> DataFrame:
 
     A ticket keeps its date if its rows know only one.  Of other rows that share an id the least
     counts; rows without an id are left out.
+
+    References that lead nowhere are stored first.  They are few as a rule, and Spark then knows it,
+    so that lines are looked up where they are read and move only once, to drop their copies.
     """
+    broken = f"{store.rstrip('/')}/broken={new_stamp()}"
     raw = {name: getattr(shop, name).where(F.col("id").isNotNull()) for name in SHOP_TABLES}
     log, tables = [], {}
 
@@ -57,18 +61,20 @@ def repair_shop(spark: SparkSession, shop: Shop, store: str) -> DataFrame:
             tables[name] = dates.select("id", F.when(F.size("dates") == 1, F.col("dates")[0]).alias("date"))
             note(name, dates.where(F.size("dates") > 1).withColumn("text", F.array_join(
                 F.transform("dates", iso_text), ",")), "conflicting_dates", "text")
-        elif name == "ticket_lines":        # copies of a line are equal
-            tables[name] = rows.dropDuplicates(["id"])
+        elif name == "ticket_lines":        # copies of a line are equal: they are dropped at the end
+            tables[name] = rows
         else:
             rest = [c for c in rows.columns if c != "id"]
             tables[name] = rows.groupBy("id").agg(F.min(F.struct(*rest)).alias("row")).select("id", "row.*")
     for child, column, parent in REFERENCES:
-        rows = tables[child]
-        lost = (rows.where(F.col(column).isNotNull()).select(column).distinct()
-                .join(raw[parent].select(F.col("id").alias(column)), column, "left_anti"))
-        note(child, rows.join(lost, column, "left_semi"), column, column)
+        rows, path = tables[child], f"{broken}/{child}.{column}"
+        (raw[child].where(F.col(column).isNotNull()).select(column).distinct()
+         .join(raw[parent].select(F.col("id").alias(column)), column, "left_anti").write.parquet(path))
+        lost = spark.read.schema(raw[child].select(column).schema).parquet(path)
+        note(child, rows.join(lost, column, "left_semi").dropDuplicates(["id"]), column, column)
         marked = rows.join(lost.withColumn("lost", F.lit(True)), column, "left")
         tables[child] = marked.withColumn(column, F.when(F.col("lost").isNull(), F.col(column))).select(*rows.columns)
+    tables["ticket_lines"] = distinct_lines(tables["ticket_lines"], *raw["ticket_lines"].columns)
     version = _store(spark, tables | {LOG: reduce(DataFrame.unionByName, log)}, store)
     return spark.read.parquet(table_path(version, LOG))
 

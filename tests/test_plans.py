@@ -11,7 +11,7 @@ import pytest
 
 from shoplens.model import SCHEMAS, load_shop, read_table
 from shoplens.operators.lines import small_tasks
-from shoplens.plans import doc_reports, line_reports, mining, reconciliation, stock, table_reports
+from shoplens.plans import doc_reports, line_reports, mining, reconciliation, repairs, stock, table_reports
 
 
 def _plan(df) -> str:
@@ -135,3 +135,10 @@ def test_pair_counts_are_gathered_in_small_tasks(spark, stored):
     plan = _plan(mining.product_pair_counts(read_table(spark, stored, "ticket_lines")))
     assert re.search(r"hashpartitioning\(product_a#\d+L, product_b#\d+L, \d+\), REPARTITION_BY_NUM", plan)
     assert re.search(r"hashpartitioning\(sale_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_a_repair_moves_the_lines_once(spark, stored, scratch, monkeypatch):
+    written, store = {}, repairs._store
+    monkeypatch.setattr(repairs, "_store", lambda spark, tables, path: written.update(tables) or store(spark, tables, path))
+    repairs.repair_shop(spark, load_shop(spark, stored), f"{scratch}/repaired")
+    assert _plan(written["ticket_lines"]).count("Exchange hashpartitioning") == 1
