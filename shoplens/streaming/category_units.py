@@ -33,11 +33,11 @@ def _publish(path: str):
 
 def stream_category_units(spark: SparkSession, feed: DataFrame, products: DataFrame,
                           categories: DataFrame, store: str, checkpoint: str,
-                          available_now: bool = True):
+                          available_now: bool = True, state_parts: int | None = None):
     """Start the query; every micro-batch publishes the complete totals as a new version
     under ``<store>/totals``."""
     return start_batches(category_totals(feed, products, categories), _publish(f"{store}/totals"), checkpoint,
-                         available_now, "complete")
+                         available_now, "complete", state_parts)
 
 
 def published_totals(spark: SparkSession, store: str) -> DataFrame:

@@ -60,11 +60,12 @@ def _publish(store: str, lateness_days: int):
 
 
 def stream_daily_units(spark: SparkSession, feed: DataFrame, tickets: DataFrame, store: str,
-                       checkpoint: str, lateness_days: int = 3, available_now: bool = True):
+                       checkpoint: str, lateness_days: int = 3, available_now: bool = True,
+                       state_parts: int | None = None):
     """Start the query.  Each micro-batch writes the days that it updated or that are still open
     under ``<store>/days``, those whose lateness limit has passed as final."""
     return start_batches(daily_units(feed, tickets, lateness_days), _publish(store, lateness_days), checkpoint,
-                         available_now, "update")
+                         available_now, "update", state_parts)
 
 
 def _stored_days(spark: SparkSession, store: str) -> DataFrame:

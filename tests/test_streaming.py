@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens import jobs
 from shoplens.model import read_table
+from shoplens.sources.tables import child_dirs
 from shoplens.streaming import category_units, daily_units, merge_lines
 from shoplens.streaming.feeds import line_feed
 from tests.conftest import bag
@@ -122,3 +124,17 @@ def test_daily_units_with_a_ticket_dated_ahead(spark, scratch):
             for r in daily_units.published_days(spark, f"{scratch}/out").collect()}
     assert rows == {1: (7, 3), 9: (1, 1), 28: (1, 1)}
     assert [r["date"].day for r in daily_units.final_days(spark, f"{scratch}/out").collect()] == [1]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_units_watermark, jobs.stream_category_units])
+def test_state_is_split_by_the_size_of_the_feed(spark, odd, scratch, monkeypatch, job):
+    tasks = "spark.sql.shuffle.partitions"
+    earlier = spark.conf.get(tasks)
+    monkeypatch.setattr(jobs, "fresh_dir", lambda *_: scratch)
+    spark.conf.set(tasks, "20")
+    try:
+        job(spark, odd)
+        assert spark.conf.get(tasks) == "20"
+    finally:
+        spark.conf.set(tasks, earlier)
+    assert sum(name.isdigit() for name in child_dirs(spark, f"{scratch}/checkpoint/state/0")) == 8
